@@ -8,9 +8,9 @@ exact global rank. Only the per-range sizes (one row per partition) are
 broadcast. Because the key includes a unique id, a value shared by most rows
 (such as a frequency of one) is still split across many ranges.
 
-The range exchange appears twice in the plan (for the sizes and the rows)
-and is reused, so its bounds are sampled once and both sides see the same
-partitioning.
+Range bounds are sampled, so two evaluations could partition differently:
+the numbered rows are therefore stored once (``souk.sources.scratch``) and
+both the sizes and the ranks are read from that copy.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from souk.sources.scratch import stored
+
 _LOCAL_BITS = 33
 
 
@@ -51,9 +53,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank",
     """Add the 1-based position of each row in the total ``order`` (which must
     make rows unique) and ``_n``, the row count."""
     p = _partitions(df, partitions)
-    ranged = df.repartitionByRange(p, *order).sortWithinPartitions(*order).withColumn(
+    ranged = stored(df.repartitionByRange(p, *order).sortWithinPartitions(*order).withColumn(
         "_rid", F.monotonically_increasing_id()
-    ).withColumn("_pid", F.shiftright("_rid", _LOCAL_BITS))
+    ).withColumn("_pid", F.shiftright("_rid", _LOCAL_BITS)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid",

@@ -263,3 +263,72 @@ def winback_share(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def state_metric_index(spark: SparkSession, extract_dir: str) -> DataFrame:
     return R.state_metric_index(model(spark, extract_dir))
+
+
+# -- data quality -----------------------------------------------------------------
+
+def raw_validation_gate(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """The 44 raw expectations under the production row-count bounds."""
+    from souk.operators.suites import raw_suite
+
+    return raw_suite(RawTables(spark, extract_dir))
+
+
+def staging_suite_checks(spark: SparkSession, extract_dir: str) -> DataFrame:
+    from souk.operators.suites import staging_suite
+
+    return staging_suite(model(spark, extract_dir))
+
+
+def mart_suite_checks(spark: SparkSession, extract_dir: str) -> DataFrame:
+    from souk.operators.suites import mart_suite
+
+    return mart_suite(model(spark, extract_dir))
+
+
+def fact_key_checks(spark: SparkSession, extract_dir: str) -> DataFrame:
+    from souk.operators.suites import fact_key_checks as checks
+
+    return checks(model(spark, extract_dir))
+
+
+def payment_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
+    from souk.operators.anomalies import payment_anomalies as run
+
+    return run(RawTables(spark, extract_dir))
+
+
+def order_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
+    from souk.operators.anomalies import order_anomalies as run
+
+    return run(RawTables(spark, extract_dir))
+
+
+def review_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
+    from souk.operators.anomalies import review_anomalies as run
+
+    return run(RawTables(spark, extract_dir))
+
+
+def product_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
+    from souk.operators.anomalies import product_anomalies as run
+
+    return run(RawTables(spark, extract_dir))
+
+
+def seller_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
+    from souk.operators.anomalies import seller_anomalies as run
+
+    return run(RawTables(spark, extract_dir))
+
+
+def customer_geo_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
+    from souk.operators.anomalies import customer_geo_anomalies as run
+
+    return run(RawTables(spark, extract_dir))
+
+
+def anomaly_report(spark: SparkSession, extract_dir: str) -> DataFrame:
+    from souk.operators.anomalies import anomaly_report as run
+
+    return run(RawTables(spark, extract_dir))
