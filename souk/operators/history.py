@@ -64,28 +64,36 @@ def scd2_snapshot(history: DataFrame | None, source: DataFrame, key: str,
     if history is None:
         history = empty_history(src, key, check_cols)
     t = F.lit(run_ts).cast("timestamp_ntz")
-    closed = history.filter(F.col("valid_to").isNotNull())
-    open_ = history.filter(F.col("valid_to").isNull())
-
-    j = open_.alias("h").join(src.alias("s"), F.col(f"h.{key}") == F.col(f"s.{key}"), "full_outer")
-    has_open = F.col(f"h.{key}").isNotNull()
+    # Only open versions can match a source row; closed ones come through
+    # the outer join unmatched and are kept as they are.
+    j = history.alias("h").join(
+        src.alias("s"),
+        (F.col(f"h.{key}") == F.col(f"s.{key}")) & F.col("h.valid_to").isNull(),
+        "full_outer",
+    )
+    has_row = F.col(f"h.{key}").isNotNull()
+    has_open = has_row & F.col("h.valid_to").isNull()
     in_source = F.col(f"s.{key}").isNotNull()
     changed = has_open & in_source & _differs(check_cols)
+    close = changed | ((has_open & ~in_source) if close_deleted else F.lit(False))
 
-    hist_cols = [F.col(f"h.{c}").alias(c) for c in [key, *check_cols]]
-    kept_or_closed = j.filter(has_open).select(
-        F.col("h.scd_id").alias("scd_id"), *hist_cols, F.col("h.valid_from").alias("valid_from"),
-        F.when(changed | (~in_source if close_deleted else F.lit(False)), t)
-        .otherwise(F.col("h.valid_to")).alias("valid_to"),
+    fields = ["scd_id", key, *check_cols, "valid_from", "valid_to"]
+    kept = F.struct(
+        F.col("h.scd_id").alias("scd_id"), *[F.col(f"h.{c}").alias(c) for c in [key, *check_cols]],
+        F.col("h.valid_from").alias("valid_from"),
+        F.when(close, t).otherwise(F.col("h.valid_to")).alias("valid_to"),
     )
-    inserted = j.filter(in_source & (~has_open | changed)).select(
+    new = F.struct(
         surrogate_key(F.col(f"s.{key}"), t).alias("scd_id"),
         *[F.col(f"s.{c}").alias(c) for c in [key, *check_cols]],
         t.alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
     )
-    cols = ["scd_id", key, *check_cols, "valid_from", "valid_to"]
-    return closed.select(*cols).unionByName(kept_or_closed.select(*cols)).unionByName(inserted.select(*cols))
+    versions = F.filter(
+        F.array(F.when(has_row, kept), F.when(in_source & (~has_open | changed), new)),
+        lambda v: v.isNotNull(),
+    )
+    return j.select(F.explode(versions).alias("v")).select(*[F.col(f"v.{c}").alias(c) for c in fields])
 
 
 def extract_run_times(extracts: DataFrame, ts_col: str = "extracted_at") -> list[_dt.datetime]:

@@ -67,7 +67,7 @@ class Warehouse:
     def _record(self, table: str, version: str, path: str, status: str) -> None:
         entries = self._entries()
         seq = (entries[-1]["seq"] + 1) if entries else 0
-        row = (table, version, path, status, _dt.datetime.utcnow().replace(tzinfo=None), seq)
+        row = (table, version, path, status, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), seq)
         self.spark.createDataFrame([row], _CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._catalog_path
         )
