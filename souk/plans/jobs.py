@@ -332,3 +332,23 @@ def anomaly_report(spark: SparkSession, extract_dir: str) -> DataFrame:
     from souk.operators.anomalies import anomaly_report as run
 
     return run(RawTables(spark, extract_dir))
+
+
+# -- exports -------------------------------------------------------------------------
+
+def export_campaign_json(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Write the win-back campaign list as JSON Lines and return the written rows."""
+    from souk.sources.files import export_folder, export_json
+
+    wh = Warehouse.from_session(spark)
+    return export_json(R.campaign_customer_list(model(spark, extract_dir)),
+                       export_folder(wh, "campaign_customers"))
+
+
+def export_seller_csv(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Write the sellers needing intervention as CSV and return the written rows."""
+    from souk.sources.files import export_csv, export_folder
+
+    wh = Warehouse.from_session(spark)
+    sellers = R.filter_sellers(R.seller_intervention_list(model(spark, extract_dir)))
+    return export_csv(sellers, export_folder(wh, "seller_interventions"), R.SELLER_LIST_COLUMNS)
