@@ -352,3 +352,27 @@ def export_seller_csv(spark: SparkSession, extract_dir: str) -> DataFrame:
     wh = Warehouse.from_session(spark)
     sellers = R.filter_sellers(R.seller_intervention_list(model(spark, extract_dir)))
     return export_csv(sellers, export_folder(wh, "seller_interventions"), R.SELLER_LIST_COLUMNS)
+
+
+# -- pipeline --------------------------------------------------------------------------
+
+def warehouse_refresh(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """The gated nightly refresh of one extract under the production row-count
+    bounds, run at the extract's analysis time."""
+    from souk.plans.refresh import warehouse_refresh as refresh
+
+    raw = RawTables(spark, extract_dir)
+    run_ts = Model(raw).analysis_date.first()["analysis_date"]
+    return refresh(raw, Warehouse.from_session(spark), run_ts)
+
+
+def dashboard_datasets(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Store facts and marts once, then build and publish the fourteen
+    dashboard datasets from them as one payload."""
+    import uuid
+
+    from souk.plans.model import DIMENSIONS, FACTS, MARTS
+    from souk.plans.refresh import dashboard_datasets as build
+
+    m = model(spark, extract_dir, store=(*DIMENSIONS, *FACTS, *MARTS))
+    return build(m, m.warehouse, uuid.uuid4().hex)
