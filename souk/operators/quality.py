@@ -53,6 +53,7 @@ class Check:
     mostly: float = 1.0
     parent: str | None = None
     parent_column: str | None = None
+    fused: bool = False
     position: int = field(default=0, compare=False)
 
     @property
@@ -66,8 +67,10 @@ def expect_not_null(model: str, column: str) -> Check:
     return Check(model, "not_null", (column,))
 
 
-def expect_unique(model: str, column: str) -> Check:
-    return Check(model, "unique", (column,))
+def expect_unique(model: str, column: str, fused: bool = False) -> Check:
+    """With ``fused``, the check runs inside the table's single aggregate as
+    an exact distinct count, and ``failures`` is the number of surplus rows."""
+    return Check(model, "unique", (column,), fused=fused)
 
 
 def expect_unique_combination(model: str, columns: Sequence[str]) -> Check:
@@ -119,6 +122,9 @@ def _row_level(check: Check) -> tuple[Column, Column]:
         ok = _inside(n, check.lo, check.hi)
         return F.when(ok, 0).otherwise(1).cast("long"), ok
     c = F.col(check.columns[0])
+    if check.test == "unique":
+        f = F.count(c) - F.count_distinct(c)
+        return f, f == 0
     if check.test == "not_null":
         f = F.count_if(c.isNull())
         return f, f == 0
@@ -184,19 +190,20 @@ def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Data
     parts: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
     for ch in checks:
-        if ch.test in ROW_LEVEL:
+        if ch.test in ROW_LEVEL or (ch.test == "unique" and ch.fused):
             by_model.setdefault(ch.model, []).append(ch)
     for model, group in by_model.items():
         parts.append(_fused(tables[model], group))
     for ch in checks:
-        if ch.test in ("unique", "unique_combination"):
+        if ch.test in ("unique", "unique_combination") and not ch.fused:
             parts.append(_unique(tables[ch.model], ch))
         elif ch.test == "relationships":
             parts.append(_relationship(tables[ch.model], tables[ch.parent], ch))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("position").drop("position")
+    # One row per check: a single sorted partition is enough.
+    return out.coalesce(1).sortWithinPartitions("position").drop("position")
 
 
 def suite_summary(results: DataFrame, by: str = "model") -> DataFrame:

@@ -46,7 +46,7 @@ def raw_checks(bounds: Mapping[str, tuple[int, int]] | None = None) -> list[Chec
     return [
         rc("order_headers", *b["order_headers"]),
         nn("order_headers", "order_id"),
-        expect_unique("order_headers", "order_id"),
+        expect_unique("order_headers", "order_id", fused=True),
         nn("order_headers", "customer_id"),
         nn("order_headers", "order_status"),
         expect_in_set("order_headers", "order_status", ORDER_STATUSES, "in_set"),
@@ -79,20 +79,20 @@ def raw_checks(bounds: Mapping[str, tuple[int, int]] | None = None) -> list[Chec
 
         rc("customers", *b["customers"]),
         nn("customers", "customer_id"),
-        expect_unique("customers", "customer_id"),
+        expect_unique("customers", "customer_id", fused=True),
         nn("customers", "customer_zip_code_prefix"),
         nn("customers", "customer_state"),
         expect_in_set("customers", "customer_state", STATE_CODES, "in_set"),
 
         rc("sellers", *b["sellers"]),
         nn("sellers", "seller_id"),
-        expect_unique("sellers", "seller_id"),
+        expect_unique("sellers", "seller_id", fused=True),
         nn("sellers", "seller_state"),
         expect_in_set("sellers", "seller_state", STATE_CODES, "in_set"),
 
         rc("products", *b["products"]),
         nn("products", "product_id"),
-        expect_unique("products", "product_id"),
+        expect_unique("products", "product_id", fused=True),
         expect_between("products", "product_weight_g", 1, 40_000, 0.95, "between"),
     ]
 

@@ -14,15 +14,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import reports as R
 from souk.operators import star as D
-from souk.plans.model import Model
+from souk.plans.model import SHARED_LAYERS, Model
 from souk.sources.raw import RawTables
 from souk.sources.warehouse import Warehouse
 
 
+_SHARED: dict[tuple[int, str], Model] = {}
+_RAW: dict[tuple[int, str], RawTables] = {}
+
+
+def raw_tables(spark: SparkSession, extract_dir: str) -> RawTables:
+    """The raw tables of an extract folder, each file opened once per session."""
+    key = (id(spark), extract_dir)
+    if key not in _RAW:
+        _RAW[key] = RawTables(spark, extract_dir)
+    return _RAW[key]
+
+
 def model(spark: SparkSession, extract_dir: str, store: tuple[str, ...] = (), **kw) -> Model:
-    """The model over one extract folder, storing the layers in ``store``."""
-    wh = Warehouse.from_session(spark) if store else None
-    return Model(RawTables(spark, extract_dir), warehouse=wh, materialize=store, **kw)
+    """The model over one extract folder.
+
+    Without ``store``, jobs of one session share one model whose facts,
+    dimensions and marts are persisted (memory, then local disk) when first
+    computed, as a warehouse's reports read stored marts instead of
+    rebuilding them from raw tables. With ``store``, a fresh model writes
+    those layers as new warehouse table versions.
+    """
+    if store or kw:
+        wh = Warehouse.from_session(spark)
+        return Model(RawTables(spark, extract_dir), warehouse=wh, materialize=store, **kw)
+    key = (id(spark), extract_dir)
+    if key not in _SHARED:
+        _SHARED[key] = Model(raw_tables(spark, extract_dir), persist=SHARED_LAYERS)
+    return _SHARED[key]
+
+
+def forget(spark: SparkSession, extract_dir: str) -> None:
+    """Drop the shared model of an extract folder (after its files changed)."""
+    _RAW.pop((id(spark), extract_dir), None)
+    m = _SHARED.pop((id(spark), extract_dir), None)
+    if m is not None:
+        for name in SHARED_LAYERS:
+            if name in m.__dict__:
+                m.__dict__[name].unpersist()
+
+
+def _stored(spark: SparkSession, extract_dir: str, table: str) -> DataFrame:
+    """Write the shared model's ``table`` as a new warehouse version."""
+    return Warehouse.from_session(spark).write(getattr(model(spark, extract_dir), table), table)
 
 
 # -- staging ------------------------------------------------------------------
@@ -92,7 +131,7 @@ def order_payment_totals(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Build and store the order-line fact table."""
-    return model(spark, extract_dir, store=("fact_orders",)).fact_orders
+    return _stored(spark, extract_dir, "fact_orders")
 
 
 def fact_reviews(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -113,22 +152,22 @@ def point_in_time_seller_join(spark: SparkSession, extract_dir: str) -> DataFram
 
 def customer_summary(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Build and store the customer summary mart."""
-    return model(spark, extract_dir, store=("customer_summary",)).customer_summary
+    return _stored(spark, extract_dir, "customer_summary")
 
 
 def rfm_scores(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Build and store the RFM scores mart."""
-    return model(spark, extract_dir, store=("rfm_scores",)).rfm_scores
+    return _stored(spark, extract_dir, "rfm_scores")
 
 
 def cohort_retention(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Build and store the cohort retention mart."""
-    return model(spark, extract_dir, store=("cohort_retention",)).cohort_retention
+    return _stored(spark, extract_dir, "cohort_retention")
 
 
 def seller_health(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Build and store the seller health mart."""
-    return model(spark, extract_dir, store=("seller_health",)).seller_health
+    return _stored(spark, extract_dir, "seller_health")
 
 
 # -- reports ---------------------------------------------------------------------
@@ -271,7 +310,7 @@ def raw_validation_gate(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The 44 raw expectations under the production row-count bounds."""
     from souk.operators.suites import raw_suite
 
-    return raw_suite(RawTables(spark, extract_dir))
+    return raw_suite(raw_tables(spark, extract_dir))
 
 
 def staging_suite_checks(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -295,43 +334,43 @@ def fact_key_checks(spark: SparkSession, extract_dir: str) -> DataFrame:
 def payment_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
     from souk.operators.anomalies import payment_anomalies as run
 
-    return run(RawTables(spark, extract_dir))
+    return run(raw_tables(spark, extract_dir))
 
 
 def order_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
     from souk.operators.anomalies import order_anomalies as run
 
-    return run(RawTables(spark, extract_dir))
+    return run(raw_tables(spark, extract_dir))
 
 
 def review_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
     from souk.operators.anomalies import review_anomalies as run
 
-    return run(RawTables(spark, extract_dir))
+    return run(raw_tables(spark, extract_dir))
 
 
 def product_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
     from souk.operators.anomalies import product_anomalies as run
 
-    return run(RawTables(spark, extract_dir))
+    return run(raw_tables(spark, extract_dir))
 
 
 def seller_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
     from souk.operators.anomalies import seller_anomalies as run
 
-    return run(RawTables(spark, extract_dir))
+    return run(raw_tables(spark, extract_dir))
 
 
 def customer_geo_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
     from souk.operators.anomalies import customer_geo_anomalies as run
 
-    return run(RawTables(spark, extract_dir))
+    return run(raw_tables(spark, extract_dir))
 
 
 def anomaly_report(spark: SparkSession, extract_dir: str) -> DataFrame:
     from souk.operators.anomalies import anomaly_report as run
 
-    return run(RawTables(spark, extract_dir))
+    return run(raw_tables(spark, extract_dir))
 
 
 # -- exports -------------------------------------------------------------------------

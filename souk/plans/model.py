@@ -14,6 +14,7 @@ import datetime as _dt
 from collections.abc import Iterable
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +30,15 @@ STAGING = ("stg_customers", "stg_sellers", "stg_geolocation", "stg_orders", "stg
 DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers", "dim_sellers_history")
 FACTS = ("fact_orders", "fact_reviews")
 MARTS = ("customer_summary", "rfm_scores", "cohort_retention", "seller_health")
+# Layers read by many reports; a shared model keeps them once per session.
+SHARED_LAYERS = ("seller_snapshot", *DIMENSIONS, *FACTS, *MARTS)
 
 
 class Model:
     def __init__(self, raw: RawTables, as_of: _dt.datetime | None = None,
                  warehouse: Warehouse | None = None, materialize: Iterable[str] = (),
                  version: str | None = None, snapshot: DataFrame | None = None,
-                 partitions: int | None = None):
+                 partitions: int | None = None, persist: Iterable[str] = ()):
         self.raw = raw
         self.spark = raw.spark
         self.as_of = as_of
@@ -44,10 +47,13 @@ class Model:
         self.version = version
         self._snapshot = snapshot
         self.partitions = partitions
+        self.persist = set(persist)
 
     def _store(self, name: str, df: DataFrame) -> DataFrame:
         if self.warehouse is not None and name in self.materialize:
             return self.warehouse.write(df, name, self.version, reuse=self.version is not None)
+        if name in self.persist:
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
         return df
 
     # -- staging -------------------------------------------------------------
@@ -108,7 +114,7 @@ class Model:
                 return self.warehouse.write(hist, "seller_snapshot",
                                             f"{self.version or 'run'}-{run_ts:%Y%m%dT%H%M%S}",
                                             reuse=self.version is not None)
-        return H.fold_extracts(staged, writer=writer)
+        return self._store("seller_snapshot", H.fold_extracts(staged, writer=writer))
 
     @cached_property
     def dim_sellers(self) -> DataFrame:

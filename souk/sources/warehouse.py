@@ -38,6 +38,9 @@ _CATALOG_SCHEMA = T.StructType([
 ])
 
 
+_OPEN: dict[tuple[int, str], "Warehouse"] = {}
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -48,11 +51,15 @@ class Warehouse:
     @classmethod
     def from_session(cls, spark: SparkSession, name: str = "souk") -> "Warehouse":
         """The warehouse named by ``spark.souk.warehouse``, else one under the
-        session's SQL warehouse folder."""
+        session's SQL warehouse folder; one instance per session and root, so
+        the catalog is listed once and then kept current in memory."""
         root = spark.conf.get(WAREHOUSE_CONF, None)
         if not root:
             root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), name)
-        return cls(spark, root)
+        key = (id(spark), root)
+        if key not in _OPEN:
+            _OPEN[key] = cls(spark, root)
+        return _OPEN[key]
 
     # -- catalog -------------------------------------------------------------
     def _entries(self) -> list[dict]:
