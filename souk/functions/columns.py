@@ -15,10 +15,6 @@ from pyspark.sql import types as T
 _EPOCH = _dt.datetime(1970, 1, 1)
 _LONG_MAX = 9223372036854775807
 
-# Source timestamp text: 'YYYY-MM-DD HH:MM:SS' in UTC, or ISO local time with a
-# numeric offset such as '2017-03-01T09:10:00-03:00'.
-PLAIN_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-OFFSET_TS_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})([+-])(\d{2}):(\d{2})$"
 
 
 def col(c: str | Column) -> Column:
@@ -49,14 +45,22 @@ def parse_source_ts(c: str | Column, dtype: T.DataType | None = None) -> Column:
     if isinstance(dtype, (T.TimestampType, T.DateType)):
         return c.cast("timestamp_ntz")
     s = c.cast("string")
-    plain = F.when(s.rlike(PLAIN_TS_PATTERN), s.try_cast("timestamp_ntz"))
+
+    def at(pos: int, ch: str) -> Column:
+        return F.substring(s, pos, 1) == ch
+
+    # Fixed separator positions; try_cast validates the digits between them.
+    date_time = at(5, "-") & at(8, "-") & at(14, ":") & at(17, ":")
+    plain_shape = (F.length(s) == 19) & date_time & at(11, " ")
+    offset_shape = ((F.length(s) == 25) & date_time & at(11, "T") & (at(20, "+") | at(20, "-"))
+                    & at(23, ":"))
+    plain = F.when(plain_shape, s.try_cast("timestamp_ntz"))
     local = F.substring(s, 1, 19).try_cast("timestamp_ntz")
-    sign = F.when(F.regexp_extract(s, OFFSET_TS_PATTERN, 3) == "-", F.lit(-1)).otherwise(F.lit(1))
+    sign = F.when(at(20, "-"), F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = sign * (
-        F.regexp_extract(s, OFFSET_TS_PATTERN, 4).cast("int") * 60
-        + F.regexp_extract(s, OFFSET_TS_PATTERN, 5).cast("int")
+        F.substring(s, 21, 2).try_cast("int") * 60 + F.substring(s, 24, 2).try_cast("int")
     )
-    shifted = F.when(s.rlike(OFFSET_TS_PATTERN), F.timestamp_add("MINUTE", -offset_minutes, local))
+    shifted = F.when(offset_shape, F.timestamp_add("MINUTE", -offset_minutes, local))
     return F.coalesce(plain, shifted)
 
 

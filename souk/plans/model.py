@@ -31,7 +31,7 @@ DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers", "dim_sellers_histo
 FACTS = ("fact_orders", "fact_reviews")
 MARTS = ("customer_summary", "rfm_scores", "cohort_retention", "seller_health")
 # Layers read by many reports; a shared model keeps them once per session.
-SHARED_LAYERS = ("seller_snapshot", *DIMENSIONS, *FACTS, *MARTS)
+SHARED_LAYERS = ("stg_orders", "seller_snapshot", *DIMENSIONS, *FACTS, *MARTS)
 
 
 class Model:
@@ -71,7 +71,7 @@ class Model:
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return S.stg_orders(self.raw.order_headers)
+        return self._store("stg_orders", S.stg_orders(self.raw.order_headers))
 
     @cached_property
     def stg_order_items(self) -> DataFrame:

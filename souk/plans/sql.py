@@ -458,3 +458,249 @@ DATASET_SQL: dict[str, str] = {
     "customer_geo_anomalies": CUSTOMER_GEO_ANOMALIES_SQL,
     "anomaly_report": ANOMALY_REPORT_SQL,
 }
+
+
+# -- report datasets built on the marts ---------------------------------------------
+
+def _on_marts(body: str, **marts: str) -> str:
+    """``body`` over all layers plus each named mart statement as a CTE."""
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in marts.items())
+    return _with(*_ALL_LAYERS) + ",\n" + ctes + "\n" + body
+
+
+_SOLD_BY_STATE = """
+sold_st AS (SELECT f.*, c.state AS cstate FROM fact_orders f JOIN dim_customers c ON f.customer_id = c.customer_id
+            WHERE f.order_status = 'delivered' AND f.delivery_days IS NOT NULL),
+cust AS (SELECT state, count(DISTINCT customer_unique_id) AS customers FROM dim_customers GROUP BY state),
+sel AS (SELECT state, count(DISTINCT seller_id) AS sellers FROM dim_sellers GROUP BY state)"""
+
+STATE_SCORECARD_SQL = _on_marts(f""",{_SOLD_BY_STATE},
+rvs AS (SELECT s.*, r.review_score AS rscore FROM sold_st s LEFT JOIN fact_reviews r ON s.order_id = r.order_id
+        AND CAST(r.review_creation_date AS DATE) >= CAST(s.order_purchase_timestamp AS DATE)),
+dl AS (SELECT cstate AS state, count(DISTINCT order_id) AS orders,
+              {_hu('sum(delivery_days)', 'count(delivery_days)', 1)} AS avg_delivery_days,
+              {_hu(_cents('sum(freight_value)'), 'count(freight_value) * 100', 2)} AS avg_freight,
+              {_hu('count(*) FILTER (WHERE is_late) * 100', 'count(*)', 1)} AS late_pct,
+              {_hu('sum(rscore)', 'count(rscore)', 2)} AS avg_review_score FROM rvs GROUP BY 1),
+hl AS (SELECT d.state, {_hu('sum(CAST(round(h.health_score * 10) AS BIGINT))', 'count(h.health_score) * 10', 1)}
+              AS avg_health_score FROM sh h JOIN dim_sellers d ON h.seller_id = d.seller_id GROUP BY 1),
+ch AS (SELECT state, {_hu('count(*) FILTER (WHERE total_orders = 1) * 100', 'count(*)', 1)} AS churn_rate_pct
+       FROM cs GROUP BY 1)
+SELECT c.state, c.state AS name, 0.0 AS lat, 0.0 AS lng, c.customers, COALESCE(s.sellers, 0) AS sellers,
+       {_hu('c.customers', 's.sellers', 0)} AS customer_per_seller, dl.orders, dl.avg_delivery_days,
+       dl.avg_freight, dl.late_pct, dl.avg_review_score, hl.avg_health_score, ch.churn_rate_pct
+FROM cust c LEFT JOIN sel s USING (state) LEFT JOIN dl USING (state) LEFT JOIN hl USING (state)
+LEFT JOIN ch USING (state) WHERE c.customers >= 100
+""", sh=SELLER_HEALTH_SQL, cs=CUSTOMER_SUMMARY_SQL)
+
+_REGION = ("CASE WHEN {s} IN ('AC','AM','AP','PA','RO','RR','TO') THEN 'Norte' "
+           "WHEN {s} IN ('AL','BA','CE','MA','PB','PE','PI','RN','SE') THEN 'Nordeste' "
+           "WHEN {s} IN ('DF','GO','MS','MT') THEN 'Centro-Oeste' "
+           "WHEN {s} IN ('ES','MG','RJ','SP') THEN 'Sudeste' WHEN {s} IN ('PR','RS','SC') THEN 'Sul' END")
+
+STATE_SUPPLY_GAP_SQL = _with(*_ALL_LAYERS) + f""",{_SOLD_BY_STATE},
+dl AS (SELECT cstate AS state, {_hu('sum(delivery_days)', 'count(delivery_days)', 1)} AS avg_delivery_days,
+              {_hu(_cents('sum(freight_value)'), 'count(freight_value) * 100', 2)} AS avg_freight
+       FROM sold_st GROUP BY 1)
+SELECT c.state, {_REGION.format(s='c.state')} AS region, c.customers, COALESCE(s.sellers, 0) AS sellers,
+       {_hu('c.customers', 's.sellers', 0)} AS customer_per_seller, dl.avg_delivery_days, dl.avg_freight
+FROM cust c LEFT JOIN sel s USING (state) LEFT JOIN dl USING (state) WHERE c.customers >= 100
+"""
+
+SUPPLY_GAP_TREND_SQL = "WITH g AS (" + STATE_SUPPLY_GAP_SQL + """),
+ok AS (SELECT * FROM g WHERE customer_per_seller IS NOT NULL AND avg_freight IS NOT NULL
+       AND avg_delivery_days IS NOT NULL AND region IS NOT NULL)
+SELECT 'avg_freight' AS metric,
+       CASE WHEN count(DISTINCT customer_per_seller) >= 2 THEN regr_slope(avg_freight, customer_per_seller) END AS slope,
+       CASE WHEN count(DISTINCT customer_per_seller) >= 2 THEN regr_intercept(avg_freight, customer_per_seller) END
+         AS intercept, count(*) AS n FROM ok
+UNION ALL
+SELECT 'avg_delivery_days',
+       CASE WHEN count(DISTINCT customer_per_seller) >= 2 THEN regr_slope(avg_delivery_days, customer_per_seller) END,
+       CASE WHEN count(DISTINCT customer_per_seller) >= 2
+            THEN regr_intercept(avg_delivery_days, customer_per_seller) END, count(*) FROM ok
+"""
+
+RFM_BY_STATE_SQL = _on_marts(f""",
+j AS (SELECT r.rfm_segment, c.state FROM rfm r JOIN dim_customers c ON r.customer_unique_id = c.customer_unique_id),
+cells AS (SELECT state, rfm_segment, count(*) AS customers FROM j GROUP BY 1, 2),
+tot AS (SELECT state, count(*) AS state_total,
+               count(*) FILTER (WHERE rfm_segment IN ('at_risk', 'lost')) AS bad FROM j GROUP BY 1)
+SELECT cells.state, rfm_segment, customers, state_total,
+       {_hu('customers * 100', 'state_total', 1)} AS share_pct, {_hu('bad * 100', 'state_total', 1)} AS at_risk_pct
+FROM cells JOIN tot ON cells.state IS NOT DISTINCT FROM tot.state
+""", rfm=RFM_SCORES_SQL)
+
+SELLER_TIERS_BY_STATE_SQL = _on_marts(f""",
+j AS (SELECT h.health_tier, d.state FROM sh h JOIN dim_sellers d ON h.seller_id = d.seller_id),
+cells AS (SELECT state, health_tier, count(*) AS sellers FROM j GROUP BY 1, 2),
+tot AS (SELECT state, count(*) AS state_total,
+               count(*) FILTER (WHERE health_tier IN ('critical', 'at_risk')) AS bad FROM j GROUP BY 1)
+SELECT cells.state, health_tier, sellers, state_total, {_hu('bad * 100', 'state_total', 1)} AS critical_pct
+FROM cells JOIN tot ON cells.state IS NOT DISTINCT FROM tot.state
+""", sh=SELLER_HEALTH_SQL)
+
+COHORT_MATRIX_SQL = _on_marts(f""",
+mx AS (SELECT max(months_since_first) AS m FROM cr),
+grid AS (SELECT DISTINCT cohort_month, CAST(g.o AS BIGINT) AS months_since_first
+         FROM cr, mx, generate_series(0, mx.m) AS g(o))
+SELECT strftime(grid.cohort_month, '%Y-%m') AS cohort_month, grid.months_since_first,
+       {_hu('CAST(round(cr.retention_rate_pct * 100) AS BIGINT)', '100', 1)} AS retention_pct
+FROM grid LEFT JOIN cr ON grid.cohort_month = cr.cohort_month AND grid.months_since_first = cr.months_since_first
+""", cr=COHORT_RETENTION_SQL)
+
+_FIRST_SOLD = """
+sold_c AS (SELECT f.*, c.customer_unique_id, c.state AS cstate FROM fact_orders f
+           JOIN dim_customers c ON f.customer_id = c.customer_id WHERE f.order_status = 'delivered')"""
+
+CATEGORY_REPEAT_RATE_SQL = _on_marts(f""",{_FIRST_SOLD},
+withcat AS (SELECT s.*, p.product_category_name_english AS category FROM sold_c s
+            JOIN dim_products p ON s.product_id = p.product_id WHERE p.product_category_name_english IS NOT NULL),
+firsts AS (SELECT customer_unique_id, category FROM (
+             SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp NULLS FIRST,
+                    order_id, order_item_id, category) AS rn FROM withcat) WHERE rn = 1),
+g AS (SELECT f.category, count(*) AS cohort_size, count(*) FILTER (WHERE cs.total_orders > 1) AS returned
+      FROM firsts f JOIN cs ON f.customer_unique_id = cs.customer_unique_id GROUP BY 1)
+SELECT category, cohort_size, returned, {_hu('returned * 100', 'cohort_size', 1)} AS return_rate_pct
+FROM g WHERE cohort_size >= 50
+""", cs=CUSTOMER_SUMMARY_SQL)
+
+CATEGORY_REPEAT_BENCHMARK_SQL = "WITH c AS (" + CATEGORY_REPEAT_RATE_SQL + """),
+r AS (SELECT *, row_number() OVER (ORDER BY return_rate_pct DESC, category) AS rk FROM c)
+SELECT category, return_rate_pct,
+       100.0 * (SELECT sum(returned) FROM c) / (SELECT sum(cohort_size) FROM c) AS pooled_rate_pct,
+       (SELECT avg(return_rate_pct) FROM r WHERE rk <= 20) AS top20_mean_pct,
+       return_rate_pct > 100.0 * (SELECT sum(returned) FROM c) / (SELECT sum(cohort_size) FROM c) AS above_pooled
+FROM c
+"""
+
+CATEGORY_OPPORTUNITY_SQL = ("WITH rev AS (" + CATEGORY_REVENUE_SQL + "), rate AS (" + CATEGORY_REPEAT_RATE_SQL
+                            + """),
+j AS (SELECT rev.category, total_revenue, order_count, cohort_size, return_rate_pct FROM rev JOIN rate USING (category)),
+pooled AS (SELECT 100.0 * sum(returned) / sum(cohort_size) AS p FROM rate)
+SELECT category, total_revenue, order_count, cohort_size, return_rate_pct,
+       (SELECT median(total_revenue) FROM j) AS median_revenue,
+       total_revenue > (SELECT median(total_revenue) FROM j) AND return_rate_pct > (SELECT p FROM pooled)
+         AS opportunity
+FROM j
+""")
+
+FIRST_ORDER_CHURN_SQL = _on_marts(f""",{_FIRST_SOLD},
+firsts AS (SELECT customer_unique_id, cstate AS state, is_late, freight_value FROM (
+             SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp NULLS FIRST,
+                    order_id, order_item_id, cstate, is_late, freight_value) AS rn FROM sold_c) WHERE rn = 1),
+g AS (SELECT f.state, count(*) AS customers, count(*) FILTER (WHERE f.is_late) AS late,
+             sum(f.freight_value) AS fr, count(f.freight_value) AS nf,
+             count(*) FILTER (WHERE cs.total_orders = 1) AS one
+      FROM firsts f JOIN cs ON f.customer_unique_id = cs.customer_unique_id GROUP BY 1)
+SELECT state, {_REGION.format(s='state')} AS region, customers, {_hu('late * 100', 'customers', 1)} AS late_rate_pct,
+       {_hu(_cents('fr'), 'nf * 100', 2)} AS avg_freight_first_order,
+       {_hu('one * 100', 'customers', 1)} AS churn_rate_pct
+FROM g WHERE customers >= 100
+""", cs=CUSTOMER_SUMMARY_SQL)
+
+CHURN_DRIVER_TREND_SQL = "WITH f AS (" + FIRST_ORDER_CHURN_SQL + """),
+t AS (
+SELECT 'late_rate_pct' AS driver,
+       CASE WHEN count(DISTINCT late_rate_pct) >= 2 THEN regr_slope(churn_rate_pct, late_rate_pct) END AS slope,
+       CASE WHEN count(DISTINCT late_rate_pct) >= 2 THEN regr_intercept(churn_rate_pct, late_rate_pct) END AS intercept,
+       count(*) AS n FROM f
+UNION ALL
+SELECT 'avg_freight_first_order',
+       CASE WHEN count(DISTINCT avg_freight_first_order) >= 2
+            THEN regr_slope(churn_rate_pct, avg_freight_first_order) END,
+       CASE WHEN count(DISTINCT avg_freight_first_order) >= 2
+            THEN regr_intercept(churn_rate_pct, avg_freight_first_order) END, count(*) FROM f)
+SELECT *, CASE WHEN slope IS NULL THEN NULL WHEN abs(slope) < 0.1 THEN 'weak/no' ELSE 'meaningful' END AS strength
+FROM t
+"""
+
+SELLER_HEALTH_SUMMARY_SQL = _on_marts(f"""
+SELECT health_tier, trend_status, count(*) AS sellers,
+       {_hu('sum(CAST(round(health_score * 10) AS BIGINT))', 'count(health_score) * 10', 1)} AS avg_score,
+       {_hu('sum(total_orders)', 'count(total_orders)', 1)} AS avg_orders
+FROM sh GROUP BY 1, 2
+""", sh=SELLER_HEALTH_SQL)
+
+SELLER_STATUS_SHARES_SQL = _on_marts(f""",
+labels AS (SELECT * FROM (VALUES ('tier', 'excellent'), ('tier', 'good'), ('tier', 'at_risk'), ('tier', 'critical'),
+           ('trend', 'stable'), ('trend', 'declining'), ('trend', 'inactive')) AS t(dimension, label)),
+n AS (SELECT count(*) AS total FROM sh),
+c AS (SELECT 'tier' AS dimension, health_tier AS label, count(*) AS k FROM sh GROUP BY 2
+      UNION ALL SELECT 'trend', trend_status, count(*) FROM sh GROUP BY 2)
+SELECT l.dimension, l.label, COALESCE(c.k, 0) AS sellers,
+       COALESCE({_hu('COALESCE(c.k, 0) * 100', '(SELECT total FROM n)', 1)}, 0.0) AS share_pct
+FROM labels l LEFT JOIN c ON l.dimension = c.dimension AND l.label = c.label
+""", sh=SELLER_HEALTH_SQL)
+
+HEALTH_HISTOGRAM_SQL = _on_marts(""",
+b AS (SELECT least(CAST(floor(health_score / 5.0) AS BIGINT), 19) AS bin, count(*) AS k FROM sh
+      WHERE health_score IS NOT NULL GROUP BY 1)
+SELECT CAST(g.bin AS BIGINT) AS bin, 5.0 * g.bin AS lower, 5.0 * g.bin + 5 AS upper, COALESCE(b.k, 0) AS sellers
+FROM generate_series(0, 19) AS g(bin) LEFT JOIN b ON g.bin = b.bin
+""", sh=SELLER_HEALTH_SQL)
+
+TOP_DECLINING_SELLERS_SQL = _on_marts("""
+SELECT row_number() OVER (ORDER BY score_delta, seller_id) AS rank, seller_id, health_score, recent_health_score,
+       score_delta, total_orders
+FROM sh WHERE trend_status = 'declining' ORDER BY score_delta, seller_id LIMIT 10
+""", sh=SELLER_HEALTH_SQL)
+
+_SELLER_LIST = """SELECT h.seller_id, d.zip_code, h.state, h.city, h.total_orders, h.avg_review_score,
+       h.on_time_rate_pct, h.health_score, h.health_tier, h.recent_health_score, h.score_delta, h.trend_status,
+       h.intervention_reason
+FROM sh h JOIN dim_sellers d ON h.seller_id = d.seller_id"""
+
+SELLER_INTERVENTION_LIST_SQL = _on_marts(_SELLER_LIST, sh=SELLER_HEALTH_SQL)
+FILTER_SELLERS_SQL = _on_marts(_SELLER_LIST + " WHERE h.intervention_reason IS NOT NULL", sh=SELLER_HEALTH_SQL)
+
+_CAMPAIGN_LIST = """SELECT r.customer_unique_id, c.zip_code, c.city, c.state, r.rfm_segment, r.campaign_type,
+       r.recency_days, r.frequency, CAST(r.monetary AS DOUBLE) AS monetary, r.recency_score, r.frequency_score,
+       r.monetary_score, r.rfm_score, strftime(r.cohort_month, '%Y-%m') AS cohort_month
+FROM rfm r JOIN dim_customers c ON r.customer_unique_id = c.customer_unique_id"""
+
+CAMPAIGN_CUSTOMER_LIST_SQL = _on_marts(_CAMPAIGN_LIST + " WHERE r.rfm_segment IN ('at_risk', 'lost')",
+                                       rfm=RFM_SCORES_SQL)
+FILTER_CUSTOMERS_SQL = _on_marts(_CAMPAIGN_LIST + " WHERE r.rfm_segment = 'at_risk'", rfm=RFM_SCORES_SQL)
+
+FACT_KEY_CHECKS_SQL = _with(*_ALL_LAYERS) + """,
+r AS (
+SELECT 'fact_orders' AS model, 'relationships' AS test, 'customer_id' AS column_name,
+       (SELECT count(*) FROM fact_orders f WHERE f.customer_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM dim_customers d WHERE d.customer_id = f.customer_id)) AS failures
+UNION ALL SELECT 'fact_orders', 'relationships', 'product_id',
+       (SELECT count(*) FROM fact_orders f WHERE f.product_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM dim_products d WHERE d.product_id = f.product_id))
+UNION ALL SELECT 'fact_orders', 'relationships', 'seller_id',
+       (SELECT count(*) FROM fact_orders f WHERE f.seller_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM dim_sellers d WHERE d.seller_id = f.seller_id))
+UNION ALL SELECT 'fact_orders', 'unique', 'order_item_sk',
+       (SELECT count(*) FROM (SELECT order_item_sk FROM fact_orders WHERE order_item_sk IS NOT NULL
+                              GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'fact_reviews', 'unique_combination', 'review_id+order_id',
+       (SELECT count(*) FROM (SELECT review_id, order_id FROM fact_reviews GROUP BY 1, 2 HAVING count(*) > 1)))
+SELECT model, test, column_name, failures, failures = 0 AS success FROM r
+"""
+
+DATASET_SQL.update({
+    "state_scorecard": STATE_SCORECARD_SQL,
+    "state_supply_gap": STATE_SUPPLY_GAP_SQL,
+    "supply_gap_trend": SUPPLY_GAP_TREND_SQL,
+    "rfm_by_state": RFM_BY_STATE_SQL,
+    "seller_tiers_by_state": SELLER_TIERS_BY_STATE_SQL,
+    "cohort_matrix": COHORT_MATRIX_SQL,
+    "category_repeat_rate": CATEGORY_REPEAT_RATE_SQL,
+    "category_repeat_benchmark": CATEGORY_REPEAT_BENCHMARK_SQL,
+    "category_opportunity": CATEGORY_OPPORTUNITY_SQL,
+    "first_order_churn": FIRST_ORDER_CHURN_SQL,
+    "churn_driver_trend": CHURN_DRIVER_TREND_SQL,
+    "seller_health_summary": SELLER_HEALTH_SUMMARY_SQL,
+    "seller_status_shares": SELLER_STATUS_SHARES_SQL,
+    "health_histogram": HEALTH_HISTOGRAM_SQL,
+    "top_declining_sellers": TOP_DECLINING_SELLERS_SQL,
+    "seller_intervention_list": SELLER_INTERVENTION_LIST_SQL,
+    "filter_sellers": FILTER_SELLERS_SQL,
+    "campaign_customer_list": CAMPAIGN_CUSTOMER_LIST_SQL,
+    "filter_customers": FILTER_CUSTOMERS_SQL,
+    "fact_key_checks": FACT_KEY_CHECKS_SQL,
+})
