@@ -3,6 +3,7 @@
 import inspect
 
 import pytest
+from pyspark.sql import DataFrame
 
 from souk.plans import jobs
 from tests.conftest import data_dir
@@ -11,6 +12,7 @@ JOBS = sorted(
     n for n, f in vars(jobs).items()
     if inspect.isfunction(f) and f.__module__ == jobs.__name__ and n != "model"
     and list(inspect.signature(f).parameters) == ["spark", "extract_dir"]
+    and f.__annotations__.get("return") in ("DataFrame", DataFrame)
 )
 
 
