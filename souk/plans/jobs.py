@@ -406,12 +406,10 @@ def warehouse_refresh(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 
 def dashboard_datasets(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """Store facts and marts once, then build and publish the fourteen
-    dashboard datasets from them as one payload."""
+    """Build the fourteen dashboard datasets from the session's marts and
+    publish them together as one payload version."""
     import uuid
 
-    from souk.plans.model import DIMENSIONS, FACTS, MARTS
     from souk.plans.refresh import dashboard_datasets as build
 
-    m = model(spark, extract_dir, store=(*DIMENSIONS, *FACTS, *MARTS))
-    return build(m, m.warehouse, uuid.uuid4().hex)
+    return build(model(spark, extract_dir), Warehouse.from_session(spark), uuid.uuid4().hex)

@@ -84,9 +84,8 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
     def gate(stage: str, results: DataFrame, publish: list[str]) -> bool:
         results = wh.write(results, f"checks_{stage}", version)
         failed = _failed(results)
-        if failed == 0:
-            for t in publish:
-                wh.publish(t, version)
+        if failed == 0 and publish:
+            wh.publish_all(publish, version)
         rows.append(_record_stage(spark, wh, stage, version, "passed" if failed == 0 else "failed", failed))
         return failed == 0
 
@@ -102,7 +101,7 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
     staged: dict[str, DataFrame] = {}
     if ok:
         base = Model(raw)
-        staged = {t: wh.write(getattr(base, t), t, version) for t in STAGING}
+        staged = wh.write_all({t: getattr(base, t) for t in STAGING}, version)
         if not done("staging"):
             ok = gate("staging", staging_suite(_Stored(staged)), list(STAGING))
         else:
@@ -162,11 +161,9 @@ DASHBOARD_DATASETS = (
 def dashboard_datasets(m: Model, warehouse: Warehouse, version: str) -> DataFrame:
     """Write the fourteen dashboard datasets as one payload version, then
     publish them together; one row per dataset with its row count."""
-    written = {name: warehouse.write(build(m), f"dashboard_{name}", version)
-               for name, build in DASHBOARD_DATASETS}
-    for name in written:
-        warehouse.publish(f"dashboard_{name}", version)
-    counts = [df.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows"))
+    written = warehouse.write_all({f"dashboard_{name}": build(m) for name, build in DASHBOARD_DATASETS}, version)
+    warehouse.publish_all(list(written), version)
+    counts = [df.agg(F.lit(name.removeprefix("dashboard_")).alias("dataset"), F.count(F.lit(1)).alias("rows"))
               for name, df in written.items()]
     out = counts[0]
     for c in counts[1:]:

@@ -72,13 +72,18 @@ class Warehouse:
         return self._cache
 
     def _record(self, table: str, version: str, path: str, status: str) -> None:
+        self._record_all([(table, version, path, status)])
+
+    def _record_all(self, items: list[tuple[str, str, str, str]]) -> None:
+        """Append catalog rows as one file, so they appear together or not at all."""
         entries = self._entries()
         seq = (entries[-1]["seq"] + 1) if entries else 0
-        row = (table, version, path, status, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), seq)
-        self.spark.createDataFrame([row], _CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        rows = [(t, v, p, st, now, seq + i) for i, (t, v, p, st) in enumerate(items)]
+        self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._catalog_path
         )
-        entries.append(dict(zip(_CATALOG_SCHEMA.names, row)))
+        entries.extend(dict(zip(_CATALOG_SCHEMA.names, r)) for r in rows)
 
     def written_path(self, table: str, version: str) -> str | None:
         """Folder of a completed write of ``table`` at ``version``, if any."""
@@ -110,6 +115,21 @@ class Warehouse:
             self._record(table, version, existing, "written")
         return self.spark.read.schema(df.schema).parquet(existing)
 
+    def write_all(self, frames: dict[str, DataFrame], version: str) -> dict[str, DataFrame]:
+        """Write several tables at one version and record them in one catalog
+        append; tables already written at that version are reused."""
+        paths, new = {}, []
+        for table, df in frames.items():
+            path = self.written_path(table, version)
+            if path is None:
+                path = f"{self.root}/{table}/version={version}/attempt={uuid.uuid4().hex}"
+                df.write.parquet(path)
+                new.append((table, version, path, "written"))
+            paths[table] = path
+        if new:
+            self._record_all(new)
+        return {t: self.spark.read.schema(frames[t].schema).parquet(p) for t, p in paths.items()}
+
     def publish(self, table: str, version: str) -> None:
         """Make a written version the table's current contents."""
         if self.written_path(table, version) is None:
@@ -117,6 +137,18 @@ class Warehouse:
         if self.current_version(table) != version:
             self._record(table, version, self.written_path(table, version), "published")
 
+    def publish_all(self, tables: list[str], version: str) -> None:
+        """Publish the written ``version`` of several tables in one catalog append."""
+        items = []
+        for table in tables:
+            path = self.written_path(table, version)
+            if path is None:
+                raise ValueError(f"{table} has no written version {version}")
+            if self.current_version(table) != version:
+                items.append((table, version, path, "published"))
+        if items:
+            self._record_all(items)
+
     def read(self, table: str, version: str | None = None) -> DataFrame:
         """The current published version of ``table``, or a given written one."""
         version = version or self.current_version(table)
