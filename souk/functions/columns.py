@@ -17,6 +17,15 @@ _LONG_MAX = 9223372036854775807
 
 
 
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of any zone.
+
+    ``F.lit`` of a Python datetime goes through the local zone of the Python
+    process; casting its text form keeps the wall-clock value exactly.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -74,7 +83,7 @@ def whole_days(start: str | Column, end: str | Column) -> Column:
 
 def micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a ``timestamp_ntz``, without any zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col(ts))
+    return F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), col(ts))
 
 
 def latest_first_key(ts: str | Column) -> Column:

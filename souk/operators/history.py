@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.columns import surrogate_key
+from souk.functions.columns import ntz_literal, surrogate_key
 
 
 class RejectedRun(ValueError):
@@ -63,7 +63,7 @@ def scd2_snapshot(history: DataFrame | None, source: DataFrame, key: str,
         check_run(history, src, key, run_ts)
     if history is None:
         history = empty_history(src, key, check_cols)
-    t = F.lit(run_ts).cast("timestamp_ntz")
+    t = ntz_literal(run_ts)
     # Only open versions can match a source row; closed ones come through
     # the outer join unmatched and are kept as they are.
     j = history.alias("h").join(
@@ -133,12 +133,12 @@ def fold_extracts(staged: DataFrame, key: str = "seller_id",
     if not runs:
         return history if history is not None else empty_history(
             staged.drop(ts_col), key, list(check_cols))
-    dup = staged.filter(F.col(ts_col).isin(*runs)).groupBy(ts_col, key).count().filter(F.col("count") > 1)
+    dup = staged.filter(F.col(ts_col).isin(*[ntz_literal(t) for t in runs])).groupBy(ts_col, key).count().filter(F.col("count") > 1)
     if not dup.isEmpty():
         bad = dup.orderBy(ts_col).first()[ts_col]
         raise RejectedRun(f"extract at {bad} has several different rows for one {key}")
     for t in runs:
-        source = staged.filter(F.col(ts_col) == F.lit(t)).drop(ts_col)
+        source = staged.filter(F.col(ts_col) == ntz_literal(t)).drop(ts_col)
         history = scd2_snapshot(history, source, key, check_cols, t, close_deleted, validate=False)
         if writer is not None:
             history = writer(history, t)

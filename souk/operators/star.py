@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.columns import surrogate_key, whole_days
+from souk.functions.columns import ntz_literal, surrogate_key, whole_days
 
 
 def geo_centroids(stg_geolocation: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def analysis_date(fact_orders: DataFrame, as_of: _dt.datetime | None = None) ->
     among order lines plus exactly 24 hours."""
     if as_of is not None:
         return fact_orders.sparkSession.range(1).select(
-            F.lit(as_of).cast("timestamp_ntz").alias("analysis_date")
+            ntz_literal(as_of).alias("analysis_date")
         )
     return fact_orders.agg(
         F.timestamp_add("HOUR", F.lit(24), F.max("order_purchase_timestamp")).alias("analysis_date")
@@ -125,10 +125,17 @@ def analysis_date(fact_orders: DataFrame, as_of: _dt.datetime | None = None) ->
 
 
 def clock_column(clock: DataFrame) -> Column:
-    """The analysis clock as an uncorrelated scalar subquery, evaluated once."""
+    """The analysis clock as an uncorrelated scalar subquery."""
     return clock.select("analysis_date").scalar()
 
 
+def clock_literal(clock: DataFrame) -> Column:
+    """The analysis clock computed once (a one-row aggregate) and folded into
+    every plan that uses it as a constant."""
+    value = clock.first()["analysis_date"]
+    return ntz_literal(value) if value is not None else F.lit(None).cast("timestamp_ntz")
+
+
 def point_in_time_join(facts: DataFrame, history: DataFrame, key: str = "seller_id",
                        ts: str = "order_purchase_timestamp", salt_buckets: int = 16) -> DataFrame:
     """Attach to each fact row the version of its ``key`` valid at ``ts``.

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from souk.functions.columns import ntz_literal
 from souk.operators import history as H
 from souk.operators import marts as M
 from souk.operators import staging as S
@@ -146,8 +147,8 @@ class Model:
     @cached_property
     def clock(self) -> Column:
         if self.as_of is not None:
-            return F.lit(self.as_of).cast("timestamp_ntz")
-        return D.clock_column(self.analysis_date)
+            return ntz_literal(self.as_of)
+        return D.clock_literal(self.analysis_date)
 
     # -- marts -------------------------------------------------------------------
     @cached_property
