@@ -143,9 +143,9 @@ def analysis_date(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 
 def point_in_time_seller_join(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """Sold order lines with the seller address version valid at purchase."""
+    """Order lines with the seller address version valid at their purchase."""
     m = model(spark, extract_dir)
-    return D.point_in_time_join(R.sold_rows(m.fact_orders), m.seller_snapshot)
+    return D.point_in_time_join(m.fact_orders, m.seller_snapshot)
 
 
 # -- marts ---------------------------------------------------------------------

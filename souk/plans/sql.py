@@ -704,3 +704,45 @@ DATASET_SQL.update({
     "filter_customers": FILTER_CUSTOMERS_SQL,
     "fact_key_checks": FACT_KEY_CHECKS_SQL,
 })
+
+
+# -- seller history: consecutive runs with equal watched values form one version --
+
+SELLER_HISTORY_SQL = f"""
+WITH runs AS (SELECT DISTINCT extracted_at AS t FROM seller_extracts),
+rn AS (SELECT t, row_number() OVER (ORDER BY t) AS i FROM runs),
+st AS (SELECT DISTINCT extracted_at AS t, seller_id, {_zip('seller_zip_code_prefix')} AS zip_code,
+              seller_city AS city, seller_state AS state FROM seller_extracts),
+x AS (SELECT st.*, rn.i FROM st JOIN rn USING (t)),
+w AS (SELECT x.*, lag(i) OVER p AS pi, lag(zip_code) OVER p AS pz, lag(city) OVER p AS pc,
+             lag(state) OVER p AS ps FROM x WINDOW p AS (PARTITION BY seller_id ORDER BY i)),
+s AS (SELECT *, CASE WHEN pi = i - 1 AND pz IS NOT DISTINCT FROM zip_code AND pc IS NOT DISTINCT FROM city
+                      AND ps IS NOT DISTINCT FROM state THEN 0 ELSE 1 END AS starts FROM w),
+g AS (SELECT *, sum(starts) OVER (PARTITION BY seller_id ORDER BY i ROWS UNBOUNDED PRECEDING) AS grp FROM s),
+v AS (SELECT seller_id, grp, min(i) AS first_i, max(i) AS last_i, any_value(zip_code) AS zip_code,
+             any_value(city) AS city, any_value(state) AS state FROM g GROUP BY seller_id, grp)
+SELECT md5(v.seller_id || '-' || CAST(f.t AS VARCHAR)) AS scd_id, v.seller_id, v.zip_code, v.city, v.state,
+       f.t AS valid_from, nx.t AS valid_to
+FROM v JOIN rn f ON f.i = v.first_i LEFT JOIN rn nx ON nx.i = v.last_i + 1
+"""
+
+DIM_SELLERS_HISTORY_SQL = _with("stg_geolocation", "geo_centroids") + f""",
+h AS ({SELLER_HISTORY_SQL})
+SELECT h.scd_id, h.seller_id, h.zip_code, h.city, h.state, g.latitude, g.longitude, h.valid_from, h.valid_to,
+       h.valid_to IS NULL AS is_active
+FROM h LEFT JOIN geo_centroids g ON h.zip_code = g.zip_code
+"""
+
+POINT_IN_TIME_SELLER_JOIN_SQL = _with(*_ALL_LAYERS) + f""",
+h AS ({SELLER_HISTORY_SQL})
+SELECT f.order_item_sk, f.order_id, f.order_item_id, f.seller_id, f.order_purchase_timestamp, h.scd_id,
+       h.zip_code, h.city, h.state
+FROM fact_orders f JOIN h ON f.seller_id = h.seller_id AND h.valid_from <= f.order_purchase_timestamp
+ AND (h.valid_to IS NULL OR f.order_purchase_timestamp < h.valid_to)
+"""
+
+DATASET_SQL.update({
+    "seller_history_snapshot": SELLER_HISTORY_SQL,
+    "dim_sellers_history": DIM_SELLERS_HISTORY_SQL,
+    "point_in_time_seller_join": POINT_IN_TIME_SELLER_JOIN_SQL,
+})
