@@ -746,3 +746,100 @@ DATASET_SQL.update({
     "dim_sellers_history": DIM_SELLERS_HISTORY_SQL,
     "point_in_time_seller_join": POINT_IN_TIME_SELLER_JOIN_SQL,
 })
+
+
+# -- check suites: every check as its own SELECT over the checked table -------------
+
+def _literal(v) -> str:
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (int, float)):
+        return repr(v)
+    return "'" + str(v).replace("'", "''") + "'"
+
+
+def _check_select(check, source: str, sources: dict[str, str]) -> str:
+    """One result row of ``check`` over the table statement ``source``."""
+    col = check.columns[0] if check.columns else None
+    name = "NULL" if check.column_name is None else _literal(check.column_name)
+    head = f"SELECT {check.position} AS position, '{check.model}' AS model, '{check.test}' AS test, " \
+           f"CAST({name} AS VARCHAR) AS column_name"
+
+    def inside(c: str) -> str:
+        parts = []
+        if check.lo is not None:
+            parts.append(f"{c} >= {check.lo!r}")
+        if check.hi is not None:
+            parts.append(f"{c} <= {check.hi!r}")
+        return " AND ".join(parts) or "true"
+
+    def share(bad: str) -> str:
+        return (f"(count({col}) = 0 OR CAST(count({col}) - ({bad}) AS DECIMAL(38,6)) "
+                f">= CAST({check.mostly!r} AS DECIMAL(38,6)) * count({col}))")
+
+    if check.test == "row_count":
+        ok = f"({inside('count(*)')})"
+        return f"{head}, CASE WHEN {ok} THEN 0 ELSE 1 END AS failures, {ok} AS success FROM ({source})"
+    if check.test == "not_null":
+        f = f"count(*) FILTER (WHERE {col} IS NULL)"
+        return f"{head}, {f} AS failures, {f} = 0 AS success FROM ({source})"
+    if check.test == "unique" and check.fused:
+        f = f"count({col}) - count(DISTINCT {col})"
+        return f"{head}, {f} AS failures, {f} = 0 AS success FROM ({source})"
+    if check.test in ("unique", "unique_combination"):
+        keys = ", ".join(check.columns)
+        where = f"WHERE {col} IS NOT NULL" if check.test == "unique" else ""
+        inner = f"SELECT {keys} FROM ({source}) {where} GROUP BY {keys} HAVING count(*) > 1"
+        return f"{head}, count(*) AS failures, count(*) = 0 AS success FROM ({inner})"
+    if check.test in ("accepted_values", "in_set"):
+        values = ", ".join(_literal(v) for v in check.values)
+        bad = f"{col} IS NOT NULL AND {col} NOT IN ({values})"
+        if check.mostly >= 1.0:
+            f = f"count(DISTINCT {col}) FILTER (WHERE {bad})"
+            return f"{head}, {f} AS failures, {f} = 0 AS success FROM ({source})"
+        f = f"count(*) FILTER (WHERE {bad})"
+        return f"{head}, {f} AS failures, {share(f)} AS success FROM ({source})"
+    if check.test in ("range", "between"):
+        f = f"count(*) FILTER (WHERE {col} IS NOT NULL AND NOT ({inside(col)}))"
+        ok = f"{f} = 0" if check.mostly >= 1.0 else share(f)
+        return f"{head}, {f} AS failures, {ok} AS success FROM ({source})"
+    if check.test == "mean_between":
+        ok = f"COALESCE({inside(f'avg({col})')}, false)"
+        return f"{head}, CASE WHEN {ok} THEN 0 ELSE 1 END AS failures, {ok} AS success FROM ({source})"
+    if check.test == "relationships":
+        parent = sources[check.parent]
+        inner = (f"SELECT c.{col} FROM ({source}) c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+                 f"(SELECT 1 FROM ({parent}) p WHERE p.{check.parent_column} = c.{col})")
+        return f"{head}, count(*) AS failures, count(*) = 0 AS success FROM ({inner})"
+    raise ValueError(check.test)
+
+
+def _suite_sql(checks, sources: dict[str, str]) -> str:
+    numbered = [type(c)(**{**c.__dict__, "position": i}) for i, c in enumerate(checks)]
+    return " UNION ALL ".join(_check_select(c, sources[c.model], sources) for c in numbered)
+
+
+def _raw_validation_sql() -> str:
+    from souk.operators.suites import DEFAULT_ROW_COUNT_BOUNDS, raw_checks
+
+    sources = {t: f"SELECT * FROM {t}" for t in DEFAULT_ROW_COUNT_BOUNDS}
+    sources["order_headers"] = STG["stg_orders"]
+    body = _suite_sql(raw_checks(), sources)
+    return (f"SELECT model AS table_name, test AS check_name, column_name, success FROM ({body})")
+
+
+def _staging_suite_sql() -> str:
+    from souk.operators.suites import staging_checks
+
+    sources = {n: layer_sql(n) for n in STG}
+    body = _suite_sql(staging_checks(), sources)
+    return f"SELECT model, test, column_name, failures, success FROM ({body})"
+
+
+RAW_VALIDATION_GATE_SQL = _raw_validation_sql()
+STAGING_SUITE_CHECKS_SQL = _staging_suite_sql()
+
+DATASET_SQL.update({
+    "raw_validation_gate": RAW_VALIDATION_GATE_SQL,
+    "staging_suite_checks": STAGING_SUITE_CHECKS_SQL,
+})
