@@ -320,6 +320,7 @@ def staging_suite_checks(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 
 def mart_suite_checks(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """The 103 mart tests over the session's dimensions, facts and marts."""
     from souk.operators.suites import mart_suite
 
     return mart_suite(model(spark, extract_dir))

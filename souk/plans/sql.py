@@ -843,3 +843,40 @@ DATASET_SQL.update({
     "raw_validation_gate": RAW_VALIDATION_GATE_SQL,
     "staging_suite_checks": STAGING_SUITE_CHECKS_SQL,
 })
+
+
+def _mart_suite_sql() -> str:
+    from souk.operators.suites import mart_checks
+
+    sources = {n: layer_sql(n) for n in ("dim_customers", "dim_products", "dim_sellers", "fact_orders",
+                                         "fact_reviews")}
+    sources.update({
+        "dim_sellers_history": DIM_SELLERS_HISTORY_SQL,
+        "customer_summary": CUSTOMER_SUMMARY_SQL,
+        "cohort_retention": COHORT_RETENTION_SQL,
+        "seller_health": SELLER_HEALTH_SQL,
+        "rfm_scores": RFM_SCORES_SQL,
+    })
+    body = _suite_sql(mart_checks(), sources)
+    return f"SELECT model, test, column_name, failures, success FROM ({body})"
+
+
+MART_SUITE_CHECKS_SQL = _mart_suite_sql()
+
+STATE_METRIC_INDEX_SQL = "WITH sc AS (" + STATE_SCORECARD_SQL + "), rs AS (" + RFM_BY_STATE_SQL + """),
+ar AS (SELECT state, any_value(at_risk_pct) AS rfm_at_risk_pct FROM rs GROUP BY state),
+wide AS (SELECT sc.state, CAST(sc.customers AS DOUBLE) AS customers, sc.late_pct, sc.avg_review_score,
+                sc.customer_per_seller, ar.rfm_at_risk_pct, sc.avg_health_score
+         FROM sc LEFT JOIN ar ON sc.state = ar.state),
+long AS (UNPIVOT wide ON customers, late_pct, avg_review_score, customer_per_seller, rfm_at_risk_pct,
+         avg_health_score INTO NAME metric VALUE value),
+mm AS (SELECT metric, min(value) AS lo, max(value) AS hi FROM long GROUP BY metric)
+SELECT l.state, l.metric, l.value,
+       CASE WHEN mm.hi = mm.lo THEN 0.5 ELSE (l.value - mm.lo) / (mm.hi - mm.lo) END AS scaled
+FROM long l JOIN mm USING (metric) WHERE l.value IS NOT NULL
+"""
+
+DATASET_SQL.update({
+    "mart_suite_checks": MART_SUITE_CHECKS_SQL,
+    "state_metric_index": STATE_METRIC_INDEX_SQL,
+})
