@@ -880,3 +880,9 @@ DATASET_SQL.update({
     "mart_suite_checks": MART_SUITE_CHECKS_SQL,
     "state_metric_index": STATE_METRIC_INDEX_SQL,
 })
+
+# The exports read back exactly the lists they write.
+DATASET_SQL.update({
+    "export_campaign_json": CAMPAIGN_CUSTOMER_LIST_SQL,
+    "export_seller_csv": FILTER_SELLERS_SQL,
+})
