@@ -163,3 +163,26 @@ def region_of(state: str | Column) -> Column:
     for region, codes in REGIONS.items():
         expr = (F.when(s.isin(*codes), region) if expr is None else expr.when(s.isin(*codes), region))
     return expr
+
+
+def title_case(c: str | Column) -> Column:
+    """Title case as Python's ``str.title`` does it: every letter that follows
+    a non-letter is upper-cased and every other letter lower-cased.
+
+    ``initcap`` only starts words after spaces; here the text is split after
+    each non-letter character and each piece is capitalized.
+    """
+    pieces = F.split(col(c), r"(?<=[^\p{L}])")
+    return F.array_join(
+        F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))),
+        "",
+    )
+
+
+MISSING_MARK = "—"
+
+
+def shown_or_mark(c: str | Column) -> Column:
+    """The value, or an em dash when it is NULL or empty (for display)."""
+    c = col(c)
+    return F.when(c.isNull() | (c.cast("string") == ""), F.lit(MISSING_MARK)).otherwise(c.cast("string"))

@@ -151,3 +151,119 @@ def anomaly_report(raw) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- the offending rows or keys behind each count -----------------------------------
+# Each function returns what its check counts, for investigation; the report
+# above counts the same conditions with fused aggregates instead.
+
+def nonpositive_payments(raw) -> DataFrame:
+    return raw["order_payments"].filter(F.col("payment_value") <= 0)
+
+
+def large_payments(raw) -> DataFrame:
+    return raw["order_payments"].filter(F.col("payment_value") > 5000)
+
+
+def long_installments(raw) -> DataFrame:
+    return raw["order_payments"].filter(F.col("payment_installments") > 12)
+
+
+def orders_without_payment(raw) -> DataFrame:
+    ids = raw["order_headers"].select("order_id").filter(F.col("order_id").isNotNull()).distinct()
+    return ids.join(raw["order_payments"].select("order_id"), "order_id", "left_anti")
+
+
+def many_payment_methods(raw) -> DataFrame:
+    return raw["order_payments"].groupBy("order_id").agg(
+        F.max("payment_sequential").alias("max_sequential")).filter(F.col("max_sequential") > 5)
+
+
+def payment_mismatch(raw) -> DataFrame:
+    paid = raw["order_payments"].groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
+    billed = raw["order_items"].groupBy("order_id").agg(
+        F.sum(F.col("price") + F.col("freight_value")).alias("billed"))
+    return paid.join(billed, "order_id").filter(F.abs(F.col("paid") - F.col("billed")) > 1)
+
+
+def delivered_without_timestamp(raw) -> DataFrame:
+    return S.stg_orders(raw["order_headers"]).filter(
+        (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNull())
+
+
+def delivery_before_purchase(raw) -> DataFrame:
+    return S.stg_orders(raw["order_headers"]).filter(
+        F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp"))
+
+
+def estimate_before_purchase(raw) -> DataFrame:
+    return S.stg_orders(raw["order_headers"]).filter(
+        F.col("order_estimated_delivery_date") < F.col("order_purchase_timestamp"))
+
+
+def duplicate_orders(raw) -> DataFrame:
+    """Order ids with more than one row, and how many rows beyond the first."""
+    return raw["order_headers"].groupBy("order_id").count().filter(F.col("count") > 1).select(
+        "order_id", (F.col("count") - 1).alias("extra_rows"))
+
+
+def null_review_scores(raw) -> DataFrame:
+    return raw["order_reviews"].filter(F.col("review_score").isNull())
+
+
+def review_before_purchase(raw) -> DataFrame:
+    reviews = raw["order_reviews"]
+    created = parse_source_ts("review_creation_date", reviews.schema["review_creation_date"].dataType)
+    o = S.stg_orders(raw["order_headers"]).select("order_id", "order_purchase_timestamp")
+    return reviews.withColumn("_created", created).join(o, "order_id").filter(
+        F.col("_created") < F.col("order_purchase_timestamp")).drop("_created")
+
+
+def multi_review_orders(raw) -> DataFrame:
+    return raw["order_reviews"].filter(F.col("review_id").isNotNull()).groupBy("order_id").agg(
+        F.count_distinct("review_id").alias("reviews")).filter(F.col("reviews") > 1)
+
+
+def weightless_products(raw) -> DataFrame:
+    w = F.col("product_weight_g")
+    return raw["products"].filter(w.isNull() | (w == 0))
+
+
+def zero_dimension_products(raw) -> DataFrame:
+    return raw["products"].filter(
+        (F.col("product_length_cm") == 0) | (F.col("product_height_cm") == 0) | (F.col("product_width_cm") == 0))
+
+
+def orphan_sellers(raw) -> DataFrame:
+    ids = raw["order_items"].select("seller_id").filter(F.col("seller_id").isNotNull()).distinct()
+    return ids.join(raw["sellers"].select("seller_id"), "seller_id", "left_anti")
+
+
+def single_order_sellers(raw) -> DataFrame:
+    return raw["order_items"].filter(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(
+        F.count_distinct("order_id").alias("orders")).filter(F.col("orders") == 1)
+
+
+def orphan_customers(raw) -> DataFrame:
+    ids = raw["order_headers"].select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    return ids.join(raw["customers"].select("customer_id"), "customer_id", "left_anti")
+
+
+def repeat_buyer_ids(raw) -> DataFrame:
+    """One row: surplus customer ids (distinct ids minus distinct persons)."""
+    return raw["customers"].agg(
+        (F.count_distinct("customer_id") - F.count_distinct("customer_unique_id")).alias("surplus_ids"))
+
+
+def _zips_without_geo(raw, table: str, column: str) -> DataFrame:
+    zips = raw[table].select(zip5(column).alias("zip_code")).filter(F.col("zip_code").isNotNull()).distinct()
+    geo = raw["geolocation"].select(zip5("geolocation_zip_code_prefix").alias("zip_code"))
+    return zips.join(geo, "zip_code", "left_anti")
+
+
+def customer_zips_without_geo(raw) -> DataFrame:
+    return _zips_without_geo(raw, "customers", "customer_zip_code_prefix")
+
+
+def seller_zips_without_geo(raw) -> DataFrame:
+    return _zips_without_geo(raw, "sellers", "seller_zip_code_prefix")

@@ -23,7 +23,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.functions.columns import half_up, money_mean, month_start, region_of, to_units
+from souk.functions.columns import (
+    MISSING_MARK, half_up, money_mean, month_start, region_of, shown_or_mark, title_case, to_units,
+)
 from souk.functions.constants import HEALTH_TIERS, SALES_BUCKETS, TREND_STATUSES
 
 DELIVERED = "delivered"
@@ -321,13 +323,20 @@ CAMPAIGN_LIST_COLUMNS = (
 )
 
 
-def campaign_customer_list(m, segments: Sequence[str] = ("at_risk", "lost")) -> DataFrame:
+def campaign_customer_list(m, segments: Sequence[str] = ("at_risk", "lost"), display: bool = False) -> DataFrame:
     """Address and RFM values of persons in ``segments``, once per customer id
-    they used; by segment, then spend descending."""
+    they used; by segment, then spend descending. With ``display``, cities are
+    title-cased and a missing zip or city shows as a dash."""
     r = m.rfm_scores.filter(F.col("rfm_segment").isin(*segments))
     j = r.join(m.dim_customers.select("customer_unique_id", "zip_code", "city", "state"), "customer_unique_id")
+    zip_code, city = F.col("zip_code"), F.col("city")
+    if display:
+        zip_code = shown_or_mark("zip_code")
+        city = F.when(F.col("city").isNull() | (F.col("city") == ""), F.lit(MISSING_MARK)).otherwise(
+            title_case("city"))
     return j.select(
-        "customer_unique_id", "zip_code", "city", "state", "rfm_segment", "campaign_type", "recency_days",
+        "customer_unique_id", zip_code.alias("zip_code"), city.alias("city"), "state", "rfm_segment",
+        "campaign_type", "recency_days",
         "frequency", F.col("monetary").cast("double").alias("monetary"), "recency_score", "frequency_score",
         "monetary_score", "rfm_score", F.date_format("cohort_month", "yyyy-MM").alias("cohort_month"),
     ).orderBy("rfm_segment", F.col("monetary").desc(), "customer_unique_id")
@@ -383,9 +392,10 @@ def _first_sold_row(rows: DataFrame, *payload: str) -> DataFrame:
 
 
 def category_repeat_rate(m, min_cohort: int = 50, top: int | None = None,
-                         excluded_orders: Sequence[str] = ()) -> DataFrame:
+                         excluded_orders: Sequence[str] = (), display: bool = False) -> DataFrame:
     """Repeat-purchase rate of persons grouped by the category of their first
-    sold line that has a category."""
+    sold line that has a category. With ``display``, category names show
+    underscores as spaces, title-cased."""
     sold = (
         sold_rows(m.fact_orders, excluded_orders)
         .join(m.dim_customers.select("customer_id", "customer_unique_id"), "customer_id")
@@ -400,7 +410,10 @@ def category_repeat_rate(m, min_cohort: int = 50, top: int | None = None,
     ).filter(F.col("cohort_size") >= min_cohort).withColumn(
         "return_rate_pct", half_up(F.col("returned") * 100, "cohort_size", 1)
     ).orderBy(F.col("return_rate_pct").desc(), "category")
-    return out.limit(top) if top is not None else out
+    out = out.limit(top) if top is not None else out
+    if display:
+        out = out.withColumn("category", title_case(F.regexp_replace("category", "_", " ")))
+    return out
 
 
 def category_repeat_benchmark(m, top_n: int = 20) -> DataFrame:
@@ -495,12 +508,22 @@ SELLER_LIST_COLUMNS = (
 )
 
 
-def seller_intervention_list(m) -> DataFrame:
+def seller_intervention_list(m, display: bool = False) -> DataFrame:
     """Every current seller with its health figures: declining first, then
-    inactive, then the rest; lowest score first within each."""
+    inactive, then the rest; lowest score first within each. With
+    ``display``, ids are cut to 12 characters and an ellipsis, cities are
+    title-cased, and a missing zip or city shows as a dash."""
     j = m.seller_health.join(m.dim_sellers.select("seller_id", "zip_code"), "seller_id")
     order = F.when(F.col("trend_status") == "declining", 0).when(F.col("trend_status") == "inactive", 1).otherwise(2)
-    return j.select(*SELLER_LIST_COLUMNS).orderBy(order, "health_score", "seller_id")
+    out = j.select(*SELLER_LIST_COLUMNS).orderBy(order, "health_score", "seller_id")
+    if display:
+        out = out.withColumns({
+            "seller_id": F.concat(F.substring("seller_id", 1, 12), F.lit("…")),
+            "zip_code": shown_or_mark("zip_code"),
+            "city": F.when(F.col("city").isNull() | (F.col("city") == ""), F.lit(MISSING_MARK)).otherwise(
+                title_case("city")),
+        })
+    return out
 
 
 def filter_sellers(seller_list: DataFrame, mode: str = "interventions", state: str | None = None,

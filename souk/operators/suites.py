@@ -261,3 +261,8 @@ def fact_key_checks(m) -> DataFrame:
     tables = {t: getattr(m, t) for t in ("fact_orders", "fact_reviews", "dim_customers", "dim_products",
                                          "dim_sellers")}
     return run_checks(fact_key_check_list(), tables)
+
+
+def model_suite(m) -> DataFrame:
+    """All 155 model tests: the 52 staging tests followed by the 103 mart tests."""
+    return staging_suite(m).unionByName(mart_suite(m))

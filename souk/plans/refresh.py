@@ -150,11 +150,11 @@ DASHBOARD_DATASETS = (
     ("rfm_segment_summary", R.rfm_segment_summary),
     ("campaign_summary", R.campaign_summary),
     ("cohort_matrix", R.cohort_matrix),
-    ("category_repeat_rate", lambda m: R.category_repeat_rate(m, top=20)),
+    ("category_repeat_rate", lambda m: R.category_repeat_rate(m, top=20, display=True)),
     ("health_histogram", R.health_histogram),
     ("seller_health_summary", R.seller_health_summary),
-    ("seller_intervention_list", R.seller_intervention_list),
-    ("campaign_customer_list", R.campaign_customer_list),
+    ("seller_intervention_list", lambda m: R.seller_intervention_list(m, display=True)),
+    ("campaign_customer_list", lambda m: R.campaign_customer_list(m, display=True)),
 )
 
 

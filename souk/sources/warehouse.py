@@ -159,3 +159,20 @@ class Warehouse:
 
     def has(self, table: str) -> bool:
         return self.current_version(table) is not None
+
+
+def materialize(df: DataFrame, name: str, kind: str = "table", warehouse: Warehouse | None = None,
+                version: str | None = None) -> DataFrame:
+    """Publish ``df`` under ``name``: as a session view (``kind='view'``, lazy,
+    nothing stored) or as a new published warehouse table version
+    (``kind='table'``), returning what later readers will scan."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind != "table":
+        raise ValueError(f"unknown kind {kind!r}")
+    wh = warehouse or Warehouse.from_session(df.sparkSession)
+    version = version or uuid.uuid4().hex
+    stored = wh.write(df, name, version)
+    wh.publish(name, version)
+    return stored
