@@ -26,6 +26,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.functions.constants import STATE_LOOKUP
 from souk.operators import reports as R
 from souk.operators.anomalies import anomaly_report
 from souk.operators.history import RejectedRun, fold_extracts, stage_extracts
@@ -143,7 +144,7 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
 DASHBOARD_DATASETS = (
     ("kpis", R.kpi_overview),
     ("repeat_purchase_rate", R.repeat_purchase_rate),
-    ("state_scorecard", R.state_scorecard),
+    ("state_scorecard", lambda m: R.state_scorecard(m, state_lookup=STATE_LOOKUP)),
     ("rfm_by_state", R.rfm_by_state),
     ("seller_tiers_by_state", R.seller_tiers_by_state),
     ("monthly_sales", R.monthly_sales),
