@@ -12,7 +12,8 @@ with the calendar, not with the data, so the complete output stays small.
   rows update their own day; order ids are de-duplicated within a watermark
   of ``lateness`` on the purchase time, which bounds the state.
 * ``review_sentiment_daily``: positive / neutral / negative reviews per
-  creation day, exact repeated rows removed across the whole stream.
+  creation day, exact repeated rows removed across the whole stream (or,
+  with a ``lateness`` bound, within that delay).
 * ``payment_anomaly_counts``: the three row-level payment anomaly counts.
 """
 
@@ -69,8 +70,21 @@ def order_status_counts(orders: DataFrame, lateness: str = "90 days") -> DataFra
         F.count(F.lit(1)).alias("orders"))
 
 
-def review_sentiment_counts(reviews: DataFrame) -> DataFrame:
-    distinct = reviews.dropDuplicates()
+def review_sentiment_counts(reviews: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Per creation day, positive / neutral / negative distinct review rows.
+
+    Without ``lateness`` repeats are removed across the whole stream, which
+    keeps one state entry per distinct row. With ``lateness`` (for example
+    "400 days") only repeats arriving within that delay of the newest
+    creation day are recognised, which bounds the state.
+    """
+    if lateness is None:
+        distinct = reviews.dropDuplicates()
+    else:
+        distinct = (reviews.withColumn("_day", F.to_date("review_creation_date").cast("timestamp"))
+                    .withWatermark("_day", lateness)
+                    .dropDuplicatesWithinWatermark(reviews.columns)
+                    .drop("_day"))
     label = sentiment(F.col("review_score"))
     return distinct.groupBy(F.to_date("review_creation_date").alias("review_date")).agg(
         F.count_if(label == "positive").alias("positive"),
@@ -99,9 +113,11 @@ def order_status_daily(spark: SparkSession, landing_dir: str, warehouse: Warehou
 
 
 def review_sentiment_daily(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
-                           name: str = "stream_review_sentiment_daily") -> DataFrame:
+                           name: str = "stream_review_sentiment_daily",
+                           lateness: str | None = None) -> DataFrame:
     stream = read_landing(spark, landing_dir, "order_reviews")
-    return run_to_table(review_sentiment_counts(stream), warehouse, name, _checkpoint(warehouse, name))
+    return run_to_table(review_sentiment_counts(stream, lateness), warehouse, name,
+                        _checkpoint(warehouse, name))
 
 
 def payment_anomaly_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
