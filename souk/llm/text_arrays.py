@@ -87,6 +87,13 @@ def sums(values: np.ndarray, offset: np.ndarray) -> np.ndarray:
     return total[offset[1:]] - total[offset[:-1]]
 
 
+def spread(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All numbers of each range ``[start, end)``, range after range."""
+    size = end - start
+    before = np.cumsum(size) - size
+    return np.repeat(start - before, size) + np.arange(size.sum())
+
+
 @dataclass
 class Words:
     """Words in text order: byte range, hash, and where each text's words begin."""
