@@ -52,7 +52,7 @@ def read_arrays(uri: str) -> dict[str, np.ndarray]:
             copy.flush()
             source = pa.memory_map(copy.name)
     batch = pa.ipc.open_file(source).get_batch(0)
-    return {name: batch.column(name).to_numpy() for name in batch.schema.names}
+    return {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
 
 
 class HashArrays:
