@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Bytes of text handled at once; a longer single text is still taken whole.
 CHUNK_BYTES = 2 << 20
+#: Texts handled at once.
+CHUNK_TEXTS = 50_000
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -118,7 +120,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = C
         data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
         first = 0
         while first < len(column):
-            last = max(first + 1, int(np.searchsorted(where, where[first] + limit, "right")) - 1)
+            last = max(first + 1, min(first + CHUNK_TEXTS, int(np.searchsorted(where, where[first] + limit, "right")) - 1))
             yield batch.slice(first, last - first), Texts(data[where[first] : where[last]], where[first : last + 1] - where[first])
             first = last
 
