@@ -25,6 +25,8 @@ from souk.llm.text_arrays import Texts, lowered, mixed, slices, spread, sums, wi
 CHUNK = 4
 #: Documents of one group that are compared with each other in one step.
 BLOCK = 1024
+#: Bits that mark documents with possible partners: at most 2^18 rows of 64 bits are sent to every task.
+MARKS = 1 << 24
 
 
 def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +177,11 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, chu
             sets, offset = shingles(texts, size)
             yield pa.record_batch({"id": batch.column("id"), "shingles": pa.array([sets[a:b].tobytes() for a, b in zip(offset, offset[1:])], pa.binary())})
 
-    texts = rows.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id", "left_semi")
+    # Most documents have no partner. A bitmap of fixed size keeps most of their texts from being read into sets.
+    spot = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    marks = members.select(F.floor(spot / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {MARKS}) % 64 AS int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    texts = rows.withColumnRenamed("doc_id", "id").withColumn("word", F.floor(spot / 64)).join(F.broadcast(marks), "word")
+    texts = texts.where(F.expr(f"getbit(bits, cast(pmod(xxhash64(id), {MARKS}) % 64 AS int)) = 1")).select("id", "text")
     sets = texts.mapInArrow(as_sets, "id bigint, shingles binary")
     blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
