@@ -123,7 +123,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: i
 
     def pieces(batches):
         of_length, task = defaultdict(int), TaskContext.get().partitionId()
-        for batch, texts in slices(batches, limit=6 << 20):
+        for batch, texts in slices(batches, limit=3 << 20):
             ids, offset = encoder(file).encode(texts)
             out = []
             for doc_id, first, last in zip(batch.column("doc_id").to_pylist(), offset.tolist(), offset[1:].tolist()):

@@ -114,7 +114,8 @@ class Words:
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """The batches cut to about ``limit`` bytes of text each, with the text's bytes; null counts as empty."""
     for batch in batches:
-        column = pc.fill_null(batch.column(text), "").cast(pa.large_string())
+        column = batch.column(text)
+        column = (pc.fill_null(column, "") if column.null_count else column).cast(pa.large_string())
         _, where, data = column.buffers()
         where = np.frombuffer(where, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
         data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
