@@ -159,7 +159,8 @@ def count_keys(
             yield pa.record_batch({"table": pa.array([table]), "keys": pa.array([len(keys)]), "total": pa.array([int(counts.sum())])}
                                   | {f"n{i}": pa.array([int((counts == i).sum())]) for i in range(1, 5)})
 
-    dealt = rows.mapInArrow(sent, "part int, keys binary, counts binary").repartitionById(ranges * len(tables), "part")
+    every = rows.sparkSession.range(ranges * len(tables)).selectExpr("cast(id AS int) AS part", "X'' AS keys", "X'' AS counts")  # so that no range lacks a file
+    dealt = rows.mapInArrow(sent, "part int, keys binary, counts binary").union(every).repartitionById(ranges * len(tables), "part")
     names = ["keys", "total", "n1", "n2", "n3", "n4"]
     done = dealt.mapInArrow(merged, "table string, " + ", ".join(f"{n} bigint" for n in names))
     return {r["table"]: {n: r[n] for n in names} for r in done.groupBy("table").agg(*(F.sum(n).alias(n) for n in names)).collect()}
