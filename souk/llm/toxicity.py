@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.text_arrays import ALPHANUMERIC, lowered, run_hashes, slices, spread, words
+from souk.llm.text_arrays import ALPHANUMERIC, lowered, repeats, run_hashes, slices, spread, words
 
 STEM_BYTES = 6
 BLOCK = 64
+#: Texts that are looked up together.
+QUERIES = 128
 #: Weight of the term that stands for all other words.
 OTHER = 0.5
 
@@ -82,6 +84,11 @@ class Examples:
 
     def nearest(self, texts: int, row, term, weight, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples of each text and their similarities; -1 and 0 where fewer share a term."""
+        found = [self._nearest(min(QUERIES, texts - low), row[a:b] - low, term[a:b], weight[a:b], k)
+                 for low in range(0, texts, QUERIES) for a, b in [np.searchsorted(row, [low, low + QUERIES])]]
+        return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros((0, k), np.int64), np.zeros((0, k)))
+
+    def _nearest(self, texts: int, row, term, weight, k: int) -> tuple[np.ndarray, np.ndarray]:
         near, close = np.full((texts, k), -1), np.zeros((texts, k))
         some, first = np.unique(row, return_index=True)
         if not len(some) or not len(self.ids):
@@ -148,8 +155,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, thresho
     found = found.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
     toxic, lists = found["toxic"].to_numpy(), [np.frombuffer(t, np.uint64) for t in found["terms"]]
     row, term = np.repeat(np.arange(len(lists)), [len(t) for t in lists]).astype(np.int64), np.concatenate([np.zeros(0, np.uint64), *lists])
-    once = np.unique(np.stack([row.astype(np.uint64), term]), axis=1) if len(row) else np.zeros((2, 0), np.uint64)
-    names = telling_terms(once[0].astype(np.int64), once[1], toxic)
+    _, new = repeats(term, row)
+    names = telling_terms(row[new], term[new], toxic)
 
     def told(term, row):
         at = np.minimum(np.searchsorted(names, term), max(0, len(names) - 1))
