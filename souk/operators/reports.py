@@ -155,10 +155,11 @@ def monthly_seller_activity(m, excluded_orders: Sequence[str] = ()) -> DataFrame
 # -- states -------------------------------------------------------------------
 
 def state_scorecard(m, min_customers: int = 100, excluded_orders: Sequence[str] = (),
-                    state_lookup: Mapping[str, tuple[str, float, float]] | None = None) -> DataFrame:
+                    state_names: Mapping[str, str] | None = None) -> DataFrame:
     """Per customer state with at least ``min_customers`` persons: demand,
     seller supply, delivery, freight, lateness, reviews, seller health and
-    one-order churn. ``state_lookup`` maps a code to (name, lat, lng)."""
+    one-order churn. With ``state_names`` (code to name) each state also gets
+    its name and, as its place on a map, the median of its known points."""
     supply = _supply(m, min_customers)
     dc = m.dim_customers.select("customer_id", F.col("state").alias("_state"))
     sold = sold_rows(m.fact_orders, excluded_orders).filter(F.col("delivery_days").isNotNull()).join(
@@ -180,13 +181,10 @@ def state_scorecard(m, min_customers: int = 100, excluded_orders: Sequence[str]
         half_up(F.count_if(F.col("total_orders") == 1) * 100, F.count(F.lit(1)), 1).alias("churn_rate_pct")
     )
     out = supply.join(delivery, "state", "left").join(health, "state", "left").join(churn, "state", "left")
-    if state_lookup:
-        spark = m.fact_orders.sparkSession
-        lookup = spark.createDataFrame(
-            [(k, v[0], float(v[1]), float(v[2])) for k, v in state_lookup.items()],
-            "state string, _name string, _lat double, _lng double",
-        )
-        out = out.join(F.broadcast(lookup), "state", "left")
+    if state_names:
+        names = m.fact_orders.sparkSession.createDataFrame(list(state_names.items()), "state string, _name string")
+        centres = m.stg_geolocation.groupBy("state").agg(F.median("latitude").alias("_lat"), F.median("longitude").alias("_lng"))
+        out = out.join(F.broadcast(names), "state", "left").join(centres, "state", "left")
     else:
         out = out.select("*", F.lit(None).cast("string").alias("_name"),
                          F.lit(None).cast("double").alias("_lat"), F.lit(None).cast("double").alias("_lng"))
@@ -297,7 +295,8 @@ def rfm_segment_summary(m) -> DataFrame:
         half_up(F.sum("recency_days"), F.count("recency_days"), 0).alias("avg_recency_days"),
         half_up(F.sum(to_units("rfm_score", 2)), F.count("rfm_score") * 100, 2).alias("avg_rfm_score"),
         F.count("campaign_type").alias("actionable"),
-    ).orderBy(F.col("avg_rfm_score").desc(), "rfm_segment")
+        F.avg(to_units("rfm_score", 2)).alias("_exact_score"),
+    ).orderBy(F.col("_exact_score").desc(), "rfm_segment").drop("_exact_score")
 
 
 def campaign_summary(m) -> DataFrame:

@@ -26,7 +26,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.functions.constants import STATE_LOOKUP
+from souk.functions.constants import STATE_NAMES
 from souk.operators import reports as R
 from souk.operators.anomalies import anomaly_report
 from souk.operators.history import RejectedRun, fold_extracts, stage_extracts
@@ -144,18 +144,18 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
 DASHBOARD_DATASETS = (
     ("kpis", R.kpi_overview),
     ("repeat_purchase_rate", R.repeat_purchase_rate),
-    ("state_scorecard", lambda m: R.state_scorecard(m, state_lookup=STATE_LOOKUP)),
+    ("state_scorecard", lambda m: R.state_scorecard(m, state_names=STATE_NAMES)),
     ("rfm_by_state", R.rfm_by_state),
     ("seller_tiers_by_state", R.seller_tiers_by_state),
     ("monthly_sales", R.monthly_sales),
     ("rfm_segment_summary", R.rfm_segment_summary),
     ("campaign_summary", R.campaign_summary),
     ("cohort_matrix", R.cohort_matrix),
-    ("category_repeat_rate", lambda m: R.category_repeat_rate(m, top=20, display=True)),
+    ("category_repeat_rate", R.category_repeat_rate),
     ("health_histogram", R.health_histogram),
     ("seller_health_summary", R.seller_health_summary),
-    ("seller_intervention_list", lambda m: R.seller_intervention_list(m, display=True)),
-    ("campaign_customer_list", lambda m: R.campaign_customer_list(m, display=True)),
+    ("seller_intervention_list", R.seller_intervention_list),
+    ("campaign_customer_list", R.campaign_customer_list),
 )
 
 

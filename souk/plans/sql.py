@@ -18,12 +18,6 @@ def _hu(num: str, den: str, places: int) -> str:
             f"// (2 * CAST(({den}) AS HUGEINT)) AS DOUBLE) / {scale} END)")
 
 
-def _hu_units(num: str, den: str) -> str:
-    """Exact half-up rounding of non-negative num/den to a whole number."""
-    return (f"(CASE WHEN ({den}) = 0 OR ({den}) IS NULL OR ({num}) IS NULL THEN NULL ELSE "
-            f"(2 * CAST(({num}) AS HUGEINT) + CAST(({den}) AS HUGEINT)) // (2 * CAST(({den}) AS HUGEINT)) END)")
-
-
 def _cents(x: str) -> str:
     return f"CAST(round(({x}) * 100) AS HUGEINT)"
 
@@ -125,141 +119,6 @@ def _with(*names: str) -> str:
 
 _ALL_LAYERS = tuple(STG) + tuple(MODEL)
 
-CUSTOMER_SUMMARY_SQL = _with(*_ALL_LAYERS) + f""",
-od AS (SELECT DISTINCT order_id, customer_id, order_purchase_timestamp, total_payment_value, is_late
-       FROM fact_orders WHERE order_status = 'delivered'),
-co AS (SELECT c.customer_unique_id, c.state, c.city, c.latitude, c.longitude, od.*
-       FROM od JOIN dim_customers c ON od.customer_id = c.customer_id),
-agg AS (SELECT customer_unique_id, count(DISTINCT order_id) AS total_orders,
-               min(order_purchase_timestamp) AS first_order_date, max(order_purchase_timestamp) AS last_order_date,
-               sum(COALESCE(total_payment_value, 0)) AS spend, count(*) FILTER (WHERE is_late) AS late_orders
-        FROM co GROUP BY customer_unique_id),
-loc AS (SELECT customer_unique_id, state, city, latitude, longitude FROM (
-          SELECT *, row_number() OVER (PARTITION BY customer_unique_id
-                 ORDER BY order_purchase_timestamp DESC NULLS LAST, order_id ASC, state, city, latitude, longitude) rn
-          FROM co) WHERE rn = 1),
-rv AS (SELECT c.customer_unique_id, sum(r.review_score) AS s, count(r.review_score) AS n
-       FROM fact_reviews r JOIN dim_customers c ON r.customer_id = c.customer_id GROUP BY 1),
-clock AS (SELECT analysis_date AS t FROM analysis_date)
-SELECT a.customer_unique_id, l.state, l.city, l.latitude, l.longitude, a.total_orders, a.first_order_date,
-       a.last_order_date, date_sub('day', a.last_order_date, (SELECT t FROM clock)) AS days_since_last_order,
-       CAST(a.spend AS DECIMAL(18,2)) AS total_spend,
-       CAST({_hu(_cents('a.spend'), 'a.total_orders * 100', 2)} AS DECIMAL(18,2)) AS avg_order_value,
-       {_hu('rv.s', 'rv.n', 2)} AS avg_review_score, a.late_orders,
-       {_hu('a.late_orders * 100', 'a.total_orders', 1)} AS pct_late_orders,
-       CASE WHEN date_sub('day', a.last_order_date, (SELECT t FROM clock)) <= 90 AND a.total_orders = 1 THEN 'new'
-            WHEN date_sub('day', a.last_order_date, (SELECT t FROM clock)) <= 180 THEN 'active'
-            WHEN date_sub('day', a.last_order_date, (SELECT t FROM clock)) <= 365 THEN 'at_risk'
-            ELSE 'churned' END AS customer_segment
-FROM agg a LEFT JOIN loc l USING (customer_unique_id) LEFT JOIN rv USING (customer_unique_id)
-"""
-
-RFM_SCORES_SQL = _with(*_ALL_LAYERS) + f""",
-od AS (SELECT DISTINCT order_id, customer_id, order_purchase_timestamp, total_payment_value
-       FROM fact_orders WHERE order_status = 'delivered'),
-cm AS (SELECT c.customer_unique_id, min(order_purchase_timestamp) AS f, max(order_purchase_timestamp) AS l,
-              count(DISTINCT order_id) AS frequency, sum(COALESCE(total_payment_value, 0)) AS m
-       FROM od JOIN dim_customers c ON od.customer_id = c.customer_id GROUP BY 1),
-clock AS (SELECT analysis_date AS t FROM analysis_date),
-raw AS (SELECT customer_unique_id, CAST(date_trunc('month', CAST(f AS DATE)) AS DATE) AS cohort_month,
-               date_sub('day', l, (SELECT t FROM clock)) AS recency_days, frequency,
-               CAST(m AS DECIMAL(18,2)) AS monetary FROM cm),
-scored AS (SELECT *,
-           ntile(5) OVER (ORDER BY recency_days DESC NULLS LAST, customer_unique_id) AS recency_score,
-           ntile(5) OVER (ORDER BY frequency ASC, customer_unique_id) AS frequency_score,
-           ntile(5) OVER (ORDER BY monetary ASC, customer_unique_id) AS monetary_score FROM raw),
-seg AS (SELECT *, CASE
-          WHEN recency_score >= 4 AND frequency_score >= 4 AND monetary_score >= 4 THEN 'champions'
-          WHEN recency_score >= 3 AND frequency_score >= 3 THEN 'loyal_customers'
-          WHEN recency_score >= 4 AND frequency_score <= 2 THEN 'promising'
-          WHEN recency_score <= 2 AND frequency_score >= 3 THEN 'at_risk'
-          WHEN recency_score <= 2 AND frequency_score <= 2 THEN 'lost'
-          ELSE 'potential_loyalists' END AS rfm_segment FROM scored)
-SELECT customer_unique_id, cohort_month,
-       (year((SELECT t FROM clock)) * 12 + month((SELECT t FROM clock)))
-         - (year(cohort_month) * 12 + month(cohort_month)) AS months_since_first_order,
-       recency_days, frequency, monetary, CAST(recency_score AS BIGINT) AS recency_score,
-       CAST(frequency_score AS BIGINT) AS frequency_score, CAST(monetary_score AS BIGINT) AS monetary_score,
-       {_hu('recency_score + frequency_score + monetary_score', '3', 2)} AS rfm_score, rfm_segment,
-       CASE WHEN frequency = 1 AND recency_days BETWEEN 30 AND 60 THEN 'second_purchase'
-            WHEN rfm_segment = 'at_risk' THEN 'winback' WHEN rfm_segment = 'lost' THEN 'reactivation'
-            WHEN rfm_segment IN ('promising', 'potential_loyalists') THEN 'nurture'
-            ELSE 'loyalty_reward' END AS campaign_type
-FROM seg
-"""
-
-COHORT_RETENTION_SQL = _with(*_ALL_LAYERS) + f""",
-od AS (SELECT DISTINCT order_id, customer_id, order_purchase_timestamp FROM fact_orders
-       WHERE order_status = 'delivered'),
-co AS (SELECT c.customer_unique_id, CAST(date_trunc('month', CAST(order_purchase_timestamp AS DATE)) AS DATE) AS m
-       FROM od JOIN dim_customers c ON od.customer_id = c.customer_id),
-cc AS (SELECT customer_unique_id, min(m) AS cohort_month FROM co GROUP BY 1),
-act AS (SELECT cc.cohort_month, co.m AS order_month, count(DISTINCT co.customer_unique_id) AS customers_retained
-        FROM cc JOIN co USING (customer_unique_id) GROUP BY 1, 2),
-sz AS (SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_size FROM cc GROUP BY 1)
-SELECT a.cohort_month, (year(order_month) * 12 + month(order_month)) - (year(a.cohort_month) * 12
-       + month(a.cohort_month)) AS months_since_first, a.order_month, s.cohort_size, a.customers_retained,
-       {_hu('a.customers_retained * 100', 's.cohort_size', 2)} AS retention_rate_pct
-FROM act a JOIN sz s USING (cohort_month)
-"""
-
-_REVIEW_H = _hu_units("sum(review_score) * 100", "count(review_score)")
-
-
-def _health(r: str, o: str, d: str) -> str:
-    return _hu_units(f"({r}) * 80 + COALESCE({o}, 0) * 35 + COALESCE({d}, 0) * 25", "100")
-
-
-SELLER_HEALTH_SQL = _with(*_ALL_LAYERS) + f""",
-clock AS (SELECT analysis_date AS t FROM analysis_date),
-so AS (SELECT DISTINCT seller_id, order_id, order_status, is_late, order_purchase_timestamp FROM fact_orders),
-sob AS (SELECT DISTINCT seller_id, order_id, order_purchase_timestamp FROM fact_orders),
-rb AS (SELECT DISTINCT sob.seller_id, sob.order_id, r.review_score, sob.order_purchase_timestamp
-       FROM fact_reviews r JOIN sob ON r.order_id = sob.order_id
-       WHERE CAST(r.review_creation_date AS DATE) >= CAST(sob.order_purchase_timestamp AS DATE)),
-oa AS (SELECT seller_id, count(*) AS total_orders,
-              count(*) FILTER (WHERE order_status = 'delivered') AS delivered_orders,
-              count(*) FILTER (WHERE order_status IN ('cancelled', 'unavailable')) AS cancelled_orders,
-              count(*) FILTER (WHERE order_status = 'delivered' AND is_late) AS late_orders,
-              count(*) FILTER (WHERE order_status = 'delivered' AND NOT is_late) AS on_time
-       FROM so GROUP BY 1),
-orc AS (SELECT seller_id, count(*) AS r_total,
-               count(*) FILTER (WHERE order_status = 'delivered') AS r_delivered,
-               count(*) FILTER (WHERE order_status = 'delivered' AND NOT is_late) AS r_on_time
-        FROM so WHERE date_sub('day', order_purchase_timestamp, (SELECT t FROM clock)) <= 90 GROUP BY 1),
-ra AS (SELECT seller_id, {_REVIEW_H} AS r FROM rb GROUP BY 1),
-rr AS (SELECT seller_id, {_REVIEW_H} AS r FROM rb
-       WHERE date_sub('day', order_purchase_timestamp, (SELECT t FROM clock)) <= 90 GROUP BY 1),
-m AS (SELECT oa.*, {_hu_units('oa.delivered_orders * 1000', 'oa.total_orders')} AS d,
-             {_hu_units('oa.on_time * 1000', 'oa.delivered_orders')} AS o, COALESCE(ra.r, 300) AS r,
-             orc.r_total, {_hu_units('orc.r_delivered * 1000', 'orc.r_total')} AS rd,
-             {_hu_units('orc.r_on_time * 1000', 'orc.r_delivered')} AS ro, COALESCE(rr.r, 300) AS rrv
-      FROM oa LEFT JOIN ra USING (seller_id) LEFT JOIN orc USING (seller_id) LEFT JOIN rr USING (seller_id)),
-h AS (SELECT *, {_health('r', 'o', 'd')} AS hs, {_health('rrv', 'ro', 'rd')} AS rhs FROM m),
-t AS (SELECT *, CASE WHEN hs >= 800 THEN 'excellent' WHEN hs >= 600 THEN 'good' WHEN hs >= 400 THEN 'at_risk'
-                     ELSE 'critical' END AS health_tier,
-             CASE WHEN r_total IS NULL THEN 'inactive' WHEN rhs < hs - 100 THEN 'declining'
-                  ELSE 'stable' END AS trend_status FROM h)
-SELECT t.seller_id, ds.state, ds.city, total_orders, delivered_orders, cancelled_orders, late_orders,
-       d / 10.0 AS delivery_rate_pct, o / 10.0 AS on_time_rate_pct, r / 100.0 AS avg_review_score,
-       hs / 10.0 AS health_score, health_tier, r_total AS recent_total_orders, rhs / 10.0 AS recent_health_score,
-       (rhs - hs) / 10.0 AS score_delta, trend_status,
-       CASE WHEN trend_status = 'inactive' THEN 'No orders in past 90 days — possible churn'
-            WHEN trend_status = 'declining' AND health_tier = 'critical'
-              THEN 'Critical score and dropping — immediate outreach required'
-            WHEN trend_status = 'declining' AND health_tier = 'at_risk'
-              THEN 'At-risk score and worsening — schedule check-in'
-            WHEN health_tier = 'critical' THEN 'Critical score — performance review needed'
-            WHEN health_tier = 'at_risk' THEN 'At-risk score — monitor closely' END AS intervention_reason
-FROM t LEFT JOIN dim_sellers ds ON t.seller_id = ds.seller_id
-"""
-
-
-def _over_mart(mart_sql: str, name: str, body: str) -> str:
-    """Wrap a mart statement as a CTE named ``name`` and select ``body`` from it."""
-    head, tail = mart_sql.split("\nSELECT ", 1)
-    return head + f",\n{name} AS (SELECT " + tail + ")\n" + body
-
 
 _SOLD_VALID = """,
 sold AS (SELECT * FROM fact_orders WHERE order_status = 'delivered'),
@@ -306,50 +165,6 @@ SELECT sales_bucket, seller_count, {_hu('seller_count * 100', '(SELECT sum(selle
 FROM b ORDER BY lo
 """
 
-RFM_SEGMENT_SUMMARY_SQL = _over_mart(RFM_SCORES_SQL, "rfm", f"""
-SELECT rfm_segment, count(*) AS customers, {_hu(_cents('sum(monetary)'), 'count(*) * 100', 2)} AS avg_spend,
-       {_hu('sum(recency_days)', 'count(*)', 0)} AS avg_recency_days,
-       {_hu('sum(CAST(round(rfm_score * 100) AS BIGINT))', 'count(*) * 100', 2)} AS avg_rfm_score,
-       count(campaign_type) AS actionable
-FROM rfm GROUP BY 1 ORDER BY avg_rfm_score DESC, rfm_segment
-""")
-
-CAMPAIGN_SUMMARY_SQL = _over_mart(RFM_SCORES_SQL, "rfm", f"""
-SELECT campaign_type, count(*) AS customers, {_hu(_cents('sum(monetary)'), 'count(*) * 100', 2)} AS avg_spend
-FROM rfm WHERE campaign_type IS NOT NULL GROUP BY 1 ORDER BY customers DESC, campaign_type
-""")
-
-WINBACK_SHARE_SQL = _over_mart(RFM_SCORES_SQL, "rfm", f"""
-SELECT count(*) FILTER (WHERE rfm_segment IN ('at_risk', 'lost')) AS winback_customers, count(*) AS total_customers,
-       {_hu("count(*) FILTER (WHERE rfm_segment IN ('at_risk', 'lost')) * 100", 'count(*)', 1)} AS winback_pct
-FROM rfm
-""")
-
-REPEAT_PURCHASE_RATE_SQL = _over_mart(CUSTOMER_SUMMARY_SQL, "cs", f"""
-SELECT {_hu('count(*) FILTER (WHERE total_orders > 1) * 100', 'count(*)', 1)} AS repeat_purchase_pct FROM cs
-""")
-
-SELLER_KPIS_SQL = _over_mart(SELLER_HEALTH_SQL, "sh", f"""
-SELECT count(*) AS total_sellers,
-       {_hu('sum(CAST(round(health_score * 10) AS BIGINT))', 'count(health_score) * 10', 1)} AS avg_health_score,
-       count(intervention_reason) AS need_intervention,
-       count(*) FILTER (WHERE trend_status <> 'stable') AS not_stable,
-       {_hu("count(*) FILTER (WHERE trend_status <> 'stable') * 100", 'count(*)', 1)} AS not_stable_pct
-FROM sh
-""")
-
-SELLER_ALERTS_SQL = _over_mart(SELLER_HEALTH_SQL, "sh", """
-SELECT seller_id, trend_status FROM sh WHERE trend_status <> 'stable' ORDER BY trend_status, seller_id
-""")
-
-RETENTION_DROP_SQL = _over_mart(COHORT_RETENTION_SQL, "cr", """
-SELECT avg(retention_rate_pct) FILTER (WHERE months_since_first = 1) AS month1_avg,
-       avg(retention_rate_pct) FILTER (WHERE months_since_first = 2) AS month2_avg,
-       avg(retention_rate_pct) FILTER (WHERE months_since_first = 1)
-         - avg(retention_rate_pct) FILTER (WHERE months_since_first = 2) AS drop_pp
-FROM cr
-""")
-
 
 def _sev(c: str) -> str:
     return f"CASE WHEN {c} > 1000 THEN 'High' WHEN {c} > 50 THEN 'Medium' ELSE 'Low' END"
@@ -434,22 +249,11 @@ def layer_sql(name: str) -> str:
 # Named statements for each dataset that has one.
 DATASET_SQL: dict[str, str] = {
     **{n: layer_sql(n) for n in list(STG) + list(MODEL)},
-    "customer_summary": CUSTOMER_SUMMARY_SQL,
-    "rfm_scores": RFM_SCORES_SQL,
-    "cohort_retention": COHORT_RETENTION_SQL,
-    "seller_health": SELLER_HEALTH_SQL,
     "kpi_overview": KPI_OVERVIEW_SQL,
     "monthly_sales": MONTHLY_SALES_SQL,
     "monthly_seller_activity": MONTHLY_SELLER_ACTIVITY_SQL,
     "category_revenue": CATEGORY_REVENUE_SQL,
     "seller_order_buckets": SELLER_ORDER_BUCKETS_SQL,
-    "rfm_segment_summary": RFM_SEGMENT_SUMMARY_SQL,
-    "campaign_summary": CAMPAIGN_SUMMARY_SQL,
-    "winback_share": WINBACK_SHARE_SQL,
-    "repeat_purchase_rate": REPEAT_PURCHASE_RATE_SQL,
-    "seller_kpis": SELLER_KPIS_SQL,
-    "seller_alerts": SELLER_ALERTS_SQL,
-    "retention_drop": RETENTION_DROP_SQL,
     "payment_anomalies": PAYMENT_ANOMALIES_SQL,
     "order_anomalies": ORDER_ANOMALIES_SQL,
     "review_anomalies": REVIEW_ANOMALIES_SQL,
@@ -460,209 +264,6 @@ DATASET_SQL: dict[str, str] = {
 }
 
 
-# -- report datasets built on the marts ---------------------------------------------
-
-def _on_marts(body: str, **marts: str) -> str:
-    """``body`` over all layers plus each named mart statement as a CTE."""
-    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in marts.items())
-    return _with(*_ALL_LAYERS) + ",\n" + ctes + "\n" + body
-
-
-_SOLD_BY_STATE = """
-sold_st AS (SELECT f.*, c.state AS cstate FROM fact_orders f JOIN dim_customers c ON f.customer_id = c.customer_id
-            WHERE f.order_status = 'delivered' AND f.delivery_days IS NOT NULL),
-cust AS (SELECT state, count(DISTINCT customer_unique_id) AS customers FROM dim_customers GROUP BY state),
-sel AS (SELECT state, count(DISTINCT seller_id) AS sellers FROM dim_sellers GROUP BY state)"""
-
-STATE_SCORECARD_SQL = _on_marts(f""",{_SOLD_BY_STATE},
-rvs AS (SELECT s.*, r.review_score AS rscore FROM sold_st s LEFT JOIN fact_reviews r ON s.order_id = r.order_id
-        AND CAST(r.review_creation_date AS DATE) >= CAST(s.order_purchase_timestamp AS DATE)),
-dl AS (SELECT cstate AS state, count(DISTINCT order_id) AS orders,
-              {_hu('sum(delivery_days)', 'count(delivery_days)', 1)} AS avg_delivery_days,
-              {_hu(_cents('sum(freight_value)'), 'count(freight_value) * 100', 2)} AS avg_freight,
-              {_hu('count(*) FILTER (WHERE is_late) * 100', 'count(*)', 1)} AS late_pct,
-              {_hu('sum(rscore)', 'count(rscore)', 2)} AS avg_review_score FROM rvs GROUP BY 1),
-hl AS (SELECT d.state, {_hu('sum(CAST(round(h.health_score * 10) AS BIGINT))', 'count(h.health_score) * 10', 1)}
-              AS avg_health_score FROM sh h JOIN dim_sellers d ON h.seller_id = d.seller_id GROUP BY 1),
-ch AS (SELECT state, {_hu('count(*) FILTER (WHERE total_orders = 1) * 100', 'count(*)', 1)} AS churn_rate_pct
-       FROM cs GROUP BY 1)
-SELECT c.state, c.state AS name, 0.0 AS lat, 0.0 AS lng, c.customers, COALESCE(s.sellers, 0) AS sellers,
-       {_hu('c.customers', 's.sellers', 0)} AS customer_per_seller, dl.orders, dl.avg_delivery_days,
-       dl.avg_freight, dl.late_pct, dl.avg_review_score, hl.avg_health_score, ch.churn_rate_pct
-FROM cust c LEFT JOIN sel s USING (state) LEFT JOIN dl USING (state) LEFT JOIN hl USING (state)
-LEFT JOIN ch USING (state) WHERE c.customers >= 100
-""", sh=SELLER_HEALTH_SQL, cs=CUSTOMER_SUMMARY_SQL)
-
-_REGION = ("CASE WHEN {s} IN ('AC','AM','AP','PA','RO','RR','TO') THEN 'Norte' "
-           "WHEN {s} IN ('AL','BA','CE','MA','PB','PE','PI','RN','SE') THEN 'Nordeste' "
-           "WHEN {s} IN ('DF','GO','MS','MT') THEN 'Centro-Oeste' "
-           "WHEN {s} IN ('ES','MG','RJ','SP') THEN 'Sudeste' WHEN {s} IN ('PR','RS','SC') THEN 'Sul' END")
-
-STATE_SUPPLY_GAP_SQL = _with(*_ALL_LAYERS) + f""",{_SOLD_BY_STATE},
-dl AS (SELECT cstate AS state, {_hu('sum(delivery_days)', 'count(delivery_days)', 1)} AS avg_delivery_days,
-              {_hu(_cents('sum(freight_value)'), 'count(freight_value) * 100', 2)} AS avg_freight
-       FROM sold_st GROUP BY 1)
-SELECT c.state, {_REGION.format(s='c.state')} AS region, c.customers, COALESCE(s.sellers, 0) AS sellers,
-       {_hu('c.customers', 's.sellers', 0)} AS customer_per_seller, dl.avg_delivery_days, dl.avg_freight
-FROM cust c LEFT JOIN sel s USING (state) LEFT JOIN dl USING (state) WHERE c.customers >= 100
-"""
-
-SUPPLY_GAP_TREND_SQL = "WITH g AS (" + STATE_SUPPLY_GAP_SQL + """),
-ok AS (SELECT * FROM g WHERE customer_per_seller IS NOT NULL AND avg_freight IS NOT NULL
-       AND avg_delivery_days IS NOT NULL AND region IS NOT NULL)
-SELECT 'avg_freight' AS metric,
-       CASE WHEN count(DISTINCT customer_per_seller) >= 2 THEN regr_slope(avg_freight, customer_per_seller) END AS slope,
-       CASE WHEN count(DISTINCT customer_per_seller) >= 2 THEN regr_intercept(avg_freight, customer_per_seller) END
-         AS intercept, count(*) AS n FROM ok
-UNION ALL
-SELECT 'avg_delivery_days',
-       CASE WHEN count(DISTINCT customer_per_seller) >= 2 THEN regr_slope(avg_delivery_days, customer_per_seller) END,
-       CASE WHEN count(DISTINCT customer_per_seller) >= 2
-            THEN regr_intercept(avg_delivery_days, customer_per_seller) END, count(*) FROM ok
-"""
-
-RFM_BY_STATE_SQL = _on_marts(f""",
-j AS (SELECT r.rfm_segment, c.state FROM rfm r JOIN dim_customers c ON r.customer_unique_id = c.customer_unique_id),
-cells AS (SELECT state, rfm_segment, count(*) AS customers FROM j GROUP BY 1, 2),
-tot AS (SELECT state, count(*) AS state_total,
-               count(*) FILTER (WHERE rfm_segment IN ('at_risk', 'lost')) AS bad FROM j GROUP BY 1)
-SELECT cells.state, rfm_segment, customers, state_total,
-       {_hu('customers * 100', 'state_total', 1)} AS share_pct, {_hu('bad * 100', 'state_total', 1)} AS at_risk_pct
-FROM cells JOIN tot ON cells.state IS NOT DISTINCT FROM tot.state
-""", rfm=RFM_SCORES_SQL)
-
-SELLER_TIERS_BY_STATE_SQL = _on_marts(f""",
-j AS (SELECT h.health_tier, d.state FROM sh h JOIN dim_sellers d ON h.seller_id = d.seller_id),
-cells AS (SELECT state, health_tier, count(*) AS sellers FROM j GROUP BY 1, 2),
-tot AS (SELECT state, count(*) AS state_total,
-               count(*) FILTER (WHERE health_tier IN ('critical', 'at_risk')) AS bad FROM j GROUP BY 1)
-SELECT cells.state, health_tier, sellers, state_total, {_hu('bad * 100', 'state_total', 1)} AS critical_pct
-FROM cells JOIN tot ON cells.state IS NOT DISTINCT FROM tot.state
-""", sh=SELLER_HEALTH_SQL)
-
-COHORT_MATRIX_SQL = _on_marts(f""",
-mx AS (SELECT max(months_since_first) AS m FROM cr),
-grid AS (SELECT DISTINCT cohort_month, CAST(g.o AS BIGINT) AS months_since_first
-         FROM cr, mx, generate_series(0, mx.m) AS g(o))
-SELECT strftime(grid.cohort_month, '%Y-%m') AS cohort_month, grid.months_since_first,
-       {_hu('CAST(round(cr.retention_rate_pct * 100) AS BIGINT)', '100', 1)} AS retention_pct
-FROM grid LEFT JOIN cr ON grid.cohort_month = cr.cohort_month AND grid.months_since_first = cr.months_since_first
-""", cr=COHORT_RETENTION_SQL)
-
-_FIRST_SOLD = """
-sold_c AS (SELECT f.*, c.customer_unique_id, c.state AS cstate FROM fact_orders f
-           JOIN dim_customers c ON f.customer_id = c.customer_id WHERE f.order_status = 'delivered')"""
-
-CATEGORY_REPEAT_RATE_SQL = _on_marts(f""",{_FIRST_SOLD},
-withcat AS (SELECT s.*, p.product_category_name_english AS category FROM sold_c s
-            JOIN dim_products p ON s.product_id = p.product_id WHERE p.product_category_name_english IS NOT NULL),
-firsts AS (SELECT customer_unique_id, category FROM (
-             SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp NULLS FIRST,
-                    order_id, order_item_id, category) AS rn FROM withcat) WHERE rn = 1),
-g AS (SELECT f.category, count(*) AS cohort_size, count(*) FILTER (WHERE cs.total_orders > 1) AS returned
-      FROM firsts f JOIN cs ON f.customer_unique_id = cs.customer_unique_id GROUP BY 1)
-SELECT category, cohort_size, returned, {_hu('returned * 100', 'cohort_size', 1)} AS return_rate_pct
-FROM g WHERE cohort_size >= 50
-""", cs=CUSTOMER_SUMMARY_SQL)
-
-CATEGORY_REPEAT_BENCHMARK_SQL = "WITH c AS (" + CATEGORY_REPEAT_RATE_SQL + """),
-r AS (SELECT *, row_number() OVER (ORDER BY return_rate_pct DESC, category) AS rk FROM c)
-SELECT category, return_rate_pct,
-       100.0 * (SELECT sum(returned) FROM c) / (SELECT sum(cohort_size) FROM c) AS pooled_rate_pct,
-       (SELECT avg(return_rate_pct) FROM r WHERE rk <= 20) AS top20_mean_pct,
-       return_rate_pct > 100.0 * (SELECT sum(returned) FROM c) / (SELECT sum(cohort_size) FROM c) AS above_pooled
-FROM c
-"""
-
-CATEGORY_OPPORTUNITY_SQL = ("WITH rev AS (" + CATEGORY_REVENUE_SQL + "), rate AS (" + CATEGORY_REPEAT_RATE_SQL
-                            + """),
-j AS (SELECT rev.category, total_revenue, order_count, cohort_size, return_rate_pct FROM rev JOIN rate USING (category)),
-pooled AS (SELECT 100.0 * sum(returned) / sum(cohort_size) AS p FROM rate)
-SELECT category, total_revenue, order_count, cohort_size, return_rate_pct,
-       (SELECT median(total_revenue) FROM j) AS median_revenue,
-       total_revenue > (SELECT median(total_revenue) FROM j) AND return_rate_pct > (SELECT p FROM pooled)
-         AS opportunity
-FROM j
-""")
-
-FIRST_ORDER_CHURN_SQL = _on_marts(f""",{_FIRST_SOLD},
-firsts AS (SELECT customer_unique_id, cstate AS state, is_late, freight_value FROM (
-             SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp NULLS FIRST,
-                    order_id, order_item_id, cstate, is_late, freight_value) AS rn FROM sold_c) WHERE rn = 1),
-g AS (SELECT f.state, count(*) AS customers, count(*) FILTER (WHERE f.is_late) AS late,
-             sum(f.freight_value) AS fr, count(f.freight_value) AS nf,
-             count(*) FILTER (WHERE cs.total_orders = 1) AS one
-      FROM firsts f JOIN cs ON f.customer_unique_id = cs.customer_unique_id GROUP BY 1)
-SELECT state, {_REGION.format(s='state')} AS region, customers, {_hu('late * 100', 'customers', 1)} AS late_rate_pct,
-       {_hu(_cents('fr'), 'nf * 100', 2)} AS avg_freight_first_order,
-       {_hu('one * 100', 'customers', 1)} AS churn_rate_pct
-FROM g WHERE customers >= 100
-""", cs=CUSTOMER_SUMMARY_SQL)
-
-CHURN_DRIVER_TREND_SQL = "WITH f AS (" + FIRST_ORDER_CHURN_SQL + """),
-t AS (
-SELECT 'late_rate_pct' AS driver,
-       CASE WHEN count(DISTINCT late_rate_pct) >= 2 THEN regr_slope(churn_rate_pct, late_rate_pct) END AS slope,
-       CASE WHEN count(DISTINCT late_rate_pct) >= 2 THEN regr_intercept(churn_rate_pct, late_rate_pct) END AS intercept,
-       count(*) AS n FROM f
-UNION ALL
-SELECT 'avg_freight_first_order',
-       CASE WHEN count(DISTINCT avg_freight_first_order) >= 2
-            THEN regr_slope(churn_rate_pct, avg_freight_first_order) END,
-       CASE WHEN count(DISTINCT avg_freight_first_order) >= 2
-            THEN regr_intercept(churn_rate_pct, avg_freight_first_order) END, count(*) FROM f)
-SELECT *, CASE WHEN slope IS NULL THEN NULL WHEN abs(slope) < 0.1 THEN 'weak/no' ELSE 'meaningful' END AS strength
-FROM t
-"""
-
-SELLER_HEALTH_SUMMARY_SQL = _on_marts(f"""
-SELECT health_tier, trend_status, count(*) AS sellers,
-       {_hu('sum(CAST(round(health_score * 10) AS BIGINT))', 'count(health_score) * 10', 1)} AS avg_score,
-       {_hu('sum(total_orders)', 'count(total_orders)', 1)} AS avg_orders
-FROM sh GROUP BY 1, 2
-""", sh=SELLER_HEALTH_SQL)
-
-SELLER_STATUS_SHARES_SQL = _on_marts(f""",
-labels AS (SELECT * FROM (VALUES ('tier', 'excellent'), ('tier', 'good'), ('tier', 'at_risk'), ('tier', 'critical'),
-           ('trend', 'stable'), ('trend', 'declining'), ('trend', 'inactive')) AS t(dimension, label)),
-n AS (SELECT count(*) AS total FROM sh),
-c AS (SELECT 'tier' AS dimension, health_tier AS label, count(*) AS k FROM sh GROUP BY 2
-      UNION ALL SELECT 'trend', trend_status, count(*) FROM sh GROUP BY 2)
-SELECT l.dimension, l.label, COALESCE(c.k, 0) AS sellers,
-       COALESCE({_hu('COALESCE(c.k, 0) * 100', '(SELECT total FROM n)', 1)}, 0.0) AS share_pct
-FROM labels l LEFT JOIN c ON l.dimension = c.dimension AND l.label = c.label
-""", sh=SELLER_HEALTH_SQL)
-
-HEALTH_HISTOGRAM_SQL = _on_marts(""",
-b AS (SELECT least(CAST(floor(health_score / 5.0) AS BIGINT), 19) AS bin, count(*) AS k FROM sh
-      WHERE health_score IS NOT NULL GROUP BY 1)
-SELECT CAST(g.bin AS BIGINT) AS bin, 5.0 * g.bin AS lower, 5.0 * g.bin + 5 AS upper, COALESCE(b.k, 0) AS sellers
-FROM generate_series(0, 19) AS g(bin) LEFT JOIN b ON g.bin = b.bin
-""", sh=SELLER_HEALTH_SQL)
-
-TOP_DECLINING_SELLERS_SQL = _on_marts("""
-SELECT row_number() OVER (ORDER BY score_delta, seller_id) AS rank, seller_id, health_score, recent_health_score,
-       score_delta, total_orders
-FROM sh WHERE trend_status = 'declining' ORDER BY score_delta, seller_id LIMIT 10
-""", sh=SELLER_HEALTH_SQL)
-
-_SELLER_LIST = """SELECT h.seller_id, d.zip_code, h.state, h.city, h.total_orders, h.avg_review_score,
-       h.on_time_rate_pct, h.health_score, h.health_tier, h.recent_health_score, h.score_delta, h.trend_status,
-       h.intervention_reason
-FROM sh h JOIN dim_sellers d ON h.seller_id = d.seller_id"""
-
-SELLER_INTERVENTION_LIST_SQL = _on_marts(_SELLER_LIST, sh=SELLER_HEALTH_SQL)
-FILTER_SELLERS_SQL = _on_marts(_SELLER_LIST + " WHERE h.intervention_reason IS NOT NULL", sh=SELLER_HEALTH_SQL)
-
-_CAMPAIGN_LIST = """SELECT r.customer_unique_id, c.zip_code, c.city, c.state, r.rfm_segment, r.campaign_type,
-       r.recency_days, r.frequency, CAST(r.monetary AS DOUBLE) AS monetary, r.recency_score, r.frequency_score,
-       r.monetary_score, r.rfm_score, strftime(r.cohort_month, '%Y-%m') AS cohort_month
-FROM rfm r JOIN dim_customers c ON r.customer_unique_id = c.customer_unique_id"""
-
-CAMPAIGN_CUSTOMER_LIST_SQL = _on_marts(_CAMPAIGN_LIST + " WHERE r.rfm_segment IN ('at_risk', 'lost')",
-                                       rfm=RFM_SCORES_SQL)
-FILTER_CUSTOMERS_SQL = _on_marts(_CAMPAIGN_LIST + " WHERE r.rfm_segment = 'at_risk'", rfm=RFM_SCORES_SQL)
-
 FACT_KEY_CHECKS_SQL = _with(*_ALL_LAYERS) + """,
 r AS (
 SELECT 'fact_orders' AS model, 'relationships' AS test, 'customer_id' AS column_name,
@@ -683,25 +284,6 @@ SELECT model, test, column_name, failures, failures = 0 AS success FROM r
 """
 
 DATASET_SQL.update({
-    "state_scorecard": STATE_SCORECARD_SQL,
-    "state_supply_gap": STATE_SUPPLY_GAP_SQL,
-    "supply_gap_trend": SUPPLY_GAP_TREND_SQL,
-    "rfm_by_state": RFM_BY_STATE_SQL,
-    "seller_tiers_by_state": SELLER_TIERS_BY_STATE_SQL,
-    "cohort_matrix": COHORT_MATRIX_SQL,
-    "category_repeat_rate": CATEGORY_REPEAT_RATE_SQL,
-    "category_repeat_benchmark": CATEGORY_REPEAT_BENCHMARK_SQL,
-    "category_opportunity": CATEGORY_OPPORTUNITY_SQL,
-    "first_order_churn": FIRST_ORDER_CHURN_SQL,
-    "churn_driver_trend": CHURN_DRIVER_TREND_SQL,
-    "seller_health_summary": SELLER_HEALTH_SUMMARY_SQL,
-    "seller_status_shares": SELLER_STATUS_SHARES_SQL,
-    "health_histogram": HEALTH_HISTOGRAM_SQL,
-    "top_declining_sellers": TOP_DECLINING_SELLERS_SQL,
-    "seller_intervention_list": SELLER_INTERVENTION_LIST_SQL,
-    "filter_sellers": FILTER_SELLERS_SQL,
-    "campaign_customer_list": CAMPAIGN_CUSTOMER_LIST_SQL,
-    "filter_customers": FILTER_CUSTOMERS_SQL,
     "fact_key_checks": FACT_KEY_CHECKS_SQL,
 })
 
@@ -843,46 +425,3 @@ DATASET_SQL.update({
     "raw_validation_gate": RAW_VALIDATION_GATE_SQL,
     "staging_suite_checks": STAGING_SUITE_CHECKS_SQL,
 })
-
-
-def _mart_suite_sql() -> str:
-    from souk.operators.suites import mart_checks
-
-    sources = {n: layer_sql(n) for n in ("dim_customers", "dim_products", "dim_sellers", "fact_orders",
-                                         "fact_reviews")}
-    sources.update({
-        "dim_sellers_history": DIM_SELLERS_HISTORY_SQL,
-        "customer_summary": CUSTOMER_SUMMARY_SQL,
-        "cohort_retention": COHORT_RETENTION_SQL,
-        "seller_health": SELLER_HEALTH_SQL,
-        "rfm_scores": RFM_SCORES_SQL,
-    })
-    body = _suite_sql(mart_checks(), sources)
-    return f"SELECT model, test, column_name, failures, success FROM ({body})"
-
-
-MART_SUITE_CHECKS_SQL = _mart_suite_sql()
-
-STATE_METRIC_INDEX_SQL = "WITH sc AS (" + STATE_SCORECARD_SQL + "), rs AS (" + RFM_BY_STATE_SQL + """),
-ar AS (SELECT state, any_value(at_risk_pct) AS rfm_at_risk_pct FROM rs GROUP BY state),
-wide AS (SELECT sc.state, CAST(sc.customers AS DOUBLE) AS customers, sc.late_pct, sc.avg_review_score,
-                sc.customer_per_seller, ar.rfm_at_risk_pct, sc.avg_health_score
-         FROM sc LEFT JOIN ar ON sc.state = ar.state),
-long AS (UNPIVOT wide ON customers, late_pct, avg_review_score, customer_per_seller, rfm_at_risk_pct,
-         avg_health_score INTO NAME metric VALUE value),
-mm AS (SELECT metric, min(value) AS lo, max(value) AS hi FROM long GROUP BY metric)
-SELECT l.state, l.metric, l.value,
-       CASE WHEN mm.hi = mm.lo THEN 0.5 ELSE (l.value - mm.lo) / (mm.hi - mm.lo) END AS scaled
-FROM long l JOIN mm USING (metric) WHERE l.value IS NOT NULL
-"""
-
-DATASET_SQL.update({
-    "mart_suite_checks": MART_SUITE_CHECKS_SQL,
-    "state_metric_index": STATE_METRIC_INDEX_SQL,
-})
-
-# The exports read back exactly the lists they write.
-DATASET_SQL.update({
-    "export_campaign_json": CAMPAIGN_CUSTOMER_LIST_SQL,
-    "export_seller_csv": FILTER_SELLERS_SQL,
-})

@@ -65,7 +65,7 @@ class Warehouse:
     def _entries(self) -> list[dict]:
         if self._cache is None:
             try:
-                rows = self.spark.read.schema(_CATALOG_SCHEMA).parquet(self._catalog_path).collect()
+                rows = self.spark.read.schema(_CATALOG_SCHEMA).option("recursiveFileLookup", True).parquet(self._catalog_path).collect()
             except AnalysisException:
                 rows = []
             self._cache = sorted((r.asDict() for r in rows), key=lambda e: (e["recorded_at"], e["seq"]))
@@ -80,9 +80,8 @@ class Warehouse:
         seq = (entries[-1]["seq"] + 1) if entries else 0
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(t, v, p, st, now, seq + i) for i, (t, v, p, st) in enumerate(items)]
-        self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._catalog_path
-        )
+        # A folder of its own: appends to one folder share Spark's temporary files, which the first to end removes.
+        self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1).write.parquet(f"{self._catalog_path}/{uuid.uuid4().hex}")
         entries.extend(dict(zip(_CATALOG_SCHEMA.names, r)) for r in rows)
 
     def written_path(self, table: str, version: str) -> str | None:
@@ -108,6 +107,7 @@ class Warehouse:
         written again, which makes reruns of a job idempotent.
         """
         version = version or uuid.uuid4().hex
+        self._cache = None  # other writers may have added entries
         existing = self.written_path(table, version) if reuse else None
         if existing is None:
             existing = f"{self.root}/{table}/version={version}/attempt={uuid.uuid4().hex}"
@@ -132,6 +132,7 @@ class Warehouse:
 
     def publish(self, table: str, version: str) -> None:
         """Make a written version the table's current contents."""
+        self._cache = None
         if self.written_path(table, version) is None:
             raise ValueError(f"{table} has no written version {version}")
         if self.current_version(table) != version:

@@ -57,34 +57,27 @@ def run_to_table(result: DataFrame, warehouse: Warehouse, table: str, checkpoint
     return warehouse.read(table)
 
 
-def order_status_counts(orders: DataFrame, lateness: str = "90 days") -> DataFrame:
+def order_status_counts(orders: DataFrame) -> DataFrame:
+    """Orders per purchase day and status. Late rows count on their own day,
+    however late; a row delivered again is counted once."""
     ts = parse_source_ts("order_purchase_timestamp", orders.schema["order_purchase_timestamp"].dataType)
     rows = orders.select("order_id", "order_status", ts.alias("purchase")).filter(F.col("purchase").isNotNull())
     day = F.to_date("purchase")
     deduped = (
         rows.withColumn("purchase_day", day.cast("timestamp"))
-        .withWatermark("purchase_day", lateness)
-        .dropDuplicatesWithinWatermark(["order_id", "purchase_day", "order_status"])
+        .dropDuplicates(["order_id", "purchase_day", "order_status"])
     )
     return deduped.groupBy(F.to_date("purchase_day").alias("purchase_date"), "order_status").agg(
         F.count(F.lit(1)).alias("orders"))
 
 
-def review_sentiment_counts(reviews: DataFrame, lateness: str | None = None) -> DataFrame:
+def review_sentiment_counts(reviews: DataFrame) -> DataFrame:
     """Per creation day, positive / neutral / negative distinct review rows.
 
-    Without ``lateness`` repeats are removed across the whole stream, which
-    keeps one state entry per distinct row. With ``lateness`` (for example
-    "400 days") only repeats arriving within that delay of the newest
-    creation day are recognised, which bounds the state.
+    Rows with the same review and order are copies, so the state holds one
+    pair of ids for each and no review texts.
     """
-    if lateness is None:
-        distinct = reviews.dropDuplicates()
-    else:
-        distinct = (reviews.withColumn("_day", F.to_date("review_creation_date").cast("timestamp"))
-                    .withWatermark("_day", lateness)
-                    .dropDuplicatesWithinWatermark(reviews.columns)
-                    .drop("_day"))
+    distinct = reviews.select("review_id", "order_id", "review_score", "review_creation_date").dropDuplicates(["review_id", "order_id"])
     label = sentiment(F.col("review_score"))
     return distinct.groupBy(F.to_date("review_creation_date").alias("review_date")).agg(
         F.count_if(label == "positive").alias("positive"),
@@ -113,10 +106,9 @@ def order_status_daily(spark: SparkSession, landing_dir: str, warehouse: Warehou
 
 
 def review_sentiment_daily(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
-                           name: str = "stream_review_sentiment_daily",
-                           lateness: str | None = None) -> DataFrame:
+                           name: str = "stream_review_sentiment_daily") -> DataFrame:
     stream = read_landing(spark, landing_dir, "order_reviews")
-    return run_to_table(review_sentiment_counts(stream, lateness), warehouse, name,
+    return run_to_table(review_sentiment_counts(stream), warehouse, name,
                         _checkpoint(warehouse, name))
 
 
