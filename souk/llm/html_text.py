@@ -3,18 +3,20 @@
 Tags build a tree as browsers do: some elements end where the next one begins,
 and end tags close what is open inside them. An element is rendered when it
 ends, and its parent gets the result: text, or a least number of line breaks.
+Inline elements write straight into their parent.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*(?:"[^"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
 _START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(\d{1,9})""", re.I)
@@ -24,6 +26,8 @@ RAW = set("script style textarea title noscript iframe".split())
 UNSEEN = set("head script style template title noscript iframe object svg canvas audio video datalist select".split())
 #: Line breaks around block elements; two leave an empty line.
 BREAKS = dict.fromkeys("address article aside body caption dd details div dt fieldset figcaption footer form header html li main nav section summary tr thead tbody tfoot".split(), 1) | dict.fromkeys("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split(), 2)
+#: A line break of its own: unlike the breaks around blocks, several in a row add up.
+FEED = 0
 #: Start tags that end an open element, and the elements that keep it open.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
         "tr": ({"tr"}, {"table"}), "tbody": ({"thead", "tbody"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}), "body": ({"head"}, set())}
@@ -34,20 +38,23 @@ DEEPEST_LIST = 8
 
 
 class _Element:
-    __slots__ = ("tag", "parts", "hidden", "rows", "number", "depth")
+    __slots__ = ("tag", "parts", "hidden", "rows", "number", "depth", "plain")
 
-    def __init__(self, tag: str, hidden: bool, depth: int):
+    def __init__(self, tag: str, hidden: bool, depth: int, plain: bool = False, parts: list[str | int] | None = None):
         self.tag, self.hidden, self.depth = tag, hidden, depth
-        self.parts: list[str | int] = []
+        #: Whether line feeds and spaces are kept, as inside pre.
+        self.plain = plain
+        self.parts = [] if parts is None else parts
         self.rows: list[list[str]] = []
         self.number = 0
 
     def text(self) -> str:
         """The parts as one text: spaces joined, breaks between lines and none at the ends."""
-        out, breaks, space = [], 0, False
+        out, breaks, feeds, space = [], 0, 0, False
         for part in self.parts:
             if isinstance(part, int):
-                breaks, space = max(breaks, part), False
+                feeds += part == FEED
+                breaks, space = max(breaks, feeds, part), False
                 continue
             if breaks or not out:
                 part = part.lstrip(" ")
@@ -59,7 +66,7 @@ class _Element:
                 out[-1] = out[-1].rstrip(" ")
                 out.append("\n" * breaks)
             out.append(part)
-            breaks, space = 0, part[-1] == " "
+            breaks, feeds, space = 0, 0, part[-1] == " "
         return "".join(out).strip(" ")
 
 
@@ -85,7 +92,8 @@ def _close(stack: list[_Element]) -> None:
     if own.tag == "table" and own.rows:
         own.parts += [1, _table([r for r in own.rows if r] or [[""]])]
     if not breaks:
-        parent.parts += own.parts
+        if own.parts is not parent.parts:
+            parent.parts += own.parts
         return
     text = own.text() if own.tag != "pre" else "".join(p if isinstance(p, str) else "\n" * p for p in own.parts).strip("\n")
     if own.tag == "li":
@@ -101,15 +109,21 @@ def _close(stack: list[_Element]) -> None:
 def visible_text(html: str) -> str:
     """What a browser shows of a page, with its blocks, lists and table columns."""
     stack = [_Element("", False, 0)]
-    at, end = 0, len(html)
+    at, end, last = 0, len(html), html.rfind(">")
+    opened = Counter()
+
+    def leave() -> None:
+        opened[stack[-1].tag] -= 1
+        _close(stack)
 
     def say(text: str) -> None:
-        if text and not stack[-1].hidden:
+        top = stack[-1]
+        if text and not top.hidden and not (top.tag == "details" and top.number):
             text = unescape(text)
-            stack[-1].parts.append(text if any(e.tag == "pre" for e in stack[-3:]) else _SPACE.sub(" ", text))
+            top.parts.append(text if top.plain else _SPACE.sub(" ", text))
 
     while at < end:
-        tag = _TAG.search(html, at)
+        tag = _TAG.search(html, at) if at <= last or "<!--" in html[at:] else None
         if not tag:
             say(html[at:])
             break
@@ -119,13 +133,13 @@ def visible_text(html: str) -> str:
             continue
         name, top = tag[2].lower(), stack[-1]
         if tag[1]:
-            if any(e.tag == name for e in stack):
+            if opened[name]:
                 while stack[-1].tag != name:
-                    _close(stack)
-                _close(stack)
+                    leave()
+                leave()
             continue
         if name == "br":
-            top.parts.append("\n") if top.tag == "pre" else top.parts.append(1)
+            top.parts.append("\n" if top.plain else FEED)
             continue
         if name in VOID:
             top.parts += [BREAKS[name]] if name in BREAKS else []
@@ -133,29 +147,32 @@ def visible_text(html: str) -> str:
         ends, keeps = ENDS.get(name, (set(), set()))
         if name in BREAKS and name not in ENDS:
             ends, keeps = {"p"}, {"td", "th", "li", "div", "table", "button", "object"}
-        for k in range(len(stack) - 1, 0, -1):
+        for k in range(len(stack) - 1, 0, -1) if any(opened[e] for e in ends) else ():
             if stack[k].tag in keeps:
                 break
             if stack[k].tag in ends:
                 while len(stack) > k:
-                    _close(stack)
+                    leave()
                 break
         top = stack[-1]
         if name == "tr":
             home = next((e for e in reversed(stack) if e.tag == "table"), None)
             if home is not None:
                 home.rows.append([])
-        own = _Element(name, top.hidden or name in UNSEEN or bool(_HIDDEN.search(tag[3])) or (top.tag == "details" and name != "summary" and top.number == 1), top.depth + (name in ("ul", "ol")))
+        hidden = top.hidden or name in UNSEEN or bool(_HIDDEN.search(tag[3])) or (top.tag == "details" and name != "summary" and top.number == 1)
+        inline = not hidden and name not in BREAKS and name not in ("td", "th")
+        own = _Element(name, hidden, top.depth + (name in ("ul", "ol")), top.plain or name == "pre", top.parts if inline else None)
         if name == "details":
             own.number = int(not re.search(r"(?:^|\s)open(?:[\s=/]|$)", tag[3], re.I))
         if name == "ol" and (start := _START.search(tag[3])):
             own.number = int(start[1]) - 1
         stack.append(own)
+        opened[name] += 1
         if name in RAW:
             close = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             say(html[at : close.start() if close else end])
             at = close.end() if close else end
-            _close(stack)
+            leave()
     while len(stack) > 1:
         _close(stack)
     return stack[0].text()

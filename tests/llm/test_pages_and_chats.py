@@ -9,6 +9,11 @@ def test_layout_of_pages():
     page = "<head><title>T</title></head><p>One <b>two</b>  three<p>Four<br>five<ul><li>a<li>b<ul><li>c</ul><li>e</ul><table><tr><th>Name<th>N<tr><td>long name<td>1</table>"
     assert visible_text(page) == "One two three\n\nFour\nfive\n\n- a\n- b\n  - c\n- e\n\nName       N\nlong name  1"
     assert visible_text("a<div hidden>b</div><script>'</p>'</script><i style='display:none'>c</i> &lt;d") == "a <d"
+    assert visible_text("<details>b<summary>a</summary>c<p>d</details><details open><summary>e</summary>f</details>") == "a\ne\nf"
+    assert visible_text("<pre>a\n  <b><i><u><s>b\n c</s></u></i></b></pre><p class=don't>d 'e'<a title='>'>f</a>") == "a\n  b\n c\n\nd 'e'f"
+    assert visible_text("<p>" + "a<b>" * 100_000) == "a" * 100_000
+    assert visible_text("a<br>b<br><br>c<br></div><div>d<!-- e") == "a\nb\n\nc\nd"
+    assert visible_text("<a " * 100_000) == ("<a " * 100_000).strip()
     assert visible_text("x < y <unclosed") == "x < y <unclosed" and visible_text("</p></div>z") == "z"
 
 
