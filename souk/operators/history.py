@@ -10,9 +10,9 @@ through untouched, so folding the same run twice changes nothing.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.columns import ntz_literal, surrogate_key
@@ -101,12 +101,15 @@ def extract_run_times(extracts: DataFrame, ts_col: str = "extracted_at") -> list
     return [r[0] for r in extracts.select(ts_col).distinct().orderBy(ts_col).collect() if r[0] is not None]
 
 
-def stage_extracts(extracts: DataFrame, ts_col: str = "extracted_at") -> DataFrame:
-    """Seller extracts staged like the seller table; exact repeats collapse."""
+def stage_extracts(extracts: DataFrame, *ts_cols: str) -> DataFrame:
+    """Seller extracts staged like the seller table; exact repeats collapse.
+
+    ``ts_cols`` tell the runs apart (``extracted_at`` unless given).
+    """
     from souk.functions.columns import zip5
 
     return extracts.select(
-        ts_col,
+        *(ts_cols or ("extracted_at",)),
         "seller_id",
         zip5("seller_zip_code_prefix").alias("zip_code"),
         F.col("seller_city").alias("city"),
@@ -117,18 +120,25 @@ def stage_extracts(extracts: DataFrame, ts_col: str = "extracted_at") -> DataFra
 def fold_extracts(staged: DataFrame, key: str = "seller_id",
                   check_cols: Sequence[str] = ("zip_code", "city", "state"),
                   ts_col: str = "extracted_at", history: DataFrame | None = None,
-                  writer=None, close_deleted: bool = True) -> DataFrame:
+                  writer=None, close_deleted: bool = True,
+                  applied: Collection[_dt.datetime] | None = None) -> DataFrame:
     """Fold every extract run in ``staged`` (oldest first) into ``history``.
 
-    Runs at or before the history's latest change are already applied and
-    are skipped. All runs are validated with one aggregate before any is
+    Runs whose times are in ``applied`` are skipped, and any other run that is
+    older than the history's latest change is rejected. Without ``applied``,
+    all runs up to that change count as applied. All runs are validated with one aggregate before any is
     folded. ``writer(history, run_ts)``, when given, stores each new version
     and returns it read back, which also cuts the plan's lineage per run.
     """
     runs = extract_run_times(staged, ts_col)
     if history is not None:
         latest = history.select(F.greatest(F.max("valid_from"), F.max("valid_to")).alias("t")).first()["t"]
-        if latest is not None:
+        if applied is not None:
+            runs = [t for t in runs if t not in applied]
+            newest = max((t for t in (latest, *applied) if t is not None), default=None)
+            if runs and newest is not None and runs[0] < newest:
+                raise RejectedRun(f"run time {runs[0]} precedes the history's latest run {newest}")
+        elif latest is not None:
             runs = [t for t in runs if t > latest]
     if not runs:
         return history if history is not None else empty_history(
@@ -143,3 +153,62 @@ def fold_extracts(staged: DataFrame, key: str = "seller_id",
         if writer is not None:
             history = writer(history, t)
     return history
+
+
+def _run_outcomes(staged: DataFrame, key: str) -> list[tuple]:
+    """Per delivery, in order of arrival: its two times, what becomes of it,
+    its number if applied, and the number of the last run applied by then."""
+    per_key = staged.groupBy("received_at", "extracted_at", key).agg((F.count(F.lit(1)) > 1).alias("twice"))
+    runs = per_key.groupBy("received_at", "extracted_at").agg(F.bool_or("twice").alias("conflict"))
+    applied: list[_dt.datetime] = []
+    out = []
+    for r in runs.orderBy("received_at", "extracted_at").collect():  # one row per delivery
+        if r.extracted_at in applied:
+            outcome = "repeated"
+        elif applied and applied[-1] > r.extracted_at:
+            outcome = "late"
+        elif r.conflict:
+            outcome = "conflict"
+        else:
+            outcome = "applied"
+            applied.append(r.extracted_at)
+        out.append((r.received_at, r.extracted_at, outcome, len(applied) if outcome == "applied" else None, len(applied)))
+    return out
+
+
+def fold_changes(deliveries: DataFrame, key: str = "seller_id",
+                 check_cols: Sequence[str] = ("zip_code", "city", "state")) -> DataFrame:
+    """What each delivered extract changes in the history, for an audit.
+
+    ``deliveries`` holds staged extracts with ``received_at`` and
+    ``extracted_at``, without a missing time. A delivery is not applied if its
+    run was applied before (repeated), a later run was (late), or a key has
+    two different rows (conflict). One window per key over the applied runs
+    replaces the folds: a key's place among the runs tells whether it is new,
+    came back, moved, stayed as it was, or is gone in the run after.
+    """
+    outcomes = _run_outcomes(deliveries, key)
+    runs = F.broadcast(deliveries.sparkSession.createDataFrame(
+        outcomes, "received_at timestamp_ntz, extracted_at timestamp_ntz, outcome string, run int, last_run int"))
+    by_key = Window.partitionBy(key).orderBy("run")
+    values = F.struct(*check_cols)
+    before = F.lag("run").over(by_key)
+    change = (F.when(before.isNull(), "inserted").when(before < F.col("run") - 1, "returned")
+              .when(F.lag(values).over(by_key).eqNullSafe(values), "unchanged").otherwise("moved"))
+    stays = F.coalesce(F.lead("run").over(by_key) == F.col("run") + 1, F.lit(False))
+    seen = deliveries.join(runs.where("run IS NOT NULL"), ["received_at", "extracted_at"]).select(
+        "run", change.alias("change"), stays.alias("stays"))
+    events = seen.select(F.explode(F.array(
+        F.struct("run", "change"),
+        F.struct((F.col("run") + 1).alias("run"), F.when(~F.col("stays"), "closed").alias("change")),
+    )).alias("e")).select("e.run", "e.change").where("change IS NOT NULL")
+    kinds = ("inserted", "returned", "moved", "unchanged", "closed")
+    counts = events.groupBy(F.col("run").alias("last_run")).agg(
+        *[F.count_if(F.col("change") == k).alias(k) for k in kinds],
+        F.count_if(F.col("change") != "closed").alias("open_after"))
+    own = F.col("outcome") == "applied"
+    return runs.join(counts, "last_run", "left").select(
+        "received_at", "extracted_at", "outcome",
+        *[F.when(own, F.coalesce(k, F.lit(0))).otherwise(0).cast("long").alias(k) for k in kinds],
+        F.coalesce("open_after", F.lit(0)).cast("long").alias("open_after"),
+    ).orderBy("received_at", "extracted_at")

@@ -206,19 +206,15 @@ def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Data
     return out.coalesce(1).sortWithinPartitions("position").drop("position")
 
 
-def suite_summary(results: DataFrame, by: str = "model") -> DataFrame:
-    """Per suite: checks, passed, failed, the failed checks, and success."""
-    label = F.concat_ws(":", F.col("test"), F.coalesce(F.col("column_name"), F.lit("")))
-    test = "check_name" if "check_name" in results.columns else "test"
-    if test == "check_name":
-        label = F.concat_ws(":", F.col("check_name"), F.coalesce(F.col("column_name"), F.lit("")))
+def suite_summary(results: DataFrame, by: str = "model", test: str = "test") -> DataFrame:
+    """Per suite: checks passed and failed, the failed ones by name, and success."""
+    failed = F.when(~F.col("success"), F.concat_ws(":", test, "column_name"))
     return results.groupBy(by).agg(
-        F.count(F.lit(1)).alias("checks"),
         F.count_if("success").alias("passed"),
         F.count_if(~F.col("success")).alias("failed"),
-        F.sort_array(F.collect_list(F.when(~F.col("success"), label))).alias("failed_checks"),
+        F.array_join(F.sort_array(F.collect_list(failed)), ", ").alias("failed_checks"),
         F.bool_and("success").alias("success"),
-    ).orderBy(by)
+    )
 
 
 def gate_passes(results: DataFrame) -> bool:

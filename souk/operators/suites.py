@@ -12,6 +12,7 @@ Thresholds are arguments; the defaults are those of the production data
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from souk.functions.constants import (
 from souk.operators import staging as S
 from souk.operators.quality import (
     Check, expect_between, expect_in_set, expect_mean_between, expect_not_null, expect_relationship,
-    expect_row_count, expect_unique, expect_unique_combination, run_checks,
+    expect_row_count, expect_unique, expect_unique_combination, run_checks, suite_summary,
 )
 
 # Inclusive row-count bounds of each raw table in the production extract.
@@ -111,6 +112,12 @@ def raw_suite(raw, bounds: Mapping[str, tuple[int, int]] | None = None) -> DataF
     )
 
 
+def raw_summary(raw, results: DataFrame) -> DataFrame:
+    """Per checked raw table: its rows, and which of its ``raw_suite`` results failed."""
+    sizes = [raw[t].agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows")) for t in DEFAULT_ROW_COUNT_BOUNDS]
+    return reduce(DataFrame.unionByName, sizes).join(suite_summary(results, "table_name", "check_name"), "table_name")
+
+
 def staging_checks() -> list[Check]:
     nn = expect_not_null
     checks: list[Check] = []

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from souk.operators import reports as R
 from souk.operators import star as D
 from souk.plans.model import SHARED_LAYERS, Model
-from souk.sources.raw import RawTables
+from souk.sources.raw import RawTables, read_raw
 from souk.sources.warehouse import Warehouse
 
 
@@ -117,6 +117,13 @@ def seller_history_snapshot(spark: SparkSession, extract_dir: str) -> DataFrame:
     return model(spark, extract_dir, store=("seller_snapshot",)).seller_snapshot
 
 
+def seller_history_changes(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Per delivered seller extract, whether it is applied and what it changes in the history."""
+    from souk.operators.history import fold_changes, stage_extracts
+
+    return fold_changes(stage_extracts(read_raw(spark, extract_dir, "seller_deliveries"), "received_at", "extracted_at"))
+
+
 def dim_sellers(spark: SparkSession, extract_dir: str) -> DataFrame:
     return model(spark, extract_dir).dim_sellers
 
@@ -313,6 +320,14 @@ def raw_validation_gate(spark: SparkSession, extract_dir: str) -> DataFrame:
     return raw_suite(raw_tables(spark, extract_dir))
 
 
+def raw_validation_summary(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Per raw table, how many of the gate's checks failed, and which."""
+    from souk.operators.suites import raw_suite, raw_summary
+
+    raw = raw_tables(spark, extract_dir)
+    return raw_summary(raw, raw_suite(raw))
+
+
 def staging_suite_checks(spark: SparkSession, extract_dir: str) -> DataFrame:
     from souk.operators.suites import staging_suite
 
@@ -397,13 +412,15 @@ def export_seller_csv(spark: SparkSession, extract_dir: str) -> DataFrame:
 # -- pipeline --------------------------------------------------------------------------
 
 def warehouse_refresh(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """The gated nightly refresh of one extract under the production row-count
-    bounds, run at the extract's analysis time."""
+    """The gated refresh of one extract of any size (no table may be empty),
+    run at the extract's analysis time."""
+    from souk.operators.suites import DEFAULT_ROW_COUNT_BOUNDS
     from souk.plans.refresh import warehouse_refresh as refresh
 
     raw = RawTables(spark, extract_dir)
     run_ts = Model(raw).analysis_date.first()["analysis_date"]
-    return refresh(raw, Warehouse.from_session(spark), run_ts)
+    any_size = dict.fromkeys(DEFAULT_ROW_COUNT_BOUNDS, (1, 2**63 - 1))
+    return refresh(raw, Warehouse.from_session(spark), run_ts, bounds=any_size)
 
 
 def dashboard_datasets(spark: SparkSession, extract_dir: str) -> DataFrame:

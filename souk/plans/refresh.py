@@ -13,14 +13,15 @@ new table versions to the warehouse:
 
 A stage publishes its tables only after its gate passes, so a failed gate
 leaves the previously published tables untouched, and every later stage is
-skipped. Versions are named by the run time, so a rerun with the same inputs
-and run time reuses what is already written and publishes nothing new, and
+skipped. Versions are named by the run time and a digest of the inputs and
+bounds, so a rerun with the same ones reuses what is already written and publishes nothing new, and
 a restart resumes at the first stage not yet recorded as passed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,15 @@ from souk.functions.constants import STATE_NAMES
 from souk.operators import reports as R
 from souk.operators.anomalies import anomaly_report
 from souk.operators.history import RejectedRun, fold_extracts, stage_extracts
-from souk.operators.suites import mart_suite, raw_suite, staging_suite
+from souk.operators.suites import mart_suite, raw_suite, raw_summary, staging_suite
 from souk.plans.model import DIMENSIONS, FACTS, MARTS, STAGING, Model
 from souk.sources.raw import RawTables
 from souk.sources.warehouse import Warehouse
 
 STAGES = ("raw_validation", "staging", "snapshot", "marts")
 HISTORY_TABLE = "seller_history"
+#: The extract times already folded into the history.
+RUNS_TABLE = "seller_history_runs"
 
 
 class _Stored:
@@ -73,7 +76,8 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
     """Run the gated refresh; one row per stage: ``stage, status, checks_failed``."""
     spark = raw.spark
     wh = warehouse
-    version = run_ts.strftime("%Y%m%dT%H%M%S") + ("" if as_of is None else as_of.strftime("-asof%Y%m%dT%H%M%S"))
+    inputs = hashlib.md5(repr((raw.fingerprint(), sorted((bounds or {}).items()))).encode()).hexdigest()
+    version = run_ts.strftime("%Y%m%dT%H%M%S") + f"-{inputs}" + ("" if as_of is None else as_of.strftime("-asof%Y%m%dT%H%M%S"))
     rows: list[tuple[str, str, int]] = []
 
     def done(stage: str) -> bool:
@@ -91,10 +95,12 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
         return failed == 0
 
     ok = True
-    # 1. raw validation (the anomaly report is informational and always written)
+    # 1. raw validation (the anomaly report and the summary are published whatever the gate says)
     if not done("raw_validation"):
         wh.write(anomaly_report(raw), "anomaly_report", version)
         ok = gate("raw_validation", raw_suite(raw, bounds), [])
+        wh.write(raw_summary(raw, wh.read("checks_raw_validation", version)), "raw_validation_summary", version)
+        wh.publish_all(["anomaly_report", "raw_validation_summary"], version)
     else:
         ok = rows[-1][1] == "passed"
 
@@ -113,17 +119,21 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
     if ok:
         if not done("snapshot"):
             prior = wh.read(HISTORY_TABLE) if wh.has(HISTORY_TABLE) else None
+            applied = {r[0] for r in wh.read(RUNS_TABLE).collect()} if wh.has(RUNS_TABLE) else None
             try:
-                history = fold_extracts(stage_extracts(raw["seller_extracts"]), history=prior)
+                staged_runs = stage_extracts(raw["seller_extracts"])
+                history = fold_extracts(staged_runs, history=prior, applied=applied)
                 history = wh.write(history, HISTORY_TABLE, version)
-                wh.publish(HISTORY_TABLE, version)
+                times = staged_runs.select("extracted_at").where("extracted_at IS NOT NULL")
+                wh.write((times if applied is None else times.union(wh.read(RUNS_TABLE))).distinct(), RUNS_TABLE, version)
+                wh.publish_all([HISTORY_TABLE, RUNS_TABLE], version)
                 rows.append(_record_stage(spark, wh, "snapshot", version, "passed", 0))
             except RejectedRun:
                 rows.append(_record_stage(spark, wh, "snapshot", version, "failed", 1))
                 ok = False
         else:
             ok = rows[-1][1] == "passed"
-            history = wh.read(HISTORY_TABLE)
+            history = wh.read(HISTORY_TABLE, version)
 
     # 4. marts
     if ok and not done("marts"):

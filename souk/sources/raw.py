@@ -7,9 +7,12 @@ quality checks, not of the reader.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _D = T.StringType(), T.LongType(), T.DoubleType()
@@ -101,6 +104,16 @@ class RawTables:
         except KeyError as exc:
             raise AttributeError(table) from exc
 
+    def fingerprint(self) -> str:
+        """A digest of all tables' rows, whatever their order."""
+        def rows(table: str) -> DataFrame:
+            df = self[table]
+            parts = [F.col(c) for c in df.columns] + [F.col(c).isNull() for c in df.columns]
+            return df.agg(F.lit(table).alias("t"), F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*parts).cast("decimal(38,0)")).alias("s"))
+
+        found = reduce(DataFrame.unionByName, map(rows, RAW_TABLES)).collect()  # one row per table
+        return hashlib.md5(repr(sorted(map(tuple, found))).encode()).hexdigest()
+
     def replace(self, **frames: DataFrame) -> "RawTables":
         out = RawTables(self.spark, self.directory, **self._frames)
         out._frames.update(frames)

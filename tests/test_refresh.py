@@ -38,7 +38,12 @@ def test_refresh_passes_reruns_and_keeps_tables_on_failure(spark):
     assert _statuses(failed) == [("raw_validation", "failed"), ("staging", "skipped"), ("snapshot", "skipped"),
                                  ("marts", "skipped")]
     assert {t: later.current_version(t) for t in published} == published
+    summary = later.read("raw_validation_summary").collect()
+    assert len(summary) == 7 and sum(r.passed + r.failed for r in summary) == 44
+    assert {r.failed_checks for r in summary if not r.success} == {"row_count"}
     assert later.read("fact_orders").count() == Model(raw).fact_orders.count()
+    mended = warehouse_refresh(raw, later, RUN + dt.timedelta(days=1), bounds=WIDE)
+    assert _statuses(mended) == _statuses(first)
 
 
 def test_dashboard_payload_has_fourteen_datasets(spark):
