@@ -431,3 +431,11 @@ def dashboard_datasets(spark: SparkSession, extract_dir: str) -> DataFrame:
     from souk.plans.refresh import dashboard_datasets as build
 
     return build(model(spark, extract_dir), Warehouse.from_session(spark), uuid.uuid4().hex)
+
+
+def dashboard_payload_manifest(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Publish the dashboard payload and list it as read back from the warehouse."""
+    from souk.plans.refresh import payload_manifest
+
+    dashboard_datasets(spark, extract_dir)
+    return payload_manifest(Warehouse.from_session(spark))

@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,7 +153,7 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
 
 # Dataset name and builder of each of the fourteen dashboard datasets.
 DASHBOARD_DATASETS = (
-    ("kpis", R.kpi_overview),
+    ("kpi_overview", R.kpi_overview),
     ("repeat_purchase_rate", R.repeat_purchase_rate),
     ("state_scorecard", lambda m: R.state_scorecard(m, state_names=STATE_NAMES)),
     ("rfm_by_state", R.rfm_by_state),
@@ -162,7 +163,7 @@ DASHBOARD_DATASETS = (
     ("campaign_summary", R.campaign_summary),
     ("cohort_matrix", R.cohort_matrix),
     ("category_repeat_rate", R.category_repeat_rate),
-    ("health_histogram", R.health_histogram),
+    ("health_scores", lambda m: m.seller_health.select("health_score")),
     ("seller_health_summary", R.seller_health_summary),
     ("seller_intervention_list", R.seller_intervention_list),
     ("campaign_customer_list", R.campaign_customer_list),
@@ -180,3 +181,12 @@ def dashboard_datasets(m: Model, warehouse: Warehouse, version: str) -> DataFram
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def payload_manifest(warehouse: Warehouse) -> DataFrame:
+    """The published dashboard datasets as a reader finds them: ``dataset,
+    payload_version, rows``, with the rows counted in the stored tables."""
+    tables = {name: f"dashboard_{name}" for name, _ in DASHBOARD_DATASETS}
+    found = [warehouse.read(table).agg(F.lit(name).alias("dataset"), F.lit(warehouse.current_version(table)).alias("payload_version"),
+                                       F.count(F.lit(1)).alias("rows")) for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, found)

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from souk.plans.model import Model
-from souk.plans.refresh import DASHBOARD_DATASETS, dashboard_datasets, warehouse_refresh
+from souk.plans.refresh import DASHBOARD_DATASETS, dashboard_datasets, payload_manifest, warehouse_refresh
 from souk.sources.raw import RawTables
 from souk.sources.warehouse import Warehouse
 from souk.operators.suites import DEFAULT_ROW_COUNT_BOUNDS
@@ -51,5 +51,6 @@ def test_dashboard_payload_has_fourteen_datasets(spark):
     m = Model(RawTables(spark, data_dir("sf0.001")))
     out = {r.dataset: r.rows for r in dashboard_datasets(m, wh, "v1").collect()}
     assert len(out) == len(DASHBOARD_DATASETS) == 14
-    assert out["kpis"] == 1 and out["health_histogram"] == 20
+    assert out["kpi_overview"] == 1 and out["health_scores"] == m.seller_health.count()
+    assert {tuple(r) for r in payload_manifest(wh).collect()} == {(name, "v1", rows) for name, rows in out.items()}
     assert all(wh.current_version(f"dashboard_{n}") == "v1" for n in out)
