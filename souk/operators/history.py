@@ -120,15 +120,18 @@ def stage_extracts(extracts: DataFrame, *ts_cols: str) -> DataFrame:
 def fold_extracts(staged: DataFrame, key: str = "seller_id",
                   check_cols: Sequence[str] = ("zip_code", "city", "state"),
                   ts_col: str = "extracted_at", history: DataFrame | None = None,
-                  writer=None, close_deleted: bool = True,
                   applied: Collection[_dt.datetime] | None = None) -> DataFrame:
     """Fold every extract run in ``staged`` (oldest first) into ``history``.
 
     Runs whose times are in ``applied`` are skipped, and any other run that is
     older than the history's latest change is rejected. Without ``applied``,
     all runs up to that change count as applied. All runs are validated with one aggregate before any is
-    folded. ``writer(history, run_ts)``, when given, stores each new version
-    and returns it read back, which also cuts the plan's lineage per run.
+    folded.
+
+    The result is that of one ``scd2_snapshot`` per run, but one window per
+    key does it for any number of runs. The open versions take part as a run
+    before the first; a version lasts while the key is in every run with the
+    same values, and ends at the first run where it is not.
     """
     runs = extract_run_times(staged, ts_col)
     if history is not None:
@@ -147,12 +150,24 @@ def fold_extracts(staged: DataFrame, key: str = "seller_id",
     if not dup.isEmpty():
         bad = dup.orderBy(ts_col).first()[ts_col]
         raise RejectedRun(f"extract at {bad} has several different rows for one {key}")
-    for t in runs:
-        source = staged.filter(F.col(ts_col) == ntz_literal(t)).drop(ts_col)
-        history = scd2_snapshot(history, source, key, check_cols, t, close_deleted, validate=False)
-        if writer is not None:
-            history = writer(history, t)
-    return history
+    times = staged.sparkSession.createDataFrame(  # one row per run
+        [(t, i + 1, after) for i, (t, after) in enumerate(zip(runs, [*runs[1:], None]))],
+        f"{ts_col} timestamp_ntz, _run int, _next timestamp_ntz")
+    rows = staged.join(F.broadcast(times), ts_col).select(key, *check_cols, F.col(ts_col).alias("_from"), "_run", "_next")
+    if history is not None:
+        before = history.where("valid_to IS NULL").select(
+            key, *check_cols, F.col("valid_from").alias("_from"), F.lit(0).alias("_run"), ntz_literal(runs[0]).alias("_next"))
+        rows = before.unionByName(rows)
+    by_key = Window.partitionBy(key).orderBy("_run")
+    values = F.struct(*check_cols)
+    lasts = (F.lag("_run").over(by_key) == F.col("_run") - 1) & F.lag(values).over(by_key).eqNullSafe(values)
+    starts = rows.withColumn("_new", F.when(lasts, 0).otherwise(1))
+    versions = starts.withColumn("_version", F.sum("_new").over(by_key)).groupBy(key, "_version").agg(
+        F.min(F.struct("_run", "_from", *check_cols)).alias("_first"), F.max(F.struct("_run", "_next")).alias("_last"))
+    folded = versions.select(
+        surrogate_key(key, "_first._from").alias("scd_id"), key, *[F.col(f"_first.{c}").alias(c) for c in check_cols],
+        F.col("_first._from").alias("valid_from"), F.col("_last._next").alias("valid_to"))
+    return folded if history is None else history.where("valid_to IS NOT NULL").select(folded.columns).unionByName(folded)
 
 
 def _run_outcomes(staged: DataFrame, key: str) -> list[tuple]:

@@ -23,7 +23,8 @@ from souk.functions.constants import (
     CANCELLED_STATUSES, REASON_AT_RISK, REASON_AT_RISK_WORSENING, REASON_CRITICAL,
     REASON_CRITICAL_DROPPING, REASON_INACTIVE,
 )
-from souk.operators.ranking import global_ntile
+from souk.operators.ranking import with_ntiles
+from souk.sources.scratch import stored
 
 DELIVERED = "delivered"
 
@@ -140,18 +141,19 @@ def rfm_base(fact_orders: DataFrame, dim_customers: DataFrame, clock: Column) ->
     )
 
 
+def rfm_quintiles(base: DataFrame, group: str | None = None, partitions: int | None = None) -> DataFrame:
+    """``base`` with its recency, frequency and monetary scores: exact NTILE(5)
+    over all persons (of each ``group``), ties broken by person id."""
+    latest_last = F.struct(F.col("recency_days").isNull(), -F.col("recency_days"))
+    return with_ntiles(stored(base), {
+        "recency_score": latest_last, "frequency_score": F.col("frequency"), "monetary_score": F.col("monetary"),
+    }, "customer_unique_id", 5, group, partitions)
+
+
 def rfm_scores(fact_orders: DataFrame, dim_customers: DataFrame, clock: Column,
                partitions: int | None = None) -> DataFrame:
-    """Recency, frequency and monetary quintiles, segment and campaign per person.
-
-    Each score is an exact NTILE(5) over all persons, ties broken by person id,
-    computed as a distributed rank (see ``souk.operators.ranking``).
-    """
-    base = rfm_base(fact_orders, dim_customers, clock)
-    pid = F.col("customer_unique_id").asc()
-    scored = global_ntile(base, [F.col("recency_days").desc(), pid], 5, "recency_score", partitions)
-    scored = global_ntile(scored, [F.col("frequency").asc(), pid], 5, "frequency_score", partitions)
-    scored = global_ntile(scored, [F.col("monetary").asc(), pid], 5, "monetary_score", partitions)
+    """Recency, frequency and monetary quintiles, segment and campaign per person."""
+    scored = rfm_quintiles(rfm_base(fact_orders, dim_customers, clock), partitions=partitions)
     r, f, m = F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")
     seg = rfm_segment(r, f, m)
     return scored.select(
@@ -236,24 +238,15 @@ def intervention_reason(trend: Column, tier: Column) -> Column:
     )
 
 
-def seller_health(fact_orders: DataFrame, fact_reviews: DataFrame, dim_sellers: DataFrame,
-                  clock: Column, window_days: int = 90,
-                  cancelled_statuses: Sequence[str] = CANCELLED_STATUSES) -> DataFrame:
-    """Per seller: delivery and punctuality rates, review mean, weighted health
-    score and tier, the same over the last ``window_days`` (by purchase time),
-    the trend and an intervention reason.
-
-    All-time and recent figures are fused into one conditional aggregate per
-    input. A missing review mean counts as 3.0 and a missing rate as 0; with
-    no recent orders the recent score is therefore 24.0 and the seller is
-    'inactive'. Orders purchased after the clock count as recent.
-    """
-    so = fact_orders.select("seller_id", "order_id", "order_status", "is_late",
-                            "order_purchase_timestamp").distinct()
+def health_figures(orders: DataFrame, reviews: DataFrame, clock: Column, by: Sequence[str] = ("seller_id",),
+                   window_days: int = 90, cancelled_statuses: Sequence[str] = CANCELLED_STATUSES) -> DataFrame:
+    """Counts, scores, tier and trend per ``by``, from distinct seller orders
+    and their distinct review scores. Scores are whole tenths or hundredths."""
+    by = list(by)
     recent = whole_days("order_purchase_timestamp", clock) <= window_days
     delivered = F.col("order_status") == DELIVERED
     on_time = delivered & ~F.col("is_late")
-    orders = so.groupBy("seller_id").agg(
+    counts = orders.groupBy(by).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(delivered).alias("delivered_orders"),
         F.count_if(F.col("order_status").isin(*cancelled_statuses)).alias("cancelled_orders"),
@@ -263,52 +256,70 @@ def seller_health(fact_orders: DataFrame, fact_reviews: DataFrame, dim_sellers:
         F.count_if(recent & delivered).alias("_r_delivered"),
         F.count_if(recent & on_time).alias("_r_on_time"),
     )
-    seller_order = fact_orders.select("seller_id", "order_id", "order_purchase_timestamp").distinct()
-    rb = (
-        fact_reviews.select("order_id", "review_score", "review_creation_date")
-        .join(seller_order, "order_id")
-        .filter(F.to_date("review_creation_date") >= F.to_date("order_purchase_timestamp"))
-        .select("seller_id", "order_id", "review_score", "order_purchase_timestamp")
-        .distinct()
-    )
-    reviews = rb.groupBy("seller_id").agg(
+    scores = reviews.groupBy(by).agg(
         F.sum("review_score").alias("_rsum"),
         F.count("review_score").alias("_rn"),
         F.sum(F.when(recent, F.col("review_score"))).alias("_r_rsum"),
         F.count(F.when(recent, F.col("review_score"))).alias("_r_rn"),
     )
-    s = orders.join(reviews, "seller_id", "left")
     review_h = F.coalesce(half_up_units(F.col("_rsum") * 100, "_rn"), F.lit(300))
     delivery_t = half_up_units(F.col("delivered_orders") * 1000, "total_orders")
     on_time_t = half_up_units(F.col("_on_time") * 1000, "delivered_orders")
     r_review_h = F.coalesce(half_up_units(F.col("_r_rsum") * 100, "_r_rn"), F.lit(300))
     r_delivery_t = half_up_units(F.col("_r_delivered") * 1000, "_r_total")
     r_on_time_t = half_up_units(F.col("_r_on_time") * 1000, "_r_delivered")
-    s = s.select(
-        "seller_id", "total_orders", "delivered_orders", "cancelled_orders", "late_orders",
-        delivery_t.alias("_d"), on_time_t.alias("_o"), review_h.alias("_r"),
-        health_tenths(review_h, on_time_t, delivery_t).alias("_h"),
-        F.when(F.col("_r_total") > 0, F.col("_r_total")).alias("recent_total_orders"),
-        health_tenths(r_review_h, r_on_time_t, r_delivery_t).alias("_rh"),
-    )
-    tier = health_tier(F.col("_h"))
     trend = (
         F.when(F.col("recent_total_orders").isNull(), "inactive")
         .when(F.col("_rh") < F.col("_h") - 100, "declining")
         .otherwise("stable")
     )
-    ds = dim_sellers.select("seller_id", "state", "city")
-    return s.join(ds, "seller_id", "left").select(
+    return counts.join(scores, by, "left").select(
+        *by, "total_orders", "delivered_orders", "cancelled_orders", "late_orders",
+        delivery_t.alias("_d"), on_time_t.alias("_o"), review_h.alias("_r"),
+        health_tenths(review_h, on_time_t, delivery_t).alias("_h"),
+        F.when(F.col("_r_total") > 0, F.col("_r_total")).alias("recent_total_orders"),
+        health_tenths(r_review_h, r_on_time_t, r_delivery_t).alias("_rh"),
+    ).withColumns({"health_tier": health_tier(F.col("_h")), "trend_status": trend})
+
+
+def seller_reviews(fact_orders: DataFrame, fact_reviews: DataFrame) -> DataFrame:
+    """Reviews of each seller's orders, created on or after the purchase's day."""
+    seller_order = fact_orders.select("seller_id", "order_id", "order_purchase_timestamp").distinct()
+    return (
+        fact_reviews.select("order_id", "review_score", "review_creation_date")
+        .join(seller_order, "order_id")
+        .filter(F.to_date("review_creation_date") >= F.to_date("order_purchase_timestamp"))
+    )
+
+
+def seller_health(fact_orders: DataFrame, fact_reviews: DataFrame, dim_sellers: DataFrame,
+                  clock: Column, window_days: int = 90,
+                  cancelled_statuses: Sequence[str] = CANCELLED_STATUSES) -> DataFrame:
+    """Per seller: delivery and punctuality rates, review mean, weighted health
+    score and tier, the same over the last ``window_days`` (by purchase time),
+    the trend and an intervention reason.
+
+    All-time and recent figures are fused into one conditional aggregate per
+    input. A missing review mean counts as 3.0 and a missing rate as 0; with
+    no recent orders the recent score is therefore 24.0 and the seller is
+    'inactive'. Orders purchased after the clock count as recent.
+    """
+    orders = fact_orders.select("seller_id", "order_id", "order_status", "is_late",
+                                "order_purchase_timestamp").distinct()
+    reviews = seller_reviews(fact_orders, fact_reviews).select(
+        "seller_id", "order_id", "review_score", "order_purchase_timestamp").distinct()
+    s = health_figures(orders, reviews, clock, ("seller_id",), window_days, cancelled_statuses)
+    return s.join(dim_sellers.select("seller_id", "state", "city"), "seller_id", "left").select(
         "seller_id", "state", "city", "total_orders", "delivered_orders", "cancelled_orders",
         "late_orders",
         (F.col("_d") / 10).alias("delivery_rate_pct"),
         (F.col("_o") / 10).alias("on_time_rate_pct"),
         (F.col("_r") / 100).alias("avg_review_score"),
         (F.col("_h") / 10).alias("health_score"),
-        tier.alias("health_tier"),
+        "health_tier",
         "recent_total_orders",
         (F.col("_rh") / 10).alias("recent_health_score"),
         ((F.col("_rh") - F.col("_h")) / 10).alias("score_delta"),
-        trend.alias("trend_status"),
-        intervention_reason(trend, tier).alias("intervention_reason"),
+        "trend_status",
+        intervention_reason(F.col("trend_status"), F.col("health_tier")).alias("intervention_reason"),
     )

@@ -15,7 +15,7 @@ both the sizes and the ranks are read from that copy.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,3 +76,30 @@ def global_ntile(df: DataFrame, order: Sequence[Column], n: int = 5, out: str =
     """Add ``out``: the same value as ``ntile(n) OVER (ORDER BY order)``."""
     ranked = global_rank(df, order, "_rank", partitions)
     return ranked.withColumn(out, tile_of(F.col("_rank"), F.col("_n"), n)).drop("_rank", "_n")
+
+
+def with_ntiles(df: DataFrame, scores: Mapping[str, Column], unique: str, n: int = 5,
+                group: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Add one NTILE per entry of ``scores``: its name, and the value to order
+    by, ascending, ties by ``unique``. With ``group``, each of its values is
+    ranked on its own; their number must stay small (months, not persons).
+
+    Only value and id are sorted. The last row of each tile (n - 1 a group) is
+    then compared with every row, so ``df`` itself is never shuffled or
+    rewritten. It is read once per score: pass stored rows.
+    """
+    base = df.withColumn("_g", F.lit(0) if group is None else F.col(group))
+    sizes = base.groupBy("_g").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = F.sum("_size").over(Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.withColumn("_before", F.coalesce(earlier, F.lit(0)))
+    place = F.col("_rank") - F.col("_before")
+    ends = (place < F.col("_size")) & (tile_of(place, F.col("_size"), n) != tile_of(place + 1, F.col("_size"), n))
+    out = base
+    for name, value in scores.items():
+        key = F.struct(value.alias("v"), F.col(unique).alias("u"))
+        ranked = global_rank(base.select("_g", key.alias("_key")), [F.col("_g").asc(), F.col("_key").asc()], "_rank", partitions)
+        cuts = ranked.join(F.broadcast(sizes), "_g").where(ends).groupBy("_g").agg(F.collect_list("_key").alias("_cuts"))
+        passed = F.size(F.filter("_cuts", lambda cut: cut < key))
+        out = out.join(F.broadcast(cuts), "_g", "left").withColumn(
+            name, F.when(F.col("_cuts").isNull(), 1).otherwise(passed + 1).cast("long")).drop("_cuts")
+    return out.drop("_g")

@@ -379,7 +379,7 @@ def retention_drop(m) -> DataFrame:
 
 # -- categories ---------------------------------------------------------------------
 
-def _first_sold_row(rows: DataFrame, *payload: str) -> DataFrame:
+def first_sold_row(rows: DataFrame, *payload: str) -> DataFrame:
     """Per person, the payload of their first row by purchase time, order id
     and line number, as one partial aggregate (no per-person sort)."""
     first = F.min(F.struct(
@@ -401,7 +401,7 @@ def category_repeat_rate(m, min_cohort: int = 50, top: int | None = None,
         .join(m.dim_products.select("product_id", F.col("product_category_name_english").alias("category"))
               .filter(F.col("category").isNotNull()), "product_id")
     )
-    first = _first_sold_row(sold, "category")
+    first = first_sold_row(sold, "category")
     cs = m.customer_summary.select("customer_unique_id", "total_orders")
     out = first.join(cs, "customer_unique_id").groupBy("category").agg(
         F.count(F.lit(1)).alias("cohort_size"),
@@ -465,7 +465,7 @@ def first_order_churn(m, min_customers: int = 100, excluded_orders: Sequence[str
     freight and one-order churn %, with the region."""
     sold = sold_rows(m.fact_orders, excluded_orders).join(
         m.dim_customers.select("customer_id", "customer_unique_id", "state"), "customer_id")
-    first = _first_sold_row(sold, "state", "is_late", "freight_value")
+    first = first_sold_row(sold, "state", "is_late", "freight_value")
     cs = m.customer_summary.select("customer_unique_id", "total_orders")
     return first.join(cs, "customer_unique_id").groupBy("state").agg(
         F.count(F.lit(1)).alias("customers"),

@@ -136,31 +136,28 @@ def clock_literal(clock: DataFrame) -> Column:
     return ntz_literal(value) if value is not None else F.lit(None).cast("timestamp_ntz")
 
 
-def point_in_time_join(facts: DataFrame, history: DataFrame, key: str = "seller_id",
-                       ts: str = "order_purchase_timestamp", salt_buckets: int = 16) -> DataFrame:
-    """Attach to each fact row the version of its ``key`` valid at ``ts``.
+def join_versions(facts: DataFrame, history: DataFrame, key: str = "seller_id",
+                  ts: str = "order_purchase_timestamp", how: str = "inner") -> DataFrame:
+    """``facts`` with the columns of the version of their ``key`` valid at ``ts``.
 
     A version matches when ``valid_from <= ts < valid_to`` (an open version
-    has no end), so a purchase exactly at a change gets only the new version.
-    Rows with a NULL time or no valid version are dropped.
+    has no end), so a purchase exactly at a change gets only the new version,
+    and no row gets two.
 
-    One seller can own a large share of all lines, so the equi-join on the key
-    is salted: each fact row gets a salt from a hash of its row key, and each
-    (small) version row is copied once per salt. The hot key is then spread
-    over ``salt_buckets`` tasks instead of one.
+    One seller can own a large share of all lines. The join is a plain
+    equi-join on the key with the lines on its left, so adaptive execution
+    broadcasts a small history and splits an oversized partition of lines into
+    as many tasks as its measured size asks for.
     """
-    hist = history.select(
-        F.col(key).alias("_k"), "scd_id", "zip_code", "city", "state", "valid_from", "valid_to",
-    ).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    f = facts.filter(F.col(ts).isNotNull()).withColumn(
-        "_salt", F.pmod(F.xxhash64("order_id", "order_item_id"), F.lit(salt_buckets)).cast("int")
-    )
-    cond = (
-        (f[key] == hist["_k"]) & (f["_salt"] == hist["_salt"])
-        & (hist["valid_from"] <= f[ts])
-        & (hist["valid_to"].isNull() | (f[ts] < hist["valid_to"]))
-    )
-    return f.join(hist, cond, "inner").select(
-        "order_item_sk", "order_id", "order_item_id", f[key].alias(key), f[ts].alias(ts),
-        "scd_id", "zip_code", "city", "state",
-    )
+    versions = history.select(
+        F.col(key).alias("_k"), "scd_id", "zip_code", "city", "state", "valid_from", "valid_to")
+    valid = (F.col(key) == F.col("_k")) & (F.col("valid_from") <= F.col(ts)) & (
+        F.col("valid_to").isNull() | (F.col(ts) < F.col("valid_to")))
+    return facts.join(versions, valid, how).drop("_k", "valid_from", "valid_to")
+
+
+def point_in_time_join(facts: DataFrame, history: DataFrame, key: str = "seller_id",
+                       ts: str = "order_purchase_timestamp") -> DataFrame:
+    """The fact rows that have a version of their ``key`` valid at ``ts``, with that version."""
+    return join_versions(facts, history, key, ts).select(
+        "order_item_sk", "order_id", "order_item_id", key, ts, "scd_id", "zip_code", "city", "state")

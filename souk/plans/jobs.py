@@ -2,66 +2,44 @@
 
 Each job reads the raw tables of one nightly extract folder (one Parquet
 file per table), builds only the layers it needs through ``Model`` and
-returns the dataset. Jobs whose dataset is a stored table (facts and marts)
-write it as a new version in the session's warehouse (``spark.souk.warehouse``,
-else a ``souk`` folder under ``spark.sql.warehouse.dir``) and return the
-stored rows.
+returns the dataset. Facts, dimensions and marts are tables of the warehouse
+(``spark.souk.warehouse``): the first job that needs one stores it, and all
+later jobs, of this session or another, scan the stored rows.
 """
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 
+from souk.functions import columns, constants
+from souk.operators import analyses as A
+from souk.operators import history, marts, ranking, staging, star
 from souk.operators import reports as R
 from souk.operators import star as D
+from souk.plans import model as model_graph
 from souk.plans.model import SHARED_LAYERS, Model
 from souk.sources.raw import RawTables, read_raw
 from souk.sources.warehouse import Warehouse
 
 
-_SHARED: dict[tuple[int, str], Model] = {}
-_RAW: dict[tuple[int, str], RawTables] = {}
-
-
 def raw_tables(spark: SparkSession, extract_dir: str) -> RawTables:
-    """The raw tables of an extract folder, each file opened once per session."""
-    key = (id(spark), extract_dir)
-    if key not in _RAW:
-        _RAW[key] = RawTables(spark, extract_dir)
-    return _RAW[key]
+    return RawTables(spark, extract_dir)
 
 
-def model(spark: SparkSession, extract_dir: str, store: tuple[str, ...] = (), **kw) -> Model:
-    """The model over one extract folder.
+def model(spark: SparkSession, extract_dir: str) -> Model:
+    """The model over one extract folder, with its shared layers in the warehouse.
 
-    Without ``store``, jobs of one session share one model whose facts,
-    dimensions and marts are persisted (memory, then local disk) when first
-    computed, as a warehouse's reports read stored marts instead of
-    rebuilding them from raw tables. With ``store``, a fresh model writes
-    those layers as new warehouse table versions.
+    Their version names the extract's files and the code that computes the
+    layers, so replaced files or changed rules give new tables.
     """
-    if store or kw:
-        wh = Warehouse.from_session(spark)
-        return Model(RawTables(spark, extract_dir), warehouse=wh, materialize=store, **kw)
-    key = (id(spark), extract_dir)
-    if key not in _SHARED:
-        _SHARED[key] = Model(raw_tables(spark, extract_dir), persist=SHARED_LAYERS)
-    return _SHARED[key]
-
-
-def forget(spark: SparkSession, extract_dir: str) -> None:
-    """Drop the shared model of an extract folder (after its files changed)."""
-    _RAW.pop((id(spark), extract_dir), None)
-    m = _SHARED.pop((id(spark), extract_dir), None)
-    if m is not None:
-        for name in SHARED_LAYERS:
-            if name in m.__dict__:
-                m.__dict__[name].unpersist()
-
-
-def _stored(spark: SparkSession, extract_dir: str, table: str) -> DataFrame:
-    """Write the shared model's ``table`` as a new warehouse version."""
-    return Warehouse.from_session(spark).write(getattr(model(spark, extract_dir), table), table)
+    raw = RawTables(spark, extract_dir)
+    modules = (columns, constants, history, marts, model_graph, ranking, staging, star)
+    code = hashlib.md5("".join(map(inspect.getsource, modules)).encode()).hexdigest()
+    return Model(raw, warehouse=Warehouse.from_session(spark), materialize=SHARED_LAYERS,
+                 version=f"{raw.files_digest()}-{code}")
 
 
 # -- staging ------------------------------------------------------------------
@@ -113,8 +91,8 @@ def dim_products(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 
 def seller_history_snapshot(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """Fold every seller extract into Type 2 history, storing each run's result."""
-    return model(spark, extract_dir, store=("seller_snapshot",)).seller_snapshot
+    """Every seller extract folded into one Type 2 history, and stored."""
+    return model(spark, extract_dir).seller_snapshot
 
 
 def seller_history_changes(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -138,7 +116,7 @@ def order_payment_totals(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Build and store the order-line fact table."""
-    return _stored(spark, extract_dir, "fact_orders")
+    return model(spark, extract_dir).fact_orders
 
 
 def fact_reviews(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -159,22 +137,22 @@ def point_in_time_seller_join(spark: SparkSession, extract_dir: str) -> DataFram
 
 def customer_summary(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Build and store the customer summary mart."""
-    return _stored(spark, extract_dir, "customer_summary")
+    return model(spark, extract_dir).customer_summary
 
 
 def rfm_scores(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Build and store the RFM scores mart."""
-    return _stored(spark, extract_dir, "rfm_scores")
+    return model(spark, extract_dir).rfm_scores
 
 
 def cohort_retention(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Build and store the cohort retention mart."""
-    return _stored(spark, extract_dir, "cohort_retention")
+    return model(spark, extract_dir).cohort_retention
 
 
 def seller_health(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Build and store the seller health mart."""
-    return _stored(spark, extract_dir, "seller_health")
+    return model(spark, extract_dir).seller_health
 
 
 # -- reports ---------------------------------------------------------------------
@@ -311,6 +289,28 @@ def state_metric_index(spark: SparkSession, extract_dir: str) -> DataFrame:
     return R.state_metric_index(model(spark, extract_dir))
 
 
+# -- analyses ------------------------------------------------------------------------
+
+def product_performance(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return A.product_performance(model(spark, extract_dir))
+
+
+def shipping_lanes(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return A.shipping_lanes(model(spark, extract_dir))
+
+
+def churn_factors(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return A.churn_factors(model(spark, extract_dir))
+
+
+def rfm_segment_migration(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return A.rfm_segment_migration(model(spark, extract_dir))
+
+
+def seller_warning_backtest(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return A.seller_warning_backtest(model(spark, extract_dir))
+
+
 # -- data quality -----------------------------------------------------------------
 
 def raw_validation_gate(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -335,7 +335,7 @@ def staging_suite_checks(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 
 def mart_suite_checks(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """The 103 mart tests over the session's dimensions, facts and marts."""
+    """The 103 mart tests over the stored dimensions, facts and marts."""
     from souk.operators.suites import mart_suite
 
     return mart_suite(model(spark, extract_dir))
@@ -411,26 +411,37 @@ def export_seller_csv(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 # -- pipeline --------------------------------------------------------------------------
 
-def warehouse_refresh(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """The gated refresh of one extract of any size (no table may be empty),
-    run at the extract's analysis time."""
+def _refresh_inputs(spark: SparkSession, extract_dir: str) -> dict:
+    """The inputs to refresh one extract of any size (no table may be empty) at its analysis time."""
     from souk.operators.suites import DEFAULT_ROW_COUNT_BOUNDS
-    from souk.plans.refresh import warehouse_refresh as refresh
 
     raw = RawTables(spark, extract_dir)
-    run_ts = Model(raw).analysis_date.first()["analysis_date"]
-    any_size = dict.fromkeys(DEFAULT_ROW_COUNT_BOUNDS, (1, 2**63 - 1))
-    return refresh(raw, Warehouse.from_session(spark), run_ts, bounds=any_size)
+    return {"raw": raw, "warehouse": Warehouse.from_session(spark),
+            "run_ts": Model(raw).analysis_date.first()["analysis_date"],
+            "bounds": dict.fromkeys(DEFAULT_ROW_COUNT_BOUNDS, (1, 2**63 - 1))}
+
+
+def warehouse_refresh(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """The gated refresh of one extract, run at the extract's analysis time."""
+    from souk.plans.refresh import warehouse_refresh as refresh
+
+    return refresh(**_refresh_inputs(spark, extract_dir))
+
+
+def post_refresh_delivery(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Refresh, then publish the dashboard and hand over the seller alerts, here to a notifier that sends nothing."""
+    from souk.plans.delivery import refresh_and_deliver
+
+    return refresh_and_deliver(notify=lambda alerts: None, **_refresh_inputs(spark, extract_dir))
 
 
 def dashboard_datasets(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """Build the fourteen dashboard datasets from the session's marts and
+    """Build the fourteen dashboard datasets from the stored marts and
     publish them together as one payload version."""
-    import uuid
-
     from souk.plans.refresh import dashboard_datasets as build
 
-    return build(model(spark, extract_dir), Warehouse.from_session(spark), uuid.uuid4().hex)
+    m = model(spark, extract_dir)
+    return build(m, m.warehouse, m.version)
 
 
 def dashboard_payload_manifest(spark: SparkSession, extract_dir: str) -> DataFrame:

@@ -4,17 +4,16 @@
 every consumer of, say, ``fact_orders`` shares one DataFrame and Spark reuses
 its exchanges within a plan. With a ``Warehouse``, the layers named in
 ``materialize`` are written as new table versions and read back, which cuts
-the plan's lineage between layers and lets every later query scan the stored
-result instead of recomputing it.
+the plan's lineage between layers. A layer already stored at the model's
+version is scanned, and nothing below it is planned or computed again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ STAGING = ("stg_customers", "stg_sellers", "stg_geolocation", "stg_orders", "stg
 DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers", "dim_sellers_history")
 FACTS = ("fact_orders", "fact_reviews")
 MARTS = ("customer_summary", "rfm_scores", "cohort_retention", "seller_health")
-# Layers read by many reports; a shared model keeps them once per session.
+# Layers that many reports read.
 SHARED_LAYERS = ("stg_orders", "seller_snapshot", *DIMENSIONS, *FACTS, *MARTS)
 
 
@@ -39,7 +38,7 @@ class Model:
     def __init__(self, raw: RawTables, as_of: _dt.datetime | None = None,
                  warehouse: Warehouse | None = None, materialize: Iterable[str] = (),
                  version: str | None = None, snapshot: DataFrame | None = None,
-                 partitions: int | None = None, persist: Iterable[str] = ()):
+                 partitions: int | None = None):
         self.raw = raw
         self.spark = raw.spark
         self.as_of = as_of
@@ -48,14 +47,13 @@ class Model:
         self.version = version
         self._snapshot = snapshot
         self.partitions = partitions
-        self.persist = set(persist)
 
-    def _store(self, name: str, df: DataFrame) -> DataFrame:
-        if self.warehouse is not None and name in self.materialize:
-            return self.warehouse.write(df, name, self.version, reuse=self.version is not None)
-        if name in self.persist:
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
-        return df
+    def _store(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if self.warehouse is None or name not in self.materialize:
+            return build()
+        if self.version is not None and self.warehouse.written_path(name, self.version):
+            return self.warehouse.read(name, self.version)
+        return self.warehouse.write(build(), name, self.version)
 
     # -- staging -------------------------------------------------------------
     @cached_property
@@ -72,7 +70,7 @@ class Model:
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return self._store("stg_orders", S.stg_orders(self.raw.order_headers))
+        return self._store("stg_orders", lambda: S.stg_orders(self.raw.order_headers))
 
     @cached_property
     def stg_order_items(self) -> DataFrame:
@@ -97,34 +95,27 @@ class Model:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self._store("dim_customers", D.dim_customers(self.stg_customers, self.geo_centroids))
+        return self._store("dim_customers", lambda: D.dim_customers(self.stg_customers, self.geo_centroids))
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return self._store("dim_products", D.dim_products(self.stg_products))
+        return self._store("dim_products", lambda: D.dim_products(self.stg_products))
 
     @cached_property
     def seller_snapshot(self) -> DataFrame:
         """Seller history after folding every extract run, oldest first."""
         if self._snapshot is not None:
             return self._snapshot
-        staged = H.stage_extracts(self.raw.seller_extracts)
-        writer = None
-        if self.warehouse is not None and "seller_snapshot" in self.materialize:
-            def writer(hist: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-                return self.warehouse.write(hist, "seller_snapshot",
-                                            f"{self.version or 'run'}-{run_ts:%Y%m%dT%H%M%S}",
-                                            reuse=self.version is not None)
-        return self._store("seller_snapshot", H.fold_extracts(staged, writer=writer))
+        return self._store("seller_snapshot", lambda: H.fold_extracts(H.stage_extracts(self.raw.seller_extracts)))
 
     @cached_property
     def dim_sellers(self) -> DataFrame:
-        return self._store("dim_sellers", D.dim_sellers(self.seller_snapshot, self.geo_centroids))
+        return self._store("dim_sellers", lambda: D.dim_sellers(self.seller_snapshot, self.geo_centroids))
 
     @cached_property
     def dim_sellers_history(self) -> DataFrame:
         return self._store("dim_sellers_history",
-                           D.dim_sellers_history(self.seller_snapshot, self.geo_centroids))
+                           lambda: D.dim_sellers_history(self.seller_snapshot, self.geo_centroids))
 
     # -- facts and clock -------------------------------------------------------
     @cached_property
@@ -133,12 +124,12 @@ class Model:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return self._store("fact_orders", D.fact_orders(
+        return self._store("fact_orders", lambda: D.fact_orders(
             self.stg_order_items, self.stg_orders, self.order_payment_totals))
 
     @cached_property
     def fact_reviews(self) -> DataFrame:
-        return self._store("fact_reviews", D.fact_reviews(self.stg_order_reviews, self.stg_orders))
+        return self._store("fact_reviews", lambda: D.fact_reviews(self.stg_order_reviews, self.stg_orders))
 
     @cached_property
     def analysis_date(self) -> DataFrame:
@@ -153,21 +144,21 @@ class Model:
     # -- marts -------------------------------------------------------------------
     @cached_property
     def customer_summary(self) -> DataFrame:
-        return self._store("customer_summary", M.customer_summary(
+        return self._store("customer_summary", lambda: M.customer_summary(
             self.fact_orders, self.fact_reviews, self.dim_customers, self.clock))
 
     @cached_property
     def rfm_scores(self) -> DataFrame:
-        return self._store("rfm_scores", M.rfm_scores(
+        return self._store("rfm_scores", lambda: M.rfm_scores(
             self.fact_orders, self.dim_customers, self.clock, self.partitions))
 
     @cached_property
     def cohort_retention(self) -> DataFrame:
-        return self._store("cohort_retention", M.cohort_retention(self.fact_orders, self.dim_customers))
+        return self._store("cohort_retention", lambda: M.cohort_retention(self.fact_orders, self.dim_customers))
 
     @cached_property
     def seller_health(self) -> DataFrame:
-        return self._store("seller_health", M.seller_health(
+        return self._store("seller_health", lambda: M.seller_health(
             self.fact_orders, self.fact_reviews, self.dim_sellers, self.clock))
 
     def table(self, name: str) -> DataFrame:

@@ -71,14 +71,20 @@ def _record_stage(spark: SparkSession, wh: Warehouse, stage: str, version: str,
     return row
 
 
+def run_version(raw: RawTables, run_ts: _dt.datetime, as_of: _dt.datetime | None = None,
+                bounds: Mapping[str, tuple[int, int]] | None = None) -> str:
+    """The version of all tables that a refresh with these inputs writes."""
+    inputs = hashlib.md5(repr((raw.fingerprint(), sorted((bounds or {}).items()))).encode()).hexdigest()
+    return run_ts.strftime("%Y%m%dT%H%M%S") + f"-{inputs}" + ("" if as_of is None else as_of.strftime("-asof%Y%m%dT%H%M%S"))
+
+
 def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime,
                       as_of: _dt.datetime | None = None,
                       bounds: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
     """Run the gated refresh; one row per stage: ``stage, status, checks_failed``."""
     spark = raw.spark
     wh = warehouse
-    inputs = hashlib.md5(repr((raw.fingerprint(), sorted((bounds or {}).items()))).encode()).hexdigest()
-    version = run_ts.strftime("%Y%m%dT%H%M%S") + f"-{inputs}" + ("" if as_of is None else as_of.strftime("-asof%Y%m%dT%H%M%S"))
+    version = run_version(raw, run_ts, as_of, bounds)
     rows: list[tuple[str, str, int]] = []
 
     def done(stage: str) -> bool:

@@ -114,6 +114,13 @@ class RawTables:
         found = reduce(DataFrame.unionByName, map(rows, RAW_TABLES)).collect()  # one row per table
         return hashlib.md5(repr(sorted(map(tuple, found))).encode()).hexdigest()
 
+    def files_digest(self) -> str:
+        """A digest of the extract's file names, sizes and times; the files themselves are not opened."""
+        paths = [os.path.join(self.directory, f"{t}.parquet") for t in RAW_TABLES]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        row = F.xxhash64("path", "length", F.col("modificationTime").cast("double")).cast("decimal(38,0)")
+        return hashlib.md5(repr(tuple(files.agg(F.count(F.lit(1)), F.sum(row)).first())).encode()).hexdigest()
+
     def replace(self, **frames: DataFrame) -> "RawTables":
         out = RawTables(self.spark, self.directory, **self._frames)
         out._frames.update(frames)

@@ -38,9 +38,6 @@ _CATALOG_SCHEMA = T.StructType([
 ])
 
 
-_OPEN: dict[tuple[int, str], "Warehouse"] = {}
-
-
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -50,16 +47,15 @@ class Warehouse:
 
     @classmethod
     def from_session(cls, spark: SparkSession, name: str = "souk") -> "Warehouse":
-        """The warehouse named by ``spark.souk.warehouse``, else one under the
-        session's SQL warehouse folder; one instance per session and root, so
-        the catalog is listed once and then kept current in memory."""
+        """The warehouse named by ``spark.souk.warehouse``. A local session
+        without that setting gets one under its SQL warehouse folder; a
+        cluster must name a folder that all its machines share."""
         root = spark.conf.get(WAREHOUSE_CONF, None)
         if not root:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError(f"set {WAREHOUSE_CONF} to a folder that all executors share")
             root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), name)
-        key = (id(spark), root)
-        if key not in _OPEN:
-            _OPEN[key] = cls(spark, root)
-        return _OPEN[key]
+        return cls(spark, root)
 
     # -- catalog -------------------------------------------------------------
     def _entries(self) -> list[dict]:

@@ -101,3 +101,19 @@ def test_changes_agree_with_the_folded_history(spark, scale):
             assert r.inserted + r.returned + r.moved == started.get(r.extracted_at, 0)
             assert r.moved + r.closed == ended.get(r.extracted_at, 0)
     assert changes[-1].open_after == ended[None]
+
+
+def test_one_window_equals_run_by_run_folds(spark):
+    """Made-up sellers that move, vanish, come back, and lose a city."""
+    runs = [dt.datetime(2018, 1, day) for day in range(1, 7)]
+    seen = {"a": "xxyyxx", "b": "x.x.xx", "c": "..xxx.", "d": "x-x--y", "e": ".....x"}
+    rows = [(t, k, None if v[i] == "-" else v[i]) for k, v in seen.items() for i, t in enumerate(runs) if v[i] != "."]
+    staged = spark.createDataFrame(rows, "extracted_at timestamp_ntz, seller_id string, city string")
+    stepwise = None
+    for t in runs:
+        stepwise = scd2_snapshot(stepwise, staged.where(F.col("extracted_at") == F.lit(t).cast("timestamp_ntz")), "seller_id", ["city"], t)
+    want = sorted(map(tuple, stepwise.collect()), key=repr)
+    assert sorted(map(tuple, fold_extracts(staged, check_cols=["city"]).collect()), key=repr) == want
+    half = fold_extracts(staged.where("extracted_at < '2018-01-04'"), check_cols=["city"])
+    later = fold_extracts(staged, check_cols=["city"], history=half, applied=set(runs[:3]))
+    assert sorted(map(tuple, later.collect()), key=repr) == want

@@ -28,7 +28,7 @@ def test_matches_brute_force(spark):
     ]
     facts = spark.createDataFrame(facts_rows, "order_item_sk string, order_id string, order_item_id long, "
                                               "seller_id string, order_purchase_timestamp timestamp_ntz")
-    got = sorted((r.order_item_sk, r.scd_id) for r in point_in_time_join(facts, history, salt_buckets=4).collect())
+    got = sorted((r.order_item_sk, r.scd_id) for r in point_in_time_join(facts, history).collect())
     want = sorted(
         (sk, v[0]) for sk, _, _, seller, ts in facts_rows if ts is not None
         for v in versions if v[1] == seller and v[5] <= ts and (v[6] is None or ts < v[6])
