@@ -130,7 +130,7 @@ def _row_level(check: Check) -> tuple[Column, Column]:
         return f, f == 0
     if check.test in ("accepted_values", "in_set"):
         bad = c.isNotNull() & ~c.isin(*check.values)
-        if check.mostly >= 1.0:
+        if check.test == "accepted_values":  # failures are values; for 'in_set' they are rows, which one pass counts
             f = F.count_distinct(F.when(bad, c))
             return f, f == 0
         f = F.count_if(bad)
@@ -177,10 +177,11 @@ def _unique(table: DataFrame, ch: Check) -> DataFrame:
 
 def _relationship(table: DataFrame, parent: DataFrame, ch: Check) -> DataFrame:
     key = ch.columns[0]
-    child = table.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull())
+    # Rows are counted per key before the join, so a frequent key is one row there.
+    child = table.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).groupBy("_k").agg(F.count(F.lit(1)).alias("_rows"))
     par = parent.select(F.col(ch.parent_column).alias("_k"))
     orphans = child.join(par, "_k", "left_anti")
-    return _one(ch, orphans.agg(F.count(F.lit(1)).alias("failures")))
+    return _one(ch, orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures")))
 
 
 def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -96,17 +96,30 @@ def _ols(y: str, x: str) -> tuple[Column, Column]:
 
 def kpi_overview(m, excluded_orders: Sequence[str] = ()) -> DataFrame:
     """Orders, persons, revenue, mean line price, late % and mean review over
-    sold lines joined to customers, repeated once per valid review."""
-    sold = sold_rows(m.fact_orders, excluded_orders).join(
-        m.dim_customers.select("customer_id", "customer_unique_id"), "customer_id")
-    rows = with_valid_reviews(sold, m.fact_reviews)
-    return rows.agg(
+    sold lines joined to customers, repeated once per valid review.
+
+    Lines and reviews are summed up per order first and then weighted by each
+    other's number, so no line is really repeated.
+    """
+    day = F.to_date("order_purchase_timestamp")
+    orders = sold_rows(m.fact_orders, excluded_orders).join(
+        m.dim_customers.select("customer_id", "customer_unique_id"), "customer_id",
+    ).groupBy("order_id", "customer_unique_id", day.alias("_day")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.count_if("is_late").alias("_late"),
+        F.sum("price").alias("_price"), F.count("price").alias("_prices"))
+    reviews = m.fact_reviews.groupBy("order_id", F.to_date("review_creation_date").alias("_created")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("review_score").alias("_score"), F.count("review_score").alias("_scores"))
+    valid = orders.select("order_id", "_day").distinct().join(reviews, "order_id").where("_created >= _day").groupBy("order_id", "_day").agg(
+        *[F.sum(c).alias(c) for c in ("_n", "_score", "_scores")])
+    times = F.coalesce("_n", F.lit(1))
+    price, prices = F.sum(F.col("_price") * times), F.sum(F.col("_prices") * times)
+    return orders.join(valid, ["order_id", "_day"], "left").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("customer_unique_id").alias("unique_customers"),
-        _round0(F.sum("price")).alias("total_revenue"),
-        money_mean(F.sum("price"), F.count("price"), 2).alias("avg_order_value"),
-        half_up(F.count_if("is_late") * 100, F.count(F.lit(1)), 1).alias("late_pct"),
-        half_up(F.sum("review_score"), F.count("review_score"), 2).alias("avg_review_score"),
+        _round0(price).alias("total_revenue"),
+        money_mean(price, prices, 2).alias("avg_order_value"),
+        half_up(F.sum(F.col("_late") * times) * 100, F.sum(F.col("_lines") * times), 1).alias("late_pct"),
+        half_up(F.sum(F.col("_score") * F.col("_lines")), F.sum(F.col("_scores") * F.col("_lines")), 2).alias("avg_review_score"),
     )
 
 
