@@ -27,8 +27,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines that ten or more of them share; those that had no other lines go."""
-    kept = drop_shared_lines(docs).where("n_dropped < n_lines")
+    """One document, the lowest doc_id, of each distinct text, without lines that ten or more of them share.
+
+    Copies of a text would otherwise make all its lines look like boilerplate.
+    A text that has no other lines stays whole, and of near copies one does.
+    """
+    text = F.xxhash64("text").alias("text_key")
+    repeated = docs.groupBy(text).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = docs.select("doc_id", text).join(repeated, "text_key").where("doc_id > first").select("doc_id")
+    kept = drop_shared_lines(docs.join(copies, "doc_id", "left_anti"), keep_one=True)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

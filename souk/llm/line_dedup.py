@@ -16,7 +16,7 @@ def line_keys(text: Column) -> Column:
     return F.transform(keys, lambda key: F.when(key != "", F.xxhash64(key)))
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_documents: int = 10, keep_one: bool = False) -> DataFrame:
     """Remove every line whose key is found in at least ``min_documents`` documents.
 
     Returns the rows of ``docs`` with all their columns; text holds the lines
@@ -25,6 +25,10 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     which always stays; a text that loses all its lines becomes empty. Each
     row counts as a document, so repeated rows share all their lines.
 
+    With ``keep_one``, no line is lost everywhere: of the documents that share
+    a line, one keeps its whole text, and so does every document that would be
+    left without any text.
+
     Only hashes are exploded and counted. A line that is in many documents
     leaves each task once, as a sum. The shared keys are then gathered by
     document, and the texts are joined with them once.
@@ -32,13 +36,21 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     row = F.xxhash64("doc_id", "text")
     keyed = docs.select(row.alias("row"), F.explode(F.array_compact(F.array_distinct(line_keys(text)))).alias("key"))
-    shared = keyed.groupBy("key").count().where(F.col("count") >= min_documents).select("key")
-    per_row = keyed.join(shared, "key", "left_semi").groupBy(F.col("row").alias("_row")).agg(F.collect_set("key").alias("_shared"))
+    if keep_one:
+        shared = keyed.groupBy("key").agg(F.count("*").alias("count"), F.min("row").alias("keeper")).where(F.col("count") >= min_documents).select("key", "keeper")
+        per_row = keyed.join(shared, "key").groupBy(F.col("row").alias("_row")).agg(F.collect_set("key").alias("_shared"), F.max(F.col("row") == F.col("keeper")).alias("keeps"))
+        per_row = per_row.where("NOT keeps").drop("keeps")
+    else:
+        shared = keyed.groupBy("key").count().where(F.col("count") >= min_documents).select("key")
+        per_row = keyed.join(shared, "key", "left_semi").groupBy(F.col("row").alias("_row")).agg(F.collect_set("key").alias("_shared"))
     parts = F.arrays_zip(F.split(text, "\n").alias("line"), line_keys(text).alias("key"))
     stays = F.filter(parts, lambda p: ~F.coalesce(F.array_contains(F.col("_shared"), p["key"]), F.lit(False)))
+    changes = F.col("_shared").isNotNull()
+    if keep_one:
+        changes &= F.exists(stays, lambda p: p["key"].isNotNull())
     return (
         docs.join(per_row, row == F.col("_row"), "left")
-        .withColumn("_stays", F.when(F.col("_shared").isNotNull(), F.transform(stays, lambda p: p["line"])))
+        .withColumn("_stays", F.when(changes, F.transform(stays, lambda p: p["line"])))
         .withColumn("n_lines", F.length(text).cast("bigint") - F.length(F.translate(text, "\n", "")) + 1)
         .withColumn("n_dropped", F.when(F.col("_stays").isNull(), 0).otherwise(F.col("n_lines") - F.size("_stays")).cast("bigint"))
         .withColumn("text", F.when(F.col("_stays").isNull(), text).otherwise(F.array_join("_stays", "\n")))

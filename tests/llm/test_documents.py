@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from souk.llm import benchmark_matches, line_dedup, lm_scoring, near_duplicates, packing, quality_classifier, quality_rules, toxicity
 from souk.llm.text_arrays import slices
 from souk.llm.tokens import encoder
@@ -162,3 +163,16 @@ def test_nearest_examples_are_exact():
     full = np.zeros((500, 40))
     full[vectors[0], vectors[1]] = vectors[2]
     assert np.allclose(close, -np.sort(-(full @ full.T), 1)[:, :7])
+
+
+def test_copies_are_no_boilerplate(spark):
+    # Made up for the test: copies, near copies with a line of their own, pages with a shared menu, and a text of shared lines only.
+    body = "\n".join(f"sentence {k} of the copied text" for k in range(5))
+    near = "\n".join(f"sentence {k} of the varied text" for k in range(5))
+    rows = [(k, f"{body}\n\nend") for k in range(12)] + [(k, f"{near}\nown line {k}") for k in range(20, 32)]
+    rows += [(k, f"Home\nLogin\npage {k}") for k in range(40, 60)] + [(70, "Login\n\nHome")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("n_chars", F.length("text"))
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_boilerplate(spark, docs, "").collect()}
+    assert {k: t for k, t in got.items() if k < 20} == {0: rows[0][1]}
+    assert sorted(t.count("\n") for k, t in got.items() if 20 <= k < 40) == [0] * 11 + [5]
+    assert sum("Home" in t for k, t in got.items() if 40 <= k < 60) <= 1 and got[70] == "Login\n\nHome"
