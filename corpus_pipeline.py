@@ -21,8 +21,10 @@ from souk.llm.shared import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    """Documents that the quality classifier accepts; all, if none has a label to learn from."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality IS NOT NULL")
+    if docs.join(labels, "doc_id", "left_semi").isEmpty():
+        return docs
     return docs.join(score_quality(docs, labels, F.lit(False)).where("predicted = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -176,3 +176,9 @@ def test_copies_are_no_boilerplate(spark):
     assert {k: t for k, t in got.items() if k < 20} == {0: rows[0][1]}
     assert sorted(t.count("\n") for k, t in got.items() if 20 <= k < 40) == [0] * 11 + [5]
     assert sum("Home" in t for k, t in got.items() if 40 <= k < 60) <= 1 and got[70] == "Login\n\nHome"
+
+
+def test_without_quality_labels_all_documents_stay(spark, docs, tmp_path):
+    labels = spark.createDataFrame([(4, None, 0), (999, 1, 0)], "doc_id bigint, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == len(TEXTS)
