@@ -18,25 +18,41 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*(?:"[^"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-_START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(\d{1,9})""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=][^\s>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
+_HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 #: Elements without content, elements whose content is no markup, and elements that browsers don't show.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title noscript iframe".split())
-UNSEEN = set("head script style template title noscript iframe object svg canvas audio video datalist select".split())
+UNSEEN = set("head script style template title noscript iframe object canvas audio video datalist defs symbol desc metadata".split())
 #: Line breaks around block elements; two leave an empty line.
-BREAKS = dict.fromkeys("address article aside body caption dd details div dt fieldset figcaption footer form header html li main nav section summary tr thead tbody tfoot".split(), 1) | dict.fromkeys("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split(), 2)
+BREAKS = dict.fromkeys("address article aside body caption dd details div dt fieldset figcaption footer form header html li main nav section summary text tr thead tbody tfoot".split(), 1) | dict.fromkeys("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split(), 2)
 #: A line break of its own: unlike the breaks around blocks, several in a row add up.
 FEED = 0
 #: Start tags that end an open element, and the elements that keep it open.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
-        "tr": ({"tr"}, {"table"}), "tbody": ({"thead", "tbody"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}), "body": ({"head"}, set())}
+        "tr": ({"tr"}, {"table"}), "tbody": ({"thead", "tbody"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}), "body": ({"head"}, set()),
+        "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"})}
+#: States of an option.
+SELECTED, DISABLED = 1, 2
 #: Wider cells aren't padded, nor are columns made as wide as they are.
 WIDEST_CELL = 60
 #: Lists inside more lists than this are not indented further.
 DEEPEST_LIST = 8
 
 
+def _attributes(tag: str) -> dict[str, str]:
+    """Names, in lower case, and values of a tag's attributes; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _number(value: str | None) -> int | None:
+    digits = re.match(r"\s*(\d{1,9})", value or "")
+    return int(digits[1]) if digits else None
+
+
 class _Element:
     __slots__ = ("tag", "parts", "hidden", "rows", "number", "depth", "plain")
 
@@ -45,7 +61,8 @@ class _Element:
         #: Whether line feeds and spaces are kept, as inside pre.
         self.plain = plain
         self.parts = [] if parts is None else parts
-        self.rows: list[list[str]] = []
+        #: A table's cells; of a select, each option's state and text.
+        self.rows: list[list] = []
         self.number = 0
 
     def text(self) -> str:
@@ -76,6 +93,14 @@ def _table(rows: list[list[str]]) -> str:
     return "\n".join("  ".join(c.ljust(width[k]) for k, c in enumerate(r)).rstrip() for r in rows)
 
 
+def _shown_options(select: _Element) -> list[str | int]:
+    """All options of a list box; of a closed menu the last selected one, or else the first that can be chosen."""
+    if select.number:
+        return [part for _, text in select.rows for part in (1, text, 1)]
+    chosen = [text for state, text in select.rows if state == SELECTED][-1:] or [text for state, text in select.rows if state != DISABLED][:1]
+    return list(chosen)
+
+
 def _close(stack: list[_Element]) -> None:
     """End the innermost element and hand what it shows to its parent."""
     own = stack.pop()
@@ -88,6 +113,13 @@ def _close(stack: list[_Element]) -> None:
             home.rows = home.rows or [[]]
             home.rows[-1].append(" ".join(own.text().split()))
             return
+    if own.tag == "option":
+        home = next((e for e in reversed(stack) if e.tag == "select"), None)
+        if home is not None:
+            home.rows.append([own.number, own.text()])
+            return
+    if own.tag == "select":
+        own.parts = _shown_options(own)
     breaks = BREAKS.get(own.tag, 0)
     if own.tag == "table" and own.rows:
         own.parts += [1, _table([r for r in own.rows if r] or [[""]])]
@@ -144,9 +176,11 @@ def visible_text(html: str) -> str:
         if name in VOID:
             top.parts += [BREAKS[name]] if name in BREAKS else []
             continue
+        if (name == "svg" or opened["svg"]) and tag[3].endswith("/"):
+            continue
         ends, keeps = ENDS.get(name, (set(), set()))
         if name in BREAKS and name not in ENDS:
-            ends, keeps = {"p"}, {"td", "th", "li", "div", "table", "button", "object"}
+            ends, keeps = {"p"}, {"td", "th", "li", "div", "table", "button", "object", "svg"}
         for k in range(len(stack) - 1, 0, -1) if any(opened[e] for e in ends) else ():
             if stack[k].tag in keeps:
                 break
@@ -159,13 +193,18 @@ def visible_text(html: str) -> str:
             home = next((e for e in reversed(stack) if e.tag == "table"), None)
             if home is not None:
                 home.rows.append([])
-        hidden = top.hidden or name in UNSEEN or bool(_HIDDEN.search(tag[3])) or (top.tag == "details" and name != "summary" and top.number == 1)
-        inline = not hidden and name not in BREAKS and name not in ("td", "th")
+        given = _attributes(tag[3]) if tag[3] else {}
+        hidden = top.hidden or name in UNSEEN or "hidden" in given or bool(_HIDDEN.search(given.get("style", ""))) or (top.tag == "details" and name != "summary" and top.number == 1)
+        inline = not hidden and name not in BREAKS and name not in ("td", "th", "select", "option")
         own = _Element(name, hidden, top.depth + (name in ("ul", "ol")), top.plain or name == "pre", top.parts if inline else None)
         if name == "details":
-            own.number = int(not re.search(r"(?:^|\s)open(?:[\s=/]|$)", tag[3], re.I))
-        if name == "ol" and (start := _START.search(tag[3])):
-            own.number = int(start[1]) - 1
+            own.number = int("open" not in given)
+        if name == "ol" and (start := _number(given.get("start"))) is not None:
+            own.number = start - 1
+        if name == "select":
+            own.number = int("multiple" in given or (_number(given.get("size")) or 1) > 1)
+        if name == "option":
+            own.number = SELECTED if "selected" in given else DISABLED if "disabled" in given else 0
         stack.append(own)
         opened[name] += 1
         if name in RAW:

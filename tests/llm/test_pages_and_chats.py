@@ -17,6 +17,18 @@ def test_layout_of_pages():
     assert visible_text("x < y <unclosed") == "x < y <unclosed" and visible_text("</p></div>z") == "z"
 
 
+def test_attribute_values_hide_nothing():
+    assert visible_text("""<body class="x hidden y"><a title="the hidden cost">a</a> <i data-note='style="display:none"'>b</i><b HIDDEN>c</b><b style="color:red; display: none">d</b>""") == "a b"
+    assert visible_text("<details title='an open door'><summary>a</summary>b</details><ol data-x=' start=5'><li>c</ol>") == "a\n\n1. c"
+
+
+def test_charts_and_menus_show_text():
+    assert visible_text("<p>Sales <svg><title>t</title><defs/><rect x='1'/><text>Jan</text><text>Feb</text></svg> end") == "Sales\nJan\nFeb\nend"
+    assert visible_text("Size <select><option>S<option selected>M</option><option>L</select> now") == "Size M now"
+    assert visible_text("<select><option disabled>-<option>S<option>M</select>") == "S"
+    assert visible_text("<select multiple><optgroup><option>S<optgroup><option>M</select>") == "S\nM"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<b>" * 3000 + "deep")], "page_id bigint, html string").withColumn("text", F.lit("old"))
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == ["", "", "deep"]
