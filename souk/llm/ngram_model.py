@@ -57,7 +57,8 @@ def discounts(n: dict[str, int]) -> np.ndarray:
     if not all((n1, n2, n3, n4)):
         return np.array([0, 0.5, 1, 1.5])
     y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
+    found = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
+    return found if found[1:].all() else np.array([0, 0.5, 1, 1.5])  # without a discount, nothing is left for unseen symbols
 
 
 @dataclass

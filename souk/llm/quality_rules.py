@@ -1,7 +1,7 @@
 """Rules that drop documents which don't read like text.
 
 Simple counts find very short and repetitive documents. What is left is held
-against a character model of the whole corpus: documents whose perplexity lies
+against a character model of other documents: those whose perplexity lies
 far above or below what is usual in their language are dropped as well. High
 values mean garbled text, low ones generated filler.
 """
@@ -9,6 +9,7 @@ values mean garbled text, low ones generated filler.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ def _counts(texts) -> dict[str, np.ndarray]:
     }
 
 
-def judge_documents(docs: DataFrame, order: int = 5, width: float = 8.0, ranges: int | None = None) -> DataFrame:
+def judge_documents(docs: DataFrame, order: int = 5, width: float = 6.0, ranges: int | None = None) -> DataFrame:
     """Count, measure and judge every text of ``docs`` (doc_id, text, lang; more columns are ignored).
 
     Columns: doc_id, lang, the counts, base_failed (under 50 words, or over
@@ -58,25 +59,33 @@ def judge_documents(docs: DataFrame, order: int = 5, width: float = 8.0, ranges:
     that pass the counts; the usual spread is half the range of the middle
     half, at least 0.01. A null language is one of its own. A null text has no
     words and fails; repeated rows are judged alike.
+
+    Texts are dealt into two halves by their hash, and each half is measured by
+    the model of the other, so that neither a text nor its exact copies make it
+    look likely.
     """
     spark = docs.sparkSession
     folder = f"{shared_folder(spark)}/characters-{uuid.uuid4().hex}"
     rows = docs.select("doc_id", "text", "lang")
+    halves = [rows.where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(2)) == k) for k in (0, 1)]
 
     def seen(batches):
         for _, texts in slices(batches):
             yield {"event": events(byte_values()[texts.data], texts.offset, order)[0]}
 
-    model, _ = train(rows.select("text"), seen, order, folder, ranges or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    models = [train(half.select("text"), seen, order, f"{folder}/{k}", ranges)[0] for k, half in enumerate(halves)]
 
-    def measured(batches):
+    def measured(model, batches):
         for batch, texts in slices(batches):
             score = model.score(byte_values()[texts.data], texts.offset)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "lang": batch.column("lang")} | {k: v.astype(np.int64) for k, v in _counts(texts).items()}
                                   | {"log_perplexity": -score * np.log(10) / (np.diff(texts.offset) + 1)})
 
     kinds = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", "lang")]
-    found = stored(rows.mapInArrow(measured, ", ".join([*kinds, *(f"{c} bigint" for c in COUNTS), "log_perplexity double"])), "measured")
+    columns = ", ".join([*kinds, *(f"{c} bigint" for c in COUNTS), "log_perplexity double"])
+    first, second = (half.mapInArrow(partial(measured, model), columns) for half, model in zip(halves, reversed(models)))
+    found = stored(first.union(second), "measured")
     found = found.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     q = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75])
     spread = width * F.greatest((F.col("q")[2] - F.col("q")[0]) / 2, F.lit(0.01))

@@ -182,3 +182,12 @@ def test_without_quality_labels_all_documents_stay(spark, docs, tmp_path):
     labels = spark.createDataFrame([(4, None, 0), (999, 1, 0)], "doc_id bigint, quality int, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == len(TEXTS)
+
+
+def test_junk_does_not_vouch_for_itself(spark):
+    # Made up for the test: prose of few words, and one text of random letters.
+    r = np.random.default_rng(4)
+    rows = [(k, " ".join(r.choice("the rain falls on green hills while people walk home".split(), 80)), "en") for k in range(60)]
+    rows.append((99, " ".join("".join(r.choice(list("bcdfghjklmnpqrstvwxz"), 6)) for _ in range(80)), "en"))
+    got = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), ranges=4).toPandas().set_index("doc_id")
+    assert not got.base_failed[99] and not got.kept[99] and got.log_perplexity[99] > 2 * got.log_perplexity.drop(99).max()
