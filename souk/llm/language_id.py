@@ -118,7 +118,8 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     for size in range(ORDER - 1, 0, -1):
         shorter = F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1)).alias("gram")
         levels.append(stored(levels[-1].groupBy("lang", shorter).agg(F.count("*").alias("n")), f"grams-{size}"))
-    below = levels[-1].groupBy("lang").agg((1 / (F.count("*") + 1)).alias("below"))
+    # Tables of one row a language are stored first: their size is then known, and joins with them need no shuffle by language.
+    below = stored(levels[-1].groupBy("lang").agg((1 / (F.count("*") + 1)).alias("below")), "unseen")
     out = [below.select("lang", F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("gram"), (-F.log("below")).alias("nats"))]
     for size, level in enumerate(reversed(levels), 1):
         # What is taken from counts of one, two and more, by how many grams of the language are that rare.
@@ -126,7 +127,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         y = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
         taken = [F.coalesce(k - (k + 1) * y * F.try_divide(F.col(f"n{k + 1}"), F.col(f"n{k}")), F.lit(k / 2)) for k in (1, 2, 3)]
         taken = [F.when((d > 0) & (d < k), d).otherwise(F.lit(k / 2)).alias(f"d{k}") for k, d in enumerate(taken, 1)]
-        level = level.join(rare.select("lang", *taken), "lang").withColumn("taken", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3")))
+        level = level.join(stored(rare.select("lang", *taken), f"discounts-{size}"), "lang").withColumn("taken", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3")))
         level = level.withColumn("context", F.shiftrightunsigned("gram", BITS))
         context = level.groupBy("lang", "context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("freed"))
         out.append(context.select("lang", F.lit(-size).alias("kind"), F.col("context").alias("gram"), (-F.log("freed")).alias("nats")))
