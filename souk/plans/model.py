@@ -11,10 +11,11 @@ version is scanned, and nothing below it is planned or computed again.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions.columns import ntz_literal
@@ -23,15 +24,22 @@ from souk.operators import marts as M
 from souk.operators import staging as S
 from souk.operators import star as D
 from souk.sources.raw import RawTables
-from souk.sources.warehouse import Warehouse
+from souk.sources.warehouse import Buckets, Warehouse
 
 STAGING = ("stg_customers", "stg_sellers", "stg_geolocation", "stg_orders", "stg_order_items",
            "stg_order_payments", "stg_order_reviews", "stg_products")
 DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers", "dim_sellers_history")
 FACTS = ("fact_orders", "fact_reviews")
 MARTS = ("customer_summary", "rfm_scores", "cohort_retention", "seller_health")
-# Layers that many reports read.
-SHARED_LAYERS = ("stg_orders", "seller_snapshot", *DIMENSIONS, *FACTS, *MARTS)
+# Tables with an order_id. Stored in as many buckets of it each, they are joined without a shuffle.
+BY_ORDER = ("stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews", *FACTS)
+# Layers that many reports read, and what the facts are joined from.
+SHARED_LAYERS = (*BY_ORDER, "seller_snapshot", *DIMENSIONS, *MARTS)
+
+
+def order_buckets(spark: SparkSession) -> Buckets:
+    """Buckets for tables of ``BY_ORDER``: ``spark.souk.buckets``, else as many as shuffle partitions."""
+    return Buckets("order_id", int(spark.conf.get("spark.souk.buckets", spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 class Model:
@@ -53,7 +61,16 @@ class Model:
             return build()
         if self.version is not None and self.warehouse.written_path(name, self.version):
             return self.warehouse.read(name, self.version)
-        return self.warehouse.write(build(), name, self.version)
+        return self.warehouse.write(build(), name, self.version, buckets=order_buckets(self.spark) if name in BY_ORDER else None)
+
+    @cached_property
+    def _order_tables(self) -> dict[str, DataFrame]:
+        """The order-level staging tables. If they are kept, all four are stored at once."""
+        tables = {"stg_orders": S.stg_orders(self.raw.order_headers), "stg_order_items": S.stg_order_items(self.raw.order_items),
+                  "stg_order_payments": S.stg_order_payments(self.raw.order_payments), "stg_order_reviews": S.stg_order_reviews(self.raw.order_reviews)}
+        if self.warehouse is None or not self.materialize.issuperset(tables):
+            return tables
+        return self.warehouse.write_all(tables, self.version or uuid.uuid4().hex, dict.fromkeys(tables, order_buckets(self.spark)))
 
     # -- staging -------------------------------------------------------------
     @cached_property
@@ -70,19 +87,19 @@ class Model:
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return self._store("stg_orders", lambda: S.stg_orders(self.raw.order_headers))
+        return self._order_tables["stg_orders"]
 
     @cached_property
     def stg_order_items(self) -> DataFrame:
-        return S.stg_order_items(self.raw.order_items)
+        return self._order_tables["stg_order_items"]
 
     @cached_property
     def stg_order_payments(self) -> DataFrame:
-        return S.stg_order_payments(self.raw.order_payments)
+        return self._order_tables["stg_order_payments"]
 
     @cached_property
     def stg_order_reviews(self) -> DataFrame:
-        return S.stg_order_reviews(self.raw.order_reviews)
+        return self._order_tables["stg_order_reviews"]
 
     @cached_property
     def stg_products(self) -> DataFrame:

@@ -33,7 +33,7 @@ from souk.operators import reports as R
 from souk.operators.anomalies import anomaly_report
 from souk.operators.history import RejectedRun, fold_extracts, stage_extracts
 from souk.operators.suites import mart_suite, raw_suite, raw_summary, staging_suite
-from souk.plans.model import DIMENSIONS, FACTS, MARTS, STAGING, Model
+from souk.plans.model import BY_ORDER, DIMENSIONS, FACTS, MARTS, STAGING, Model, order_buckets
 from souk.sources.raw import RawTables
 from souk.sources.warehouse import Warehouse
 
@@ -115,7 +115,7 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
     staged: dict[str, DataFrame] = {}
     if ok:
         base = Model(raw)
-        staged = wh.write_all({t: getattr(base, t) for t in STAGING}, version)
+        staged = wh.write_all({t: getattr(base, t) for t in STAGING}, version, dict.fromkeys(BY_ORDER, order_buckets(spark)))
         if not done("staging"):
             ok = gate("staging", staging_suite(_Stored(staged)), list(STAGING))
         else:

@@ -13,6 +13,10 @@ replacing a table means publishing a newer version. This gives
 The catalog itself is a small Parquet table of one row per write or
 publication, appended to with Spark, so the warehouse works on any file
 system Spark can write to.
+
+A table can be stored in buckets of one column: rows with equal values lie in
+the same file, and joins and aggregates on that column read bucket by bucket
+instead of shuffling the table again.
 """
 
 from __future__ import annotations
@@ -20,11 +24,12 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from collections.abc import Mapping
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 WAREHOUSE_CONF = "spark.souk.warehouse"
 
@@ -35,9 +40,18 @@ _CATALOG_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("recorded_at", T.TimestampNTZType()),
     T.StructField("seq", T.LongType()),
+    T.StructField("bucket_column", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
 ])
 
 
+class Buckets(NamedTuple):
+    """Into how many files a table is dealt, by a hash of which column."""
+
+    column: str
+    number: int
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -67,24 +81,29 @@ class Warehouse:
             self._cache = sorted((r.asDict() for r in rows), key=lambda e: (e["recorded_at"], e["seq"]))
         return self._cache
 
-    def _record(self, table: str, version: str, path: str, status: str) -> None:
-        self._record_all([(table, version, path, status)])
+    def _record(self, table: str, version: str, path: str, status: str, buckets: Buckets | None = None) -> None:
+        self._record_all([(table, version, path, status, buckets)])
 
-    def _record_all(self, items: list[tuple[str, str, str, str]]) -> None:
+    def _record_all(self, items: list[tuple[str, str, str, str, Buckets | None]]) -> None:
         """Append catalog rows as one file, so they appear together or not at all."""
         entries = self._entries()
         seq = (entries[-1]["seq"] + 1) if entries else 0
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, v, p, st, now, seq + i) for i, (t, v, p, st) in enumerate(items)]
+        rows = [(t, v, p, st, now, seq + i, *(buckets or (None, None))) for i, (t, v, p, st, buckets) in enumerate(items)]
         # A folder of its own: appends to one folder share Spark's temporary files, which the first to end removes.
         self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1).write.parquet(f"{self._catalog_path}/{uuid.uuid4().hex}")
         entries.extend(dict(zip(_CATALOG_SCHEMA.names, r)) for r in rows)
 
-    def written_path(self, table: str, version: str) -> str | None:
-        """Folder of a completed write of ``table`` at ``version``, if any."""
+    def _written(self, table: str, version: str) -> dict | None:
+        """The catalog entry of a completed write of ``table`` at ``version``, if any."""
         found = [e for e in self._entries() if e["table_name"] == table and e["version"] == version
                  and e["status"] == "written"]
-        return found[-1]["path"] if found else None
+        return found[-1] if found else None
+
+    def written_path(self, table: str, version: str) -> str | None:
+        """Folder of a completed write of ``table`` at ``version``, if any."""
+        found = self._written(table, version)
+        return found and found["path"]
 
     def is_published(self, table: str, version: str) -> bool:
         return any(e["table_name"] == table and e["version"] == version and e["status"] == "published"
@@ -95,8 +114,35 @@ class Warehouse:
         return pub[-1]["version"] if pub else None
 
     # -- data ----------------------------------------------------------------
+    def _put(self, df: DataFrame, table: str, version: str, buckets: Buckets | None) -> str:
+        """Write ``df`` to a folder of its own, and return that."""
+        path = f"{self.root}/{table}/version={version}/attempt={uuid.uuid4().hex}"
+        if buckets is None:
+            df.write.parquet(path)
+            return path
+        # Rows already dealt out this way, as by a join of such tables, are not shuffled again.
+        dealt = df.repartition(buckets.number, buckets.column).write.bucketBy(buckets.number, buckets.column).sortBy(buckets.column)
+        name = f"souk_{uuid.uuid4().hex}"
+        dealt.format("parquet").option("path", path).saveAsTable(name)
+        self.spark.sql(f"DROP TABLE {name}")  # only the session's name for it: the files stay
+        return path
+
+    def _open(self, path: str, buckets: Buckets | None, schema: T.StructType | None = None) -> DataFrame:
+        """The rows in ``path``. Spark learns of buckets only through a named table, so the session has one for a moment."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if buckets is None:
+            return reader.parquet(path)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema or reader.parquet(path).schema)
+        name = f"souk_{uuid.uuid4().hex}"
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{buckets.column}`) "
+                       f"SORTED BY (`{buckets.column}`) INTO {buckets.number} BUCKETS LOCATION '{path}'")
+        try:
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
     def write(self, df: DataFrame, table: str, version: str | None = None,
-              reuse: bool = True) -> DataFrame:
+              reuse: bool = True, buckets: Buckets | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``table`` and return it read back.
 
         With ``reuse``, a version already written is returned instead of
@@ -104,27 +150,26 @@ class Warehouse:
         """
         version = version or uuid.uuid4().hex
         self._cache = None  # other writers may have added entries
-        existing = self.written_path(table, version) if reuse else None
-        if existing is None:
-            existing = f"{self.root}/{table}/version={version}/attempt={uuid.uuid4().hex}"
-            df.write.parquet(existing)
-            self._record(table, version, existing, "written")
-        return self.spark.read.schema(df.schema).parquet(existing)
-
-    def write_all(self, frames: dict[str, DataFrame], version: str) -> dict[str, DataFrame]:
+        existing = self._written(table, version) if reuse else None
+        if existing is not None:
+            return self._open(existing["path"], _buckets(existing), df.schema)
+        path = self._put(df, table, version, buckets)
+        self._record(table, version, path, "written", buckets)
+        return self._open(path, buckets, df.schema)
+
+    def write_all(self, frames: dict[str, DataFrame], version: str,
+                  buckets: Mapping[str, Buckets] | None = None) -> dict[str, DataFrame]:
         """Write several tables at one version and record them in one catalog
-        append; tables already written at that version are reused."""
-        paths, new = {}, []
-        for table, df in frames.items():
-            path = self.written_path(table, version)
-            if path is None:
-                path = f"{self.root}/{table}/version={version}/attempt={uuid.uuid4().hex}"
-                df.write.parquet(path)
-                new.append((table, version, path, "written"))
-            paths[table] = path
+        append; tables already written at that version are reused. ``buckets``
+        says which of them are stored in buckets."""
+        if any(self._written(t, version) is None for t in frames):
+            self._cache = None  # other writers may have added entries
+        new = [(t, version, self._put(df, t, version, (buckets or {}).get(t)), "written", (buckets or {}).get(t))
+               for t, df in frames.items() if self._written(t, version) is None]
         if new:
             self._record_all(new)
-        return {t: self.spark.read.schema(frames[t].schema).parquet(p) for t, p in paths.items()}
+        found = {t: self._written(t, version) for t in frames}
+        return {t: self._open(e["path"], _buckets(e), frames[t].schema) for t, e in found.items()}
 
     def publish(self, table: str, version: str) -> None:
         """Make a written version the table's current contents."""
@@ -136,28 +181,33 @@ class Warehouse:
 
     def publish_all(self, tables: list[str], version: str) -> None:
         """Publish the written ``version`` of several tables in one catalog append."""
+        self._cache = None
         items = []
         for table in tables:
             path = self.written_path(table, version)
             if path is None:
                 raise ValueError(f"{table} has no written version {version}")
             if self.current_version(table) != version:
-                items.append((table, version, path, "published"))
+                items.append((table, version, path, "published", None))
         if items:
             self._record_all(items)
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
         """The current published version of ``table``, or a given written one."""
         version = version or self.current_version(table)
-        path = self.written_path(table, version) if version else None
-        if path is None:
+        found = self._written(table, version) if version else None
+        if found is None:
             raise KeyError(f"{table} has no published version")
-        return self.spark.read.parquet(path)
+        return self._open(found["path"], _buckets(found))
 
     def has(self, table: str) -> bool:
         return self.current_version(table) is not None
 
 
+def _buckets(entry: dict) -> Buckets | None:
+    return Buckets(entry["bucket_column"], entry["buckets"]) if entry["buckets"] else None
+
+
 def materialize(df: DataFrame, name: str, kind: str = "table", warehouse: Warehouse | None = None,
                 version: str | None = None) -> DataFrame:
     """Publish ``df`` under ``name``: as a session view (``kind='view'``, lazy,

@@ -66,3 +66,8 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, ordered: bool =
             if len(problems) > 5:
                 break
     return problems
+
+
+def same_rows(a, b) -> bool:
+    """Whether two DataFrames hold the same rows, however often, in any order."""
+    return a.columns == b.columns and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
