@@ -23,7 +23,7 @@ from souk.functions.constants import (
     CANCELLED_STATUSES, REASON_AT_RISK, REASON_AT_RISK_WORSENING, REASON_CRITICAL,
     REASON_CRITICAL_DROPPING, REASON_INACTIVE,
 )
-from souk.operators.ranking import with_ntiles
+from souk.operators.ranking import SAMPLE, with_ntiles
 from souk.sources.scratch import stored
 
 DELIVERED = "delivered"
@@ -141,19 +141,19 @@ def rfm_base(fact_orders: DataFrame, dim_customers: DataFrame, clock: Column) ->
     )
 
 
-def rfm_quintiles(base: DataFrame, group: str | None = None, partitions: int | None = None) -> DataFrame:
+def rfm_quintiles(base: DataFrame, group: str | None = None, sample: int = SAMPLE) -> DataFrame:
     """``base`` with its recency, frequency and monetary scores: exact NTILE(5)
     over all persons (of each ``group``), ties broken by person id."""
     latest_last = F.struct(F.col("recency_days").isNull(), -F.col("recency_days"))
     return with_ntiles(stored(base), {
         "recency_score": latest_last, "frequency_score": F.col("frequency"), "monetary_score": F.col("monetary"),
-    }, "customer_unique_id", 5, group, partitions)
+    }, "customer_unique_id", 5, group, sample)
 
 
 def rfm_scores(fact_orders: DataFrame, dim_customers: DataFrame, clock: Column,
-               partitions: int | None = None) -> DataFrame:
+               sample: int = SAMPLE) -> DataFrame:
     """Recency, frequency and monetary quintiles, segment and campaign per person."""
-    scored = rfm_quintiles(rfm_base(fact_orders, dim_customers, clock), partitions=partitions)
+    scored = rfm_quintiles(rfm_base(fact_orders, dim_customers, clock), sample=sample)
     r, f, m = F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")
     seg = rfm_segment(r, f, m)
     return scored.select(

@@ -1,105 +1,113 @@
-"""Exact global NTILE without moving all rows into one partition.
+"""Exact NTILE over all rows by selection instead of sorting.
 
 ``ntile(n) OVER (ORDER BY ...)`` with no ``PARTITION BY`` makes Spark gather
-every row into a single task. Here the rows are range-partitioned on the
-whole (unique) sort key instead, sorted within each range, and numbered
-locally; adding the sizes of all earlier ranges to the local number gives the
-exact global rank. Only the per-range sizes (one row per partition) are
-broadcast. Because the key includes a unique id, a value shared by most rows
-(such as a frequency of one) is still split across many ranges.
-
-Range bounds are sampled, so two evaluations could partition differently:
-the numbered rows are therefore stored once (``souk.sources.scratch``) and
-both the sizes and the ranks are read from that copy.
+every row into a single task. But a row's tile only depends on the last row of
+each tile, so these few rows are looked for and every row is compared with them.
+
+To find a row by its place, a sample of the sort keys, taken by a hash, serves
+as a quantile sketch: two of its keys enclose the row with near certainty. One
+pass over all rows counts those before and between the two, which tells for
+certain, and samples again between them. After each pass about a twenty-fifth
+of the rows is left between, until all of them fit the sample: then the row is
+at hand. A sketch that missed is dropped for the wider one before it. Sort keys
+end in a unique id, so a value shared by most rows (such as a frequency of one)
+is enclosed like any other. No row is stored, shuffled or sorted but the samples.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.sources.scratch import stored
+#: Sort keys that a sample aims at, for each row looked for.
+SAMPLE = 10_000
+_HASHES = 1 << 30
 
-_LOCAL_BITS = 33
 
+def _tile_end(size: Column, tile: int, n: int) -> Column:
+    """The place of the last row of ``tile``: the first ``size mod n`` tiles hold one row more than the rest."""
+    rest = F.pmod(size, F.lit(n))
+    return (tile * (size - rest) / n).cast("long") + F.least(rest, F.lit(tile))
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def _enclose(found: Column, place: Column, whole: bool) -> Column:
+    """A narrower bracket around the row at ``place``, from what one pass found in the bracket before.
 
-def _idiv(a: Column, b: Column) -> Column:
-    """Exact integer division of non-negative longs."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
-
-
-def tile_of(rank: Column, total: Column, n: int) -> Column:
-    """NTILE bucket of 1-based ``rank`` among ``total`` rows: the first
-    ``total mod n`` buckets hold one row more than the rest."""
-    nn = F.lit(n).cast("long")
-    q = _idiv(total, nn)
-    m = F.pmod(total, nn)
-    big = m * (q + 1)
-    return F.when(rank <= big, _idiv(rank - 1, q + 1) + 1).otherwise(
-        m + _idiv(rank - 1 - big, F.greatest(q, F.lit(1).cast("long"))) + 1
-    ).cast("long")
-
-
-def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank",
-                partitions: int | None = None) -> DataFrame:
-    """Add the 1-based position of each row in the total ``order`` (which must
-    make rows unique) and ``_n``, the row count."""
-    p = _partitions(df, partitions)
-    ranged = stored(df.repartitionByRange(p, *order).sortWithinPartitions(*order).withColumn(
-        "_rid", F.monotonically_increasing_id()
-    ).withColumn("_pid", F.shiftright("_rid", _LOCAL_BITS)))
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy()).alias("_n"),
-    )
-    local = F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    return ranged.join(F.broadcast(offsets), "_pid").withColumn(
-        out, (F.col("_offset") + local + 1).cast("long")
-    ).drop("_rid", "_pid", "_offset")
-
-
-def global_ntile(df: DataFrame, order: Sequence[Column], n: int = 5, out: str = "ntile",
-                 partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the same value as ``ntile(n) OVER (ORDER BY order)``."""
-    ranked = global_rank(df, order, "_rank", partitions)
-    return ranked.withColumn(out, tile_of(F.col("_rank"), F.col("_n"), n)).drop("_rank", "_n")
+    ``whole`` says that the sample holds all rows of the bracket.
+    """
+    sample, rank = found["sample"], place - found["before"]
+    hit = (rank >= 1) & (rank <= found["inside"])
+    if whole:
+        low = high = F.try_element_at(sample, rank.cast("int"))
+        left = F.lit(0.0)
+    else:
+        taken = F.size(sample)
+        spot, margin = rank * taken / F.greatest(found["inside"], F.lit(1)), 2 * F.sqrt(taken) + 2  # four standard deviations
+        inner = lambda at, outer: F.when(at.between(1, taken), F.try_element_at(sample, F.greatest(at, F.lit(1)).cast("int"))).otherwise(outer)
+        low, high = inner(F.floor(spot - margin), found["low"]), inner(F.ceil(spot + margin), found["high"])
+        left = found["inside"] * F.least(F.lit(1.0), (2 * margin + 2) / F.greatest(taken, F.lit(1)))
+    bracket = lambda low, high, left: F.struct(low.alias("low"), high.alias("high"), found["low"].alias("outer_low"), found["high"].alias("outer_high"), left.alias("left"), hit.alias("hit"))
+    missed = F.struct(found["outer_low"].alias("low"), found["outer_high"].alias("high"), found["outer_low"].alias("outer_low"),
+                      found["outer_high"].alias("outer_high"), (25.0 * found["inside"] + SAMPLE).alias("left"), hit.alias("hit"))
+    return F.when(hit, bracket(low, high, left)).otherwise(missed)
+
+
+def tile_ends(rows: DataFrame, keys: Mapping[str, Column], n: int, sample: int = SAMPLE) -> DataFrame:
+    """The keys of the last row of every tile but the last, for each value of ``_g``, as one array per entry of ``keys``.
+
+    All keys and tiles are looked for in the same passes over ``rows``. Only
+    brackets reach the driver, n - 1 for each key and value of ``_g``.
+    """
+    state, seed, edges = None, 0, ("low", "high", "outer_low", "outer_high")
+    share = min(1.0, sample / max(1, rows.count()))
+    while True:
+        seen = rows if state is None else rows.join(F.broadcast(state), F.col("_g").eqNullSafe(F.col("_of")))
+        sampled = F.pmod(F.xxhash64(F.lit(seed), *keys.values()), F.lit(_HASHES)) < int(share * _HASHES)
+        parts = []
+        for name, key in keys.items():
+            for tile in range(1, n):
+                before = F.lit(False) if state is None else F.coalesce(key < F.col(f"_in_{name}")[tile - 1]["low"], F.lit(False))
+                inside = F.lit(True) if state is None else ~before & F.coalesce(key <= F.col(f"_in_{name}")[tile - 1]["high"], F.lit(True))
+                parts += [F.count_if(before).alias(f"_before_{name}_{tile}"), F.count_if(inside).alias(f"_inside_{name}_{tile}"),
+                          F.sort_array(F.collect_list(F.when(inside & sampled, key))).alias(f"_sample_{name}_{tile}")]
+        counted = seen.groupBy("_g").agg(F.count(F.lit(1)).alias("_size"), *parts)
+        if state is not None:
+            counted = counted.join(F.broadcast(state), F.col("_g").eqNullSafe(F.col("_of")))
+        narrower = []
+        for name, key in keys.items():
+            kind = rows.select(key).schema[0].dataType
+            found = F.array(*(F.struct(
+                _tile_end(F.col("_size"), tile, n).alias("place"), *(F.col(f"_{part}_{name}_{tile}").alias(part) for part in ("before", "inside", "sample")),
+                *((F.lit(None).cast(kind) if state is None else F.col(f"_in_{name}")[tile - 1][e]).alias(e) for e in edges)) for tile in range(1, n)))
+            narrower.append(F.transform(found, lambda f: F.when(f["place"] < F.col("_size"), _enclose(f, f["place"], share == 1))).alias(f"_in_{name}"))
+        narrower = counted.select(F.col("_g").alias("_of"), *narrower)
+        brackets = narrower.collect()  # one row for each value of _g
+        state = rows.sparkSession.createDataFrame(brackets, narrower.schema)
+        open_ = [b for row in brackets for found in row[1:] for b in found if b is not None]
+        if share == 1 and all(b.hit for b in open_):
+            return state.select(F.col("_of").alias("_g"), *(F.transform(F.array_compact(f"_in_{name}"), lambda b: b["low"]).alias(name) for name in keys))
+        sample, seed = 2 * sample, seed + 1  # so that the passes end, however small the first sample
+        share = min(1.0, sample / max(1.0, *(b.left for b in open_)))
 
 
 def with_ntiles(df: DataFrame, scores: Mapping[str, Column], unique: str, n: int = 5,
-                group: str | None = None, partitions: int | None = None) -> DataFrame:
+                group: str | None = None, sample: int = SAMPLE) -> DataFrame:
     """Add one NTILE per entry of ``scores``: its name, and the value to order
     by, ascending, ties by ``unique``. With ``group``, each of its values is
     ranked on its own; their number must stay small (months, not persons).
 
-    Only value and id are sorted. The last row of each tile (n - 1 a group) is
-    then compared with every row, so ``df`` itself is never shuffled or
-    rewritten. It is read once per score: pass stored rows.
+    ``df`` is read once for each pass: pass stored rows.
     """
-    base = df.withColumn("_g", F.lit(0) if group is None else F.col(group))
-    sizes = base.groupBy("_g").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = F.sum("_size").over(Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1))
-    sizes = sizes.withColumn("_before", F.coalesce(earlier, F.lit(0)))
-    place = F.col("_rank") - F.col("_before")
-    ends = (place < F.col("_size")) & (tile_of(place, F.col("_size"), n) != tile_of(place + 1, F.col("_size"), n))
-    out = base
-    for name, value in scores.items():
-        key = F.struct(value.alias("v"), F.col(unique).alias("u"))
-        ranked = global_rank(base.select("_g", key.alias("_key")), [F.col("_g").asc(), F.col("_key").asc()], "_rank", partitions)
-        cuts = ranked.join(F.broadcast(sizes), "_g").where(ends).groupBy("_g").agg(F.collect_list("_key").alias("_cuts"))
-        passed = F.size(F.filter("_cuts", lambda cut: cut < key))
-        out = out.join(F.broadcast(cuts), "_g", "left").withColumn(
-            name, F.when(F.col("_cuts").isNull(), 1).otherwise(passed + 1).cast("long")).drop("_cuts")
-    return out.drop("_g")
+    keys = {name: F.struct(value.alias("v"), F.col(unique).alias("u")) for name, value in scores.items()}
+    rows = df.select("*", (F.lit(0) if group is None else F.col(group)).alias("_g"), *(key.alias(f"_key_{name}") for name, key in keys.items()))
+    own = {name: F.col(f"_key_{name}") for name in keys}
+    cuts = tile_ends(rows.select("_g", *own.values()), own, n, sample).select(F.col("_g").alias("_of"), *(F.col(name).alias(f"_cuts_{name}") for name in keys))
+    passed = lambda name: F.size(F.filter(f"_cuts_{name}", lambda cut: cut < own[name])).cast("long")
+    return rows.join(F.broadcast(cuts), F.col("_g").eqNullSafe(F.col("_of"))).select(*df.columns, *((passed(name) + 1).alias(name) for name in keys))
+
+
+def global_ntile(df: DataFrame, order: Column, unique: str, n: int = 5, out: str = "ntile", sample: int = SAMPLE) -> DataFrame:
+    """Add ``out``: the same value as ``ntile(n) OVER (ORDER BY order, unique)``."""
+    return with_ntiles(df, {out: order}, unique, n, sample=sample)

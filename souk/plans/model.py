@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.columns import ntz_literal
@@ -37,16 +37,20 @@ BY_ORDER = ("stg_orders", "stg_order_items", "stg_order_payments", "stg_order_re
 SHARED_LAYERS = (*BY_ORDER, "seller_snapshot", *DIMENSIONS, *MARTS)
 
 
-def order_buckets(spark: SparkSession) -> Buckets:
-    """Buckets for tables of ``BY_ORDER``: ``spark.souk.buckets``, else as many as shuffle partitions."""
-    return Buckets("order_id", int(spark.conf.get("spark.souk.buckets", spark.conf.get("spark.sql.shuffle.partitions"))))
+# Bytes of an extract for each bucket. It takes all order-level tables of a bucket to join it.
+BUCKET_BYTES = 256 << 20
+
+
+def order_buckets(raw: RawTables) -> Buckets:
+    """Buckets for tables of ``BY_ORDER``: ``spark.souk.buckets`` if set, else by the extract's size, at least one a core."""
+    fixed = raw.spark.conf.get("spark.souk.buckets", None)
+    return Buckets("order_id", int(fixed) if fixed else max(raw.spark.sparkContext.defaultParallelism, -(-raw.size() // BUCKET_BYTES)))
 
 
 class Model:
     def __init__(self, raw: RawTables, as_of: _dt.datetime | None = None,
                  warehouse: Warehouse | None = None, materialize: Iterable[str] = (),
-                 version: str | None = None, snapshot: DataFrame | None = None,
-                 partitions: int | None = None):
+                 version: str | None = None, snapshot: DataFrame | None = None):
         self.raw = raw
         self.spark = raw.spark
         self.as_of = as_of
@@ -54,14 +58,13 @@ class Model:
         self.materialize = set(materialize)
         self.version = version
         self._snapshot = snapshot
-        self.partitions = partitions
 
     def _store(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self.warehouse is None or name not in self.materialize:
             return build()
         if self.version is not None and self.warehouse.written_path(name, self.version):
             return self.warehouse.read(name, self.version)
-        return self.warehouse.write(build(), name, self.version, buckets=order_buckets(self.spark) if name in BY_ORDER else None)
+        return self.warehouse.write(build(), name, self.version, buckets=order_buckets(self.raw) if name in BY_ORDER else None)
 
     @cached_property
     def _order_tables(self) -> dict[str, DataFrame]:
@@ -70,7 +73,7 @@ class Model:
                   "stg_order_payments": S.stg_order_payments(self.raw.order_payments), "stg_order_reviews": S.stg_order_reviews(self.raw.order_reviews)}
         if self.warehouse is None or not self.materialize.issuperset(tables):
             return tables
-        return self.warehouse.write_all(tables, self.version or uuid.uuid4().hex, dict.fromkeys(tables, order_buckets(self.spark)))
+        return self.warehouse.write_all(tables, self.version or uuid.uuid4().hex, dict.fromkeys(tables, order_buckets(self.raw)))
 
     # -- staging -------------------------------------------------------------
     @cached_property
@@ -167,7 +170,7 @@ class Model:
     @cached_property
     def rfm_scores(self) -> DataFrame:
         return self._store("rfm_scores", lambda: M.rfm_scores(
-            self.fact_orders, self.dim_customers, self.clock, self.partitions))
+            self.fact_orders, self.dim_customers, self.clock))
 
     @cached_property
     def cohort_retention(self) -> DataFrame:

@@ -115,7 +115,7 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
     staged: dict[str, DataFrame] = {}
     if ok:
         base = Model(raw)
-        staged = wh.write_all({t: getattr(base, t) for t in STAGING}, version, dict.fromkeys(BY_ORDER, order_buckets(spark)))
+        staged = wh.write_all({t: getattr(base, t) for t in STAGING}, version, dict.fromkeys(BY_ORDER, order_buckets(raw)))
         if not done("staging"):
             ok = gate("staging", staging_suite(_Stored(staged)), list(STAGING))
         else:

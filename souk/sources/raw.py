@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,12 +114,24 @@ class RawTables:
         found = reduce(DataFrame.unionByName, map(rows, RAW_TABLES)).collect()  # one row per table
         return hashlib.md5(repr(sorted(map(tuple, found))).encode()).hexdigest()
 
-    def files_digest(self) -> str:
-        """A digest of the extract's file names, sizes and times; the files themselves are not opened."""
+    @cached_property
+    def _files(self) -> tuple[str, int]:
+        """A digest of the extract's file names, sizes and times, and the sum of the sizes; the files themselves are not opened."""
+        if self.directory is None:
+            return "", 0
         paths = [os.path.join(self.directory, f"{t}.parquet") for t in RAW_TABLES]
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         row = F.xxhash64("path", "length", F.col("modificationTime").cast("double")).cast("decimal(38,0)")
-        return hashlib.md5(repr(tuple(files.agg(F.count(F.lit(1)), F.sum(row)).first())).encode()).hexdigest()
+        number, names, size = files.agg(F.count(F.lit(1)), F.sum(row), F.sum("length")).first()
+        return hashlib.md5(repr((number, names)).encode()).hexdigest(), size or 0
+
+    def files_digest(self) -> str:
+        """What changes whenever a file of the extract does."""
+        return self._files[0]
+
+    def size(self) -> int:
+        """Bytes of the extract's files; 0 for tables that are not read from a folder."""
+        return self._files[1]
 
     def replace(self, **frames: DataFrame) -> "RawTables":
         out = RawTables(self.spark, self.directory, **self._frames)

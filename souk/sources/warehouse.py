@@ -25,6 +25,7 @@ import datetime as _dt
 import os
 import uuid
 from collections.abc import Mapping
+from multiprocessing.pool import ThreadPool
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -32,6 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "spark.souk.warehouse"
+#: Tables written at the same time.
+WRITERS = 4
 
 _CATALOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -164,10 +167,12 @@ class Warehouse:
         says which of them are stored in buckets."""
         if any(self._written(t, version) is None for t in frames):
             self._cache = None  # other writers may have added entries
-        new = [(t, version, self._put(df, t, version, (buckets or {}).get(t)), "written", (buckets or {}).get(t))
-               for t, df in frames.items() if self._written(t, version) is None]
-        if new:
-            self._record_all(new)
+        missing = [t for t in frames if self._written(t, version) is None]
+        if missing:
+            own = [(buckets or {}).get(t) for t in missing]
+            with ThreadPool(min(len(missing), WRITERS)) as pool:  # small tables don't wait for large ones
+                paths = pool.starmap(lambda t, b: self._put(frames[t], t, version, b), zip(missing, own))
+            self._record_all([(t, version, path, "written", b) for t, path, b in zip(missing, paths, own)])
         found = {t: self._written(t, version) for t in frames}
         return {t: self._open(e["path"], _buckets(e), frames[t].schema) for t, e in found.items()}
 

@@ -51,11 +51,10 @@ def test_no_python_and_no_single_partition(m, name):
     assert not _unbounded_gathers(plan), plan
 
 
-def test_ranking_gathers_only_partition_sizes(m):
+def test_ranking_moves_and_sorts_no_rows(m):
     from pyspark.sql import functions as F
 
-    from souk.operators.ranking import global_rank
-    ranked = global_rank(m.fact_orders.select("order_item_sk"), [F.col("order_item_sk").asc()])
-    plan = _plan(ranked)
-    assert "rangepartitioning" in plan.lower() or "Scan ExistingRDD" in plan
+    from souk.operators.ranking import global_ntile
+    plan = _plan(global_ntile(m.stg_orders, F.col("order_purchase_timestamp"), "order_id"))
+    assert "Sort" not in plan and "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan, plan
     assert not _unbounded_gathers(plan), plan

@@ -12,10 +12,10 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_rfm_scores_do_not_depend_on_partitions(spark):
+def test_rfm_scores_do_not_depend_on_the_sample(spark):
     m = jobs.model(spark, data_dir("sf0.01"))
-    a = M.rfm_scores(m.fact_orders, m.dim_customers, m.clock, partitions=2)
-    b = M.rfm_scores(m.fact_orders, m.dim_customers, m.clock, partitions=7)
+    a = M.rfm_scores(m.fact_orders, m.dim_customers, m.clock, sample=20)
+    b = M.rfm_scores(m.fact_orders, m.dim_customers, m.clock, sample=10_000)
     assert _rows(a) == _rows(b)
 
 
