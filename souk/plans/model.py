@@ -23,6 +23,7 @@ from souk.operators import history as H
 from souk.operators import marts as M
 from souk.operators import staging as S
 from souk.operators import star as D
+from souk.plans.history_store import HistoryStore
 from souk.sources.raw import RawTables
 from souk.sources.warehouse import Buckets, Warehouse
 
@@ -123,10 +124,13 @@ class Model:
 
     @cached_property
     def seller_snapshot(self) -> DataFrame:
-        """Seller history after folding every extract run, oldest first."""
+        """Seller history after folding every extract run, oldest first. A kept one has a version for each run."""
         if self._snapshot is not None:
             return self._snapshot
-        return self._store("seller_snapshot", lambda: H.fold_extracts(H.stage_extracts(self.raw.seller_extracts)))
+        staged = H.stage_extracts(self.raw.seller_extracts)
+        if self.warehouse is None or self.version is None or "seller_snapshot" not in self.materialize:
+            return H.fold_extracts(staged)
+        return HistoryStore(self.warehouse, f"seller_snapshot/{self.version}").fold(staged)
 
     @cached_property
     def dim_sellers(self) -> DataFrame:

@@ -6,8 +6,8 @@ new table versions to the warehouse:
 1. raw_validation: the 44 raw expectations (the anomaly report is written
    too, but never fails the stage);
 2. staging: the eight staging tables, then their 52 tests;
-3. snapshot: seller extract runs not yet applied are folded into the
-   published seller history;
+3. snapshot: each seller extract run not yet applied is folded into the
+   seller history, which gets a version of its own for it;
 4. marts: dimensions, facts and marts built from the stored staging tables
    and history, then their 103 tests.
 
@@ -31,16 +31,15 @@ from pyspark.sql import functions as F
 from souk.functions.constants import STATE_NAMES
 from souk.operators import reports as R
 from souk.operators.anomalies import anomaly_report
-from souk.operators.history import RejectedRun, fold_extracts, stage_extracts
+from souk.operators.history import RejectedRun, stage_extracts
 from souk.operators.suites import mart_suite, raw_suite, raw_summary, staging_suite
+from souk.plans.history_store import HistoryStore
 from souk.plans.model import BY_ORDER, DIMENSIONS, FACTS, MARTS, STAGING, Model, order_buckets
 from souk.sources.raw import RawTables
 from souk.sources.warehouse import Warehouse
 
 STAGES = ("raw_validation", "staging", "snapshot", "marts")
 HISTORY_TABLE = "seller_history"
-#: The extract times already folded into the history.
-RUNS_TABLE = "seller_history_runs"
 
 
 class _Stored:
@@ -122,25 +121,18 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
             ok = rows[-1][1] == "passed"
 
     # 3. seller history
-    history = None
+    history, sellers = None, HistoryStore(wh, HISTORY_TABLE)
     if ok:
         if not done("snapshot"):
-            prior = wh.read(HISTORY_TABLE) if wh.has(HISTORY_TABLE) else None
-            applied = {r[0] for r in wh.read(RUNS_TABLE).collect()} if wh.has(RUNS_TABLE) else None
             try:
-                staged_runs = stage_extracts(raw["seller_extracts"])
-                history = fold_extracts(staged_runs, history=prior, applied=applied)
-                history = wh.write(history, HISTORY_TABLE, version)
-                times = staged_runs.select("extracted_at").where("extracted_at IS NOT NULL")
-                wh.write((times if applied is None else times.union(wh.read(RUNS_TABLE))).distinct(), RUNS_TABLE, version)
-                wh.publish_all([HISTORY_TABLE, RUNS_TABLE], version)
+                history = sellers.fold(stage_extracts(raw["seller_extracts"]))
                 rows.append(_record_stage(spark, wh, "snapshot", version, "passed", 0))
             except RejectedRun:
                 rows.append(_record_stage(spark, wh, "snapshot", version, "failed", 1))
                 ok = False
         else:
             ok = rows[-1][1] == "passed"
-            history = wh.read(HISTORY_TABLE, version)
+            history = sellers.fold(stage_extracts(raw["seller_extracts"]))  # finds all its runs applied
 
     # 4. marts
     if ok and not done("marts"):

@@ -112,6 +112,11 @@ class Warehouse:
         return any(e["table_name"] == table and e["version"] == version and e["status"] == "published"
                    for e in self._entries())
 
+    def published_versions(self, table: str) -> set[str]:
+        """All versions of ``table`` that have been published, also by other writers."""
+        self._cache = None
+        return {e["version"] for e in self._entries() if e["table_name"] == table and e["status"] == "published"}
+
     def current_version(self, table: str) -> str | None:
         pub = [e for e in self._entries() if e["table_name"] == table and e["status"] == "published"]
         return pub[-1]["version"] if pub else None
@@ -145,9 +150,11 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {name}")
 
     def write(self, df: DataFrame, table: str, version: str | None = None,
-              reuse: bool = True, buckets: Buckets | None = None) -> DataFrame:
+              reuse: bool = True, buckets: Buckets | None = None, publish: bool = False) -> DataFrame:
         """Write ``df`` as a new version of ``table`` and return it read back.
 
+        With ``publish``, it becomes the table's current version at once.
+
         With ``reuse``, a version already written is returned instead of
         written again, which makes reruns of a job idempotent.
         """
@@ -157,7 +164,7 @@ class Warehouse:
         if existing is not None:
             return self._open(existing["path"], _buckets(existing), df.schema)
         path = self._put(df, table, version, buckets)
-        self._record(table, version, path, "written", buckets)
+        self._record_all([(table, version, path, status, buckets) for status in (("written", "published") if publish else ("written",))])
         return self._open(path, buckets, df.schema)
 
     def write_all(self, frames: dict[str, DataFrame], version: str,
