@@ -184,13 +184,45 @@ def _relationship(table: DataFrame, parent: DataFrame, ch: Check) -> DataFrame:
     return _one(ch, orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures")))
 
 
-def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+def _count_name(check: Check) -> str:
+    return f"{check.test}:{check.column_name}"
+
+
+def counts_to_take(checks: Sequence[Check]) -> dict[str, dict[str, Column]]:
+    """For each table, the rows that break its row-level checks, to be counted while it is written."""
+    out: dict[str, dict[str, Column]] = {}
+    for ch in checks:
+        if ch.mostly < 1 or ch.test not in ("not_null", "accepted_values", "range"):
+            continue
+        c = F.col(ch.columns[0])
+        bad = c.isNull() if ch.test == "not_null" else c.isNotNull() & ~(c.isin(*ch.values) if ch.test == "accepted_values" else _inside(c, ch.lo, ch.hi))
+        out.setdefault(ch.model, {})[_count_name(ch)] = F.count_if(bad)
+    return out
+
+
+def _known(check: Check, counts: Mapping[str, int]) -> bool:
+    """Whether the counts answer the check. Wrong values are reported by kind, which a count of rows only tells if there are none."""
+    found = counts.get(_count_name(check))
+    return found is not None and (found == 0 or check.test != "accepted_values")
+
+
+def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame],
+               counts: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
     """Evaluate every check (all run, whatever fails) into one result frame,
-    in declaration order."""
+    in declaration order. Checks that ``counts`` answers (taken as
+    ``counts_to_take`` says, by table) do not read their table."""
     checks = [Check(**{**c.__dict__, "position": i}) for i, c in enumerate(checks)]
     parts: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
+    counts = counts or {}
+    known = [ch for ch in checks if _known(ch, counts.get(ch.model, {}))]
+    if known:
+        rows = [(ch.position, ch.model, ch.test, ch.column_name, n, n == 0) for ch in known for n in [counts[ch.model][_count_name(ch)]]]
+        parts.append(next(iter(tables.values())).sparkSession.createDataFrame(
+            rows, "position int, model string, test string, column_name string, failures bigint, success boolean"))
     for ch in checks:
+        if ch in known:
+            continue
         if ch.test in ROW_LEVEL or (ch.test == "unique" and ch.fused):
             by_model.setdefault(ch.model, []).append(ch)
     for model, group in by_model.items():

@@ -171,9 +171,9 @@ STAGING_VIEWS = ("stg_customers", "stg_orders", "stg_order_items", "stg_order_pa
                  "stg_products", "stg_sellers", "stg_geolocation")
 
 
-def staging_suite(m) -> DataFrame:
+def staging_suite(m, counts=None) -> DataFrame:
     """The 52 staging tests: ``model, test, column_name, failures, success``."""
-    return run_checks(staging_checks(), {v: getattr(m, v) for v in STAGING_VIEWS})
+    return run_checks(staging_checks(), {v: getattr(m, v) for v in STAGING_VIEWS}, counts)
 
 
 def _coordinates(model: str) -> list[Check]:
@@ -258,9 +258,9 @@ MART_TABLES = ("dim_customers", "dim_products", "dim_sellers", "dim_sellers_hist
                "fact_reviews", "customer_summary", "cohort_retention", "seller_health", "rfm_scores")
 
 
-def mart_suite(m) -> DataFrame:
+def mart_suite(m, counts=None) -> DataFrame:
     """The 103 mart tests: ``model, test, column_name, failures, success``."""
-    return run_checks(mart_checks(), {t: getattr(m, t) for t in MART_TABLES})
+    return run_checks(mart_checks(), {t: getattr(m, t) for t in MART_TABLES}, counts)
 
 
 def fact_key_checks(m) -> DataFrame:

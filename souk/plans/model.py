@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +51,8 @@ def order_buckets(raw: RawTables) -> Buckets:
 class Model:
     def __init__(self, raw: RawTables, as_of: _dt.datetime | None = None,
                  warehouse: Warehouse | None = None, materialize: Iterable[str] = (),
-                 version: str | None = None, snapshot: DataFrame | None = None):
+                 version: str | None = None, snapshot: DataFrame | None = None,
+                 counts: Mapping[str, Mapping[str, Column]] | None = None):
         self.raw = raw
         self.spark = raw.spark
         self.as_of = as_of
@@ -59,13 +60,14 @@ class Model:
         self.materialize = set(materialize)
         self.version = version
         self._snapshot = snapshot
+        self._counts = counts or {}  # what to count in which table while it is stored
 
     def _store(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self.warehouse is None or name not in self.materialize:
             return build()
         if self.version is not None and self.warehouse.written_path(name, self.version):
             return self.warehouse.read(name, self.version)
-        return self.warehouse.write(build(), name, self.version, buckets=order_buckets(self.raw) if name in BY_ORDER else None)
+        return self.warehouse.write(build(), name, self.version, buckets=order_buckets(self.raw) if name in BY_ORDER else None, counts=self._counts.get(name))
 
     @cached_property
     def _order_tables(self) -> dict[str, DataFrame]:

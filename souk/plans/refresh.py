@@ -32,7 +32,8 @@ from souk.functions.constants import STATE_NAMES
 from souk.operators import reports as R
 from souk.operators.anomalies import anomaly_report
 from souk.operators.history import RejectedRun, stage_extracts
-from souk.operators.suites import mart_suite, raw_suite, raw_summary, staging_suite
+from souk.operators.quality import counts_to_take
+from souk.operators.suites import mart_checks, mart_suite, raw_suite, raw_summary, staging_checks, staging_suite
 from souk.plans.history_store import HistoryStore
 from souk.plans.model import BY_ORDER, DIMENSIONS, FACTS, MARTS, STAGING, Model, order_buckets
 from souk.sources.raw import RawTables
@@ -114,9 +115,9 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
     staged: dict[str, DataFrame] = {}
     if ok:
         base = Model(raw)
-        staged = wh.write_all({t: getattr(base, t) for t in STAGING}, version, dict.fromkeys(BY_ORDER, order_buckets(raw)))
+        staged = wh.write_all({t: getattr(base, t) for t in STAGING}, version, dict.fromkeys(BY_ORDER, order_buckets(raw)), counts_to_take(staging_checks()))
         if not done("staging"):
-            ok = gate("staging", staging_suite(_Stored(staged)), list(STAGING))
+            ok = gate("staging", staging_suite(_Stored(staged), {t: wh.counts(t, version) for t in STAGING}), list(STAGING))
         else:
             ok = rows[-1][1] == "passed"
 
@@ -138,11 +139,11 @@ def warehouse_refresh(raw: RawTables, warehouse: Warehouse, run_ts: _dt.datetime
     if ok and not done("marts"):
         stored_raw = raw.replace()
         m = Model(stored_raw, as_of=as_of, warehouse=wh, materialize=(*DIMENSIONS, *FACTS, *MARTS),
-                  version=version, snapshot=history)
+                  version=version, snapshot=history, counts=counts_to_take(mart_checks()))
         for t in STAGING:
             m.__dict__[t] = staged[t]
         built = {t: getattr(m, t) for t in (*DIMENSIONS, *FACTS, *MARTS)}
-        gate("marts", mart_suite(_Stored(built)), list(built))
+        gate("marts", mart_suite(_Stored(built), {t: wh.counts(t, version) for t in built}), list(built))
 
     for stage in STAGES[len(rows):]:
         rows.append((stage, "skipped", 0))

@@ -17,6 +17,9 @@ system Spark can write to.
 A table can be stored in buckets of one column: rows with equal values lie in
 the same file, and joins and aggregates on that column read bucket by bucket
 instead of shuffling the table again.
+
+Counts over a table's rows can be taken while it is written. They are kept in
+its catalog entry, so no later check has to read the table for them.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from multiprocessing.pool import ThreadPool
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "spark.souk.warehouse"
@@ -45,6 +48,7 @@ _CATALOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("bucket_column", T.StringType()),
     T.StructField("buckets", T.IntegerType()),
+    T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
 ])
 
 
@@ -87,12 +91,13 @@ class Warehouse:
     def _record(self, table: str, version: str, path: str, status: str, buckets: Buckets | None = None) -> None:
         self._record_all([(table, version, path, status, buckets)])
 
-    def _record_all(self, items: list[tuple[str, str, str, str, Buckets | None]]) -> None:
-        """Append catalog rows as one file, so they appear together or not at all."""
+    def _record_all(self, items: list[tuple[str, str, str, str, Buckets | None]],
+                    counts: Mapping[str, Mapping[str, int]] | None = None) -> None:
+        """Append catalog rows as one file, so they appear together or not at all. ``counts`` has those of each table."""
         entries = self._entries()
         seq = (entries[-1]["seq"] + 1) if entries else 0
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, v, p, st, now, seq + i, *(buckets or (None, None))) for i, (t, v, p, st, buckets) in enumerate(items)]
+        rows = [(t, v, p, st, now, seq + i, *(buckets or (None, None)), dict((counts or {}).get(t, {}))) for i, (t, v, p, st, buckets) in enumerate(items)]
         # A folder of its own: appends to one folder share Spark's temporary files, which the first to end removes.
         self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1).write.parquet(f"{self._catalog_path}/{uuid.uuid4().hex}")
         entries.extend(dict(zip(_CATALOG_SCHEMA.names, r)) for r in rows)
@@ -122,18 +127,22 @@ class Warehouse:
         return pub[-1]["version"] if pub else None
 
     # -- data ----------------------------------------------------------------
-    def _put(self, df: DataFrame, table: str, version: str, buckets: Buckets | None) -> str:
-        """Write ``df`` to a folder of its own, and return that."""
+    def _put(self, df: DataFrame, table: str, version: str, buckets: Buckets | None,
+             counts: Mapping[str, Column] | None = None) -> tuple[str, dict[str, int]]:
+        """Write ``df`` to a folder of its own; return that, and the counts taken meanwhile."""
         path = f"{self.root}/{table}/version={version}/attempt={uuid.uuid4().hex}"
+        if buckets is not None:  # rows already dealt out this way, as by a join of such tables, are not shuffled again
+            df = df.repartition(buckets.number, buckets.column)
+        seen = Observation() if counts else None
+        if seen is not None:  # in the tasks that write: if one is lost and run again, its rows count once
+            df = df.observe(seen, *(c.cast("bigint").alias(name) for name, c in counts.items()))
         if buckets is None:
             df.write.parquet(path)
-            return path
-        # Rows already dealt out this way, as by a join of such tables, are not shuffled again.
-        dealt = df.repartition(buckets.number, buckets.column).write.bucketBy(buckets.number, buckets.column).sortBy(buckets.column)
-        name = f"souk_{uuid.uuid4().hex}"
-        dealt.format("parquet").option("path", path).saveAsTable(name)
-        self.spark.sql(f"DROP TABLE {name}")  # only the session's name for it: the files stay
-        return path
+        else:
+            name = f"souk_{uuid.uuid4().hex}"
+            df.write.bucketBy(buckets.number, buckets.column).sortBy(buckets.column).format("parquet").option("path", path).saveAsTable(name)
+            self.spark.sql(f"DROP TABLE {name}")  # only the session's name for it: the files stay
+        return path, {} if seen is None else seen.get
 
     def _open(self, path: str, buckets: Buckets | None, schema: T.StructType | None = None) -> DataFrame:
         """The rows in ``path``. Spark learns of buckets only through a named table, so the session has one for a moment."""
@@ -150,10 +159,12 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {name}")
 
     def write(self, df: DataFrame, table: str, version: str | None = None,
-              reuse: bool = True, buckets: Buckets | None = None, publish: bool = False) -> DataFrame:
+              reuse: bool = True, buckets: Buckets | None = None, publish: bool = False,
+              counts: Mapping[str, Column] | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``table`` and return it read back.
 
         With ``publish``, it becomes the table's current version at once.
+        ``counts`` are aggregates to take on the way (see ``counts``).
 
         With ``reuse``, a version already written is returned instead of
         written again, which makes reruns of a job idempotent.
@@ -163,26 +174,33 @@ class Warehouse:
         existing = self._written(table, version) if reuse else None
         if existing is not None:
             return self._open(existing["path"], _buckets(existing), df.schema)
-        path = self._put(df, table, version, buckets)
-        self._record_all([(table, version, path, status, buckets) for status in (("written", "published") if publish else ("written",))])
+        path, taken = self._put(df, table, version, buckets, counts)
+        self._record_all([(table, version, path, status, buckets) for status in (("written", "published") if publish else ("written",))], {table: taken})
         return self._open(path, buckets, df.schema)
 
     def write_all(self, frames: dict[str, DataFrame], version: str,
-                  buckets: Mapping[str, Buckets] | None = None) -> dict[str, DataFrame]:
+                  buckets: Mapping[str, Buckets] | None = None,
+                  counts: Mapping[str, Mapping[str, Column]] | None = None) -> dict[str, DataFrame]:
         """Write several tables at one version and record them in one catalog
         append; tables already written at that version are reused. ``buckets``
-        says which of them are stored in buckets."""
+        says which of them are stored in buckets, and ``counts`` what to count
+        in which while it is written."""
         if any(self._written(t, version) is None for t in frames):
             self._cache = None  # other writers may have added entries
         missing = [t for t in frames if self._written(t, version) is None]
         if missing:
             own = [(buckets or {}).get(t) for t in missing]
             with ThreadPool(min(len(missing), WRITERS)) as pool:  # small tables don't wait for large ones
-                paths = pool.starmap(lambda t, b: self._put(frames[t], t, version, b), zip(missing, own))
-            self._record_all([(t, version, path, "written", b) for t, path, b in zip(missing, paths, own)])
+                put = pool.starmap(lambda t, b: self._put(frames[t], t, version, b, (counts or {}).get(t)), zip(missing, own))
+            self._record_all([(t, version, path, "written", b) for t, (path, _), b in zip(missing, put, own)], {t: taken for t, (_, taken) in zip(missing, put)})
         found = {t: self._written(t, version) for t in frames}
         return {t: self._open(e["path"], _buckets(e), frames[t].schema) for t, e in found.items()}
 
+    def counts(self, table: str, version: str) -> dict[str, int]:
+        """What was counted while ``table`` was written at ``version``."""
+        found = self._written(table, version)
+        return (found and found["counts"]) or {}
+
     def publish(self, table: str, version: str) -> None:
         """Make a written version the table's current contents."""
         self._cache = None
