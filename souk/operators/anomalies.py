@@ -9,11 +9,14 @@ figures are grouped aggregates. A comparison with NULL never counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.columns import parse_source_ts, severity, zip5
 from souk.operators import staging as S
+from souk.sources.scratch import stored
 
 
 def _rows(category: str, wide: DataFrame, checks: list[str]) -> DataFrame:
@@ -267,3 +270,46 @@ def customer_zips_without_geo(raw) -> DataFrame:
 
 def seller_zips_without_geo(raw) -> DataFrame:
     return _zips_without_geo(raw, "sellers", "seller_zip_code_prefix")
+
+
+# What names a record of each check: columns of its rows above, joined by '/'.
+RECORD_KEYS = {
+    nonpositive_payments: ("order_id", "payment_sequential"),
+    large_payments: ("order_id", "payment_sequential"),
+    long_installments: ("order_id", "payment_sequential"),
+    orders_without_payment: ("order_id",),
+    many_payment_methods: ("order_id",),
+    payment_mismatch: ("order_id",),
+    delivered_without_timestamp: ("order_id",),
+    delivery_before_purchase: ("order_id",),
+    estimate_before_purchase: ("order_id",),
+    duplicate_orders: ("order_id",),
+    null_review_scores: ("review_id", "order_id"),
+    review_before_purchase: ("review_id", "order_id"),
+    multi_review_orders: ("order_id",),
+    weightless_products: ("product_id",),
+    zero_dimension_products: ("product_id",),
+    orphan_sellers: ("seller_id",),
+    single_order_sellers: ("seller_id",),
+    orphan_customers: ("customer_id",),
+    customer_zips_without_geo: ("zip_code",),
+    seller_zips_without_geo: ("zip_code",),
+}
+
+
+def anomaly_records(raw) -> DataFrame:
+    """Every record behind the counts of ``anomaly_report``: ``check, severity, record_id``.
+
+    There is one row for each thing that a check counts, so a repeated order id
+    comes once for every row beyond its first. Surplus ids of repeat buyers are
+    no single records and left out.
+    """
+    parts = []
+    for check, keys in RECORD_KEYS.items():
+        rows = check(raw)
+        if check is duplicate_orders:
+            rows = rows.select(F.explode(F.array_repeat("order_id", F.col("extra_rows").cast("int"))).alias("order_id"))
+        parts.append(rows.select(F.lit(check.__name__).alias("check"), F.concat_ws("/", *keys).alias("record_id")))
+    found = stored(reduce(DataFrame.unionByName, parts))
+    levels = found.groupBy("check").agg(severity(F.count(F.lit(1))).alias("severity"))
+    return found.join(F.broadcast(levels), "check").select("check", "severity", "record_id")  # one row for each check

@@ -295,6 +295,16 @@ def product_performance(spark: SparkSession, extract_dir: str) -> DataFrame:
     return A.product_performance(model(spark, extract_dir))
 
 
+def late_delivery_causes(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Per seller, late orders split into late handovers and slow transport."""
+    return A.late_delivery_causes(model(spark, extract_dir))
+
+
+def review_words(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Per word, how many negative, neutral and positive reviews use it."""
+    return A.review_words(model(spark, extract_dir))
+
+
 def shipping_lanes(spark: SparkSession, extract_dir: str) -> DataFrame:
     return A.shipping_lanes(model(spark, extract_dir))
 
@@ -389,6 +399,13 @@ def anomaly_report(spark: SparkSession, extract_dir: str) -> DataFrame:
     return run(raw_tables(spark, extract_dir))
 
 
+def anomaly_records(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """The records behind each anomaly count, to repair or leave out."""
+    from souk.operators.anomalies import anomaly_records as run
+
+    return run(raw_tables(spark, extract_dir))
+
+
 # -- exports -------------------------------------------------------------------------
 
 def export_campaign_json(spark: SparkSession, extract_dir: str) -> DataFrame:
