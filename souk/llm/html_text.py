@@ -24,6 +24,8 @@ _HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)"
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title noscript iframe".split())
 UNSEEN = set("head script style template title noscript iframe object canvas audio video datalist defs symbol desc metadata".split())
+#: What may stand in a page's head; anything else, text too, begins its body.
+IN_HEAD = set("html head base link meta title style script noscript template".split())
 #: Line breaks around block elements; two leave an empty line.
 BREAKS = dict.fromkeys("address article aside body caption dd details div dt fieldset figcaption footer form header html li main nav section summary text tr thead tbody tfoot".split(), 1) | dict.fromkeys("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split(), 2)
 #: A line break of its own: unlike the breaks around blocks, several in a row add up.
@@ -149,6 +151,8 @@ def visible_text(html: str) -> str:
         _close(stack)
 
     def say(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip():
+            leave()
         top = stack[-1]
         if text and not top.hidden and not (top.tag == "details" and top.number):
             text = unescape(text)
@@ -170,6 +174,9 @@ def visible_text(html: str) -> str:
                     leave()
                 leave()
             continue
+        if top.tag == "head" and name not in IN_HEAD:
+            leave()
+            top = stack[-1]
         if name == "br":
             top.parts.append("\n" if top.plain else FEED)
             continue

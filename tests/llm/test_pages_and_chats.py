@@ -17,6 +17,12 @@ def test_layout_of_pages():
     assert visible_text("x < y <unclosed") == "x < y <unclosed" and visible_text("</p></div>z") == "z"
 
 
+def test_pages_may_leave_out_tags_around_the_body():
+    assert visible_text("<head><title>T</title><p>Hello<p>you") == "Hello\n\nyou"
+    assert visible_text("<html><head><meta charset=utf-8><script>x</script>\n Hello <b>you</b></html>") == "Hello you"
+    assert visible_text("<head><title>T</title><br>a</head><body>b") == visible_text("<head></head><br>a<body>b") == "a\nb"
+
+
 def test_attribute_values_hide_nothing():
     assert visible_text("""<body class="x hidden y"><a title="the hidden cost">a</a> <i data-note='style="display:none"'>b</i><b HIDDEN>c</b><b style="color:red; display: none">d</b>""") == "a b"
     assert visible_text("<details title='an open door'><summary>a</summary>b</details><ol data-x=' start=5'><li>c</ol>") == "a\n\n1. c"
