@@ -80,7 +80,11 @@ class HistoryStore:
             return False
         if runs and run_ts < runs[-1]:
             raise RejectedRun(f"run time {run_ts} precedes the history's latest run {runs[-1]}")
-        paths = self.part_paths()
+        self._apply(source, run_ts, self.part_paths())
+        return True
+
+    def _apply(self, source: DataFrame, run_ts: _dt.datetime, paths: dict[int, str]) -> dict[int, str]:
+        """Fold a new run into the history whose parts lie at ``paths``; return where they lie then."""
         parts = int(next(iter(paths.values())).rpartition("/of=")[2].partition("/")[0]) if paths else self.parts
         source = source.select(self.key, *self.check_cols)
         history = self._rows(paths.values()) if paths else empty_history(source, self.key, self.check_cols)
@@ -91,19 +95,23 @@ class HistoryStore:
             folded = scd2_snapshot(old, mine, self.key, self.check_cols, run_ts, validate=False)
             folder = f"{self.warehouse.root}/{self.table}/parts/{uuid.uuid4().hex}/of={parts}"
             folded.withColumn("part", self._part(parts)).repartition(max(1, len(touched)), "part").write.partitionBy("part").parquet(folder)
-            paths |= {k: f"{folder}/part={k}" for k in touched}
+            paths = paths | {k: f"{folder}/part={k}" for k in touched}
         listed = self.warehouse.spark.createDataFrame(sorted(paths.items()), "part int, path string").coalesce(1)
         self.warehouse.write(listed, self.table, run_ts.strftime(_VERSION), publish=True)
-        return True
+        return paths
 
     def fold(self, staged: DataFrame, ts_col: str = "extracted_at") -> DataFrame:
         """Apply every run in ``staged`` that isn't yet, oldest first, and return the history after the last of them.
 
         A rejected run leaves the versions of the runs before it.
         """
-        times = extract_run_times(staged, ts_col)
-        applied = set(self.runs())
-        for t in times:
-            if t not in applied:
-                self.apply(staged.where(F.col(ts_col) == F.lit(t).cast("timestamp_ntz")).drop(ts_col), t)
-        return self.read(times[-1]) if times else empty_history(staged.drop(ts_col), self.key, self.check_cols)
+        times, applied = extract_run_times(staged, ts_col), self.runs()
+        if not times:
+            return empty_history(staged.drop(ts_col), self.key, self.check_cols)
+        new = [t for t in times if t not in applied]
+        if new and applied and new[0] < applied[-1]:
+            raise RejectedRun(f"run time {new[0]} precedes the history's latest run {applied[-1]}")
+        paths = self.part_paths(None if new else times[-1])
+        for t in new:
+            paths = self._apply(staged.where(F.col(ts_col) == F.lit(t).cast("timestamp_ntz")).drop(ts_col), t, paths)
+        return self._rows(paths.values())
