@@ -24,7 +24,7 @@ _VERSION = "%Y%m%dT%H%M%S.%f"
 
 class HistoryStore:
     def __init__(self, warehouse: Warehouse, table: str, key: str = "seller_id",
-                 check_cols: Sequence[str] = ("zip_code", "city", "state"), parts: int = 32):
+                 check_cols: Sequence[str] = ("zip_code", "city", "state"), parts: int = 16):
         self.warehouse = warehouse
         self.table = table
         self.key = key
@@ -93,8 +93,9 @@ class HistoryStore:
             old = self._rows(p for k, p in paths.items() if k in touched) if paths.keys() & set(touched) else None
             mine = source.where(self._part(parts).isin(touched))
             folded = scd2_snapshot(old, mine, self.key, self.check_cols, run_ts, validate=False)
+            cores = self.warehouse.spark.sparkContext.defaultParallelism
             folder = f"{self.warehouse.root}/{self.table}/parts/{uuid.uuid4().hex}/of={parts}"
-            folded.withColumn("part", self._part(parts)).repartition(max(1, len(touched)), "part").write.partitionBy("part").parquet(folder)
+            folded.withColumn("part", self._part(parts)).repartition(max(1, min(len(touched), cores)), "part").write.partitionBy("part").parquet(folder)
             paths = paths | {k: f"{folder}/part={k}" for k in touched}
         listed = self.warehouse.spark.createDataFrame(sorted(paths.items()), "part int, path string").coalesce(1)
         self.warehouse.write(listed, self.table, run_ts.strftime(_VERSION), publish=True)
