@@ -257,7 +257,8 @@ def identify_languages(docs: DataFrame, held_out: Column, reject_below: float =
     models = train(labelled.where(~for_checks))
     number = {lang: k for k, lang in enumerate(models.languages)}
     if number:
-        checked = labelled.where(for_checks).orderBy(F.xxhash64(F.lit(1), "doc_id"), "doc_id").limit(max_checked)
+        picked = labelled.where(for_checks).select("doc_id").orderBy(F.xxhash64(F.lit(1), "doc_id"), "doc_id").limit(max_checked)
+        checked = labelled.join(F.broadcast(picked), "doc_id", "left_semi")  # only ids are gathered, not texts
 
         def measured(batches):
             for batch, texts in slices(batches):
