@@ -1,12 +1,12 @@
 """Score texts for toxicity by the labelled examples that are most like them.
 
-Texts are compared by the cosine of their TF-IDF vectors. Terms are the first
-six bytes of words, so that endings don't matter, and only terms that toxic
-examples use far more often than others count by themselves; the other words
-of a text that has such terms are one common term, so that their number
-matters. The examples are kept in blocks, with the largest weight of each term in each block. These give a bound
-for a text's similarity to any example of a block; blocks whose bound lies
-below what has been found already are left out, which changes no result.
+Texts are compared by the cosine of their TF-IDF vectors over all words of the
+examples. A word that toxic examples use far more often than others weighs
+more, so that insults aren't drowned by a long text's other words. The
+examples are kept in blocks, with the largest weight of each word in each
+block. These give a bound for a text's similarity to any example of a block;
+blocks whose bound lies below what has been found already are left out, which
+changes no result.
 """
 
 from __future__ import annotations
@@ -18,37 +18,44 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.text_arrays import ALPHANUMERIC, lowered, repeats, run_hashes, slices, spread, words
+from souk.llm.text_arrays import ALPHANUMERIC, lowered, slices, spread, words
 
-STEM_BYTES = 6
 BLOCK = 64
-#: Texts that are looked up together.
+#: Texts that are looked up together, and at most how many of their words' block entries, unless one text has more.
 QUERIES = 128
-#: Weight of the term that stands for all other words.
-OTHER = 0.5
+ENTRIES = 1 << 20
 
 
-def _terms(texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's terms as hashes, with repeats, and the text of each."""
+def counted_words(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash and number of each different word of each text, in order of texts."""
     w = words(lowered(texts), ALPHANUMERIC)
-    return run_hashes(lowered(texts).data, w.start, np.minimum(w.end, w.start + STEM_BYTES)), w.text
+    order = np.lexsort((w.code, w.text))
+    text, code = w.text[order], w.code[order]
+    first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (code[1:] != code[:-1]))[: len(text)])
+    return text[first], code[first], np.diff(np.append(first, len(text)))
 
 
-def telling_terms(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, least: float = 4.0, most: int = 4096) -> np.ndarray:
-    """Terms whose share of toxic examples lies over ``least`` standard errors above the usual share."""
-    names, at, n = np.unique(terms, return_inverse=True, return_counts=True)
+def known_words(names: np.ndarray, row: np.ndarray, code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The counted words that ``names`` holds, by their place in it."""
+    at = np.searchsorted(names, code)
+    known = np.append(names, np.uint64(0))[at] == code
+    known &= at < len(names)
+    return row[known], at[known], n[known]
+
+
+def leaning(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, terms: int) -> np.ndarray:
+    """How much each word counts for its use in toxic examples: twice the standard errors by which it exceeds the usual share, at least 1.
+
+    One example less and one unit of variance more keep rare words from standing out by chance.
+    """
     share = np.clip(toxic.mean(), 1e-6, 1 - 1e-6) if len(toxic) else 0.5
-    bad = np.bincount(at, toxic[rows], len(names))
-    far = (bad - n * share) / np.sqrt(n * share * (1 - share))
-    chosen = np.flatnonzero((far > least) & (bad >= 3))
-    return np.sort(names[chosen[np.argsort(-far[chosen], kind="stable")[:most]]])
+    n, bad = np.bincount(term, minlength=terms), np.bincount(term, toxic[row], terms)
+    return np.maximum(1, 2 * (bad - 1 - n * share) / np.sqrt(1 + n * share * (1 - share)))
 
 
-def weighted(row: np.ndarray, term: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term and weight of every entry of unit TF-IDF vectors, in order; ``term`` holds numbers below ``len(idf)``."""
-    pair, n = np.unique(row.astype(np.int64) * len(idf) + term, return_counts=True)
-    row, term = pair // max(1, len(idf)), pair % max(1, len(idf))
-    weight = (1 + np.log(n)) * idf[term]
+def weighted(row: np.ndarray, term: np.ndarray, n: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, term and weight of every entry of the rows' unit vectors; ``n`` says how often a row has the term."""
+    weight = (1 + np.log(n)) * weights[term]
     norm = np.sqrt(np.bincount(row, weight**2)) if len(row) else weight
     return row, term, weight / norm[row]
 
@@ -57,66 +64,70 @@ def weighted(row: np.ndarray, term: np.ndarray, idf: np.ndarray) -> tuple[np.nda
 class Examples:
     """An inverted index of labelled examples, in blocks."""
 
-    ids: np.ndarray
     toxic: np.ndarray
-    idf: np.ndarray
+    terms: int
     row: np.ndarray
     term: np.ndarray
     weight: np.ndarray
 
     def __post_init__(self):
-        self.blocks = max(1, -(-len(self.ids) // BLOCK))
+        self.blocks = max(1, -(-len(self.toxic) // BLOCK))
         order = np.lexsort((self.row, self.term))
-        self.row, self.term, self.weight = (x[order] for x in (self.row, self.term, self.weight))
-        self.most = np.zeros((len(self.idf), self.blocks))
-        np.maximum.at(self.most, (self.term, self.row // BLOCK), self.weight)
-        self.lists = np.searchsorted(self.term * self.blocks + self.row // BLOCK, np.arange(len(self.idf) * self.blocks + 1))
-
-    def _exact(self, query, block, first, term, weight):
-        """Similarity of each query to every example of the block beside it."""
-        entry = spread(first[query], first[query + 1])
-        pair = np.repeat(np.arange(len(query)), first[query + 1] - first[query])
-        where = term[entry] * self.blocks + block[pair]
-        size = self.lists[where + 1] - self.lists[where]
-        posting = spread(self.lists[where], self.lists[where + 1])
-        at = np.repeat(pair, size) * BLOCK + self.row[posting] % BLOCK
-        return np.bincount(at, np.repeat(weight[entry], size) * self.weight[posting], len(query) * BLOCK).reshape(-1, BLOCK)
+        self.row, term, self.weight = self.row[order].astype(np.int32), self.term[order], self.weight[order]
+        # One entry for each term and block that has it: where its postings begin, and the largest weight among them.
+        entry, self.first = np.unique(term * self.blocks + self.row // BLOCK, return_index=True)
+        self.most = np.maximum.reduceat(self.weight, self.first) if len(entry) else self.weight
+        self.first = np.append(self.first, len(self.row))
+        self.block = (entry % self.blocks).astype(np.int32)
+        self.lists = np.searchsorted(entry, np.arange(self.terms + 1) * self.blocks)
+        self.term = None
 
     def nearest(self, texts: int, row, term, weight, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` most similar examples of each text and their similarities; -1 and 0 where fewer share a term."""
-        found = [self._nearest(min(QUERIES, texts - low), row[a:b] - low, term[a:b], weight[a:b], k)
-                 for low in range(0, texts, QUERIES) for a, b in [np.searchsorted(row, [low, low + QUERIES])]]
-        return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros((0, k), np.int64), np.zeros((0, k)))
+        """The ``k`` most similar examples of each text and their similarities; -1 and 0 where fewer share a term. ``row`` ascends."""
+        near, close = np.full((texts, k), -1), np.zeros((texts, k))
+        edge = np.searchsorted(row, np.arange(texts + 1))
+        work = np.append(0, np.cumsum(self.lists[term + 1] - self.lists[term]))[edge]
+        low, most = 0, min(k, len(self.toxic))
+        while low < texts and len(self.toxic):
+            high = max(low + 1, min(low + QUERIES, texts, int(np.searchsorted(work, work[low] + ENTRIES, "right")) - 1))
+            a, b = edge[low], edge[high]
+            near[low:high, :most], close[low:high, :most] = self._nearest(high - low, row[a:b] - low, term[a:b], weight[a:b], most)
+            low = high
+        return near, close
 
     def _nearest(self, texts: int, row, term, weight, k: int) -> tuple[np.ndarray, np.ndarray]:
+        size = self.lists[term + 1] - self.lists[term]
+        entry = spread(self.lists[term], self.lists[term + 1])
+        place, weight = np.repeat(row, size) * self.blocks + self.block[entry], np.repeat(weight, size)
+        bound = np.bincount(place, weight * self.most[entry], texts * self.blocks).reshape(texts, self.blocks)
+
+        def exact(blocks: np.ndarray) -> np.ndarray:
+            """Similarity of each text to every example of its chosen blocks, 0 elsewhere."""
+            chosen = blocks.ravel()[place]
+            e = entry[chosen]
+            size = self.first[e + 1] - self.first[e]
+            posting = spread(self.first[e], self.first[e + 1])
+            at = np.repeat(place[chosen] // self.blocks, size) * len(self.toxic) + self.row[posting]
+            return np.bincount(at, np.repeat(weight[chosen], size) * self.weight[posting], texts * len(self.toxic)).reshape(texts, -1)
+
+        best = bound >= bound.max(1, keepdims=True)
+        found = exact(best)
+        enough = np.partition(found, -k, 1)[:, -k]
+        found += exact((bound > 0) & (bound >= enough[:, None] - 1e-9) & ~best)
+        query, example = np.nonzero((found > 0) & (found >= np.partition(found, -k, 1)[:, -k:][:, :1]))
+        order = np.lexsort((example, -found[query, example], query))
+        query, example = query[order], example[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        query, example, rank = query[rank < k], example[rank < k], rank[rank < k]
         near, close = np.full((texts, k), -1), np.zeros((texts, k))
-        some, first = np.unique(row, return_index=True)
-        if not len(some) or not len(self.ids):
-            return near, close
-        bound = np.add.reduceat(self.most[term] * weight[:, None], first)
-        first = np.append(first, len(row))
-        best = bound.argmax(1)
-        found = self._exact(np.arange(len(some)), best, first, term, weight)
-        enough = np.sort(found, 1)[:, -k] if k <= BLOCK else np.zeros(len(some))
-        rest = (bound > 0) & (bound >= enough[:, None] - 1e-9)
-        rest[np.arange(len(some)), best] = False
-        query, block = np.nonzero(rest)
-        sims = np.concatenate((found, self._exact(query, block, first, term, weight)))
-        query, block = np.append(np.arange(len(some)), query), np.append(best, block)
-        pair, inside = np.nonzero(sims > 0)
-        query, example, sim = query[pair], block[pair] * BLOCK + inside, sims[pair, inside]
-        order = np.lexsort((example, -sim, query))
-        query, example, sim = query[order], example[order], sim[order]
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        top = place < k
-        near[some[query[top]], place[top]], close[some[query[top]], place[top]] = example[top], sim[top]
+        near[query, rank], close[query, rank] = example, found[query, example]
         return near, close
 
     def evidence(self, near: np.ndarray, close: np.ndarray) -> np.ndarray:
         """What the neighbours say: votes weighted by nearness, for and against, as features of a score."""
         weight = np.where(near >= 0, close**2, 0)
         bad = np.where(near >= 0, self.toxic[near], 0) if len(self.toxic) else weight * 0
-        return np.stack([np.ones(len(near)), (weight * bad).sum(1) / (weight.sum(1) + 0.1), np.log1p((weight * bad).sum(1)), np.log1p((weight * (1 - bad)).sum(1)), near[:, 0] < 0], 1)
+        return np.stack([np.ones(len(near)), (weight * bad).sum(1) / (weight.sum(1) + 1e-3), np.log1p((weight * bad).sum(1)), np.log1p((weight * (1 - bad)).sum(1)), near[:, 0] < 0], 1)
 
 
 def _calibrated(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -133,66 +144,65 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, thresho
 
     Examples are at most ``max_examples`` labelled documents for which
     ``held_out`` isn't true, picked by a hash of their id. How many documents
-    use a term is counted over all of ``docs``. The neighbours' votes are
+    use a word is counted over all of ``docs``. The neighbours' votes are
     turned into probabilities by how they fit each example when it is left
     out. Returns doc_id, held_out, score, predicted (score at least
-    ``threshold``) and evidence (doc_ids of the nearest examples). Texts
-    without telling terms, empty and null ones among them, get the usual share
-    of toxic documents among such; without labels all scores are 0.5. Null
-    labels are ignored; repeated rows score alike; more columns are ignored.
+    ``threshold``), evidence (doc_ids of the three nearest examples) and
+    similarity (theirs). Texts that share no word with an example, empty and
+    null ones among them, get one score, fitted to such examples; without
+    labels all scores are 0.5. Null labels are ignored; repeated rows score
+    alike; ids may have any type; more columns are ignored.
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     picked = labels.where("toxic IS NOT NULL").join(rows.where(~F.col("held_out")).select("doc_id"), "doc_id", "left_semi")
-    picked = picked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    picked = picked.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
 
     def used(batches):
         for batch, texts in slices(batches):
-            term, row = _terms(texts)
+            row, code, n = counted_words(texts)
             edges = np.searchsorted(row, np.arange(len(texts) + 1))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"), "terms": pa.array([term[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())})
-
-    found = rows.join(picked, "doc_id").select("doc_id", "text", F.col("toxic").cast("double")).mapInArrow(used, "doc_id bigint, toxic double, terms binary").toPandas()
-    found = found.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
-    toxic, lists = found["toxic"].to_numpy(), [np.frombuffer(t, np.uint64) for t in found["terms"]]
-    row, term = np.repeat(np.arange(len(lists)), [len(t) for t in lists]).astype(np.int64), np.concatenate([np.zeros(0, np.uint64), *lists])
-    _, new = repeats(term, row)
-    names = telling_terms(row[new], term[new], toxic)
-
-    def told(term, row):
-        at = np.minimum(np.searchsorted(names, term), max(0, len(names) - 1))
-        hit = names[at] == term if len(names) else np.zeros(len(term), bool)
-        bad = np.zeros(int(row.max(initial=-1)) + 1, bool)
-        bad[row[hit]] = True
-        shown = hit | bad[row]
-        return row[shown], np.where(hit, at, len(names))[shown]
+            codes, counts = (pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in (code, n.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), codes, counts], names=["doc_id", "toxic", "words", "counts"])
+
+    shape = f"doc_id {id_type}, toxic double, words binary, counts binary"
+    found = rows.join(picked, "doc_id").select("doc_id", "text", "toxic").mapInArrow(used, shape).groupBy("doc_id").agg(
+        F.min(F.struct("words", "counts", "toxic")).alias("own")).select("doc_id", "own.*").orderBy("doc_id").toArrow().combine_chunks()
+    ids, toxic = pa.concat_arrays(found["doc_id"].chunks) if len(found) else pa.array([], found.schema.field("doc_id").type), found["toxic"].to_numpy()
+    lists = [np.frombuffer(w, np.uint64) for w in found["words"].to_pylist()]
+    row = np.repeat(np.arange(len(lists)), [len(w) for w in lists]).astype(np.int64)
+    names, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *lists]), return_inverse=True)
+    n = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(c, np.int32) for c in found["counts"].to_pylist())])
 
     def counted(batches):
-        n, total = np.zeros(len(names) + 1, np.int64), 0
+        often = np.zeros(len(names) + 1, np.int64)
         for _, texts in slices(batches):
-            where, at = told(*_terms(texts))
-            n[:-1] += np.bincount(np.unique(where * (len(names) + 1) + at) % (len(names) + 1), minlength=len(names) + 1)[:-1]
-            n[-1] += len(texts)
-        yield pa.record_batch({"term": np.arange(len(n)), "n": n})
+            often[:-1] += np.bincount(known_words(names, *counted_words(texts))[1], minlength=len(names))
+            often[-1] += len(texts)
+        seen = np.flatnonzero(often)
+        yield pa.record_batch({"term": seen, "n": often[seen]})
 
     often = np.zeros(len(names) + 1)
-    for r in rows.select("text").mapInArrow(counted, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        often[r["term"]] = r["n"]
-    idf = np.append(np.log((often[-1] + 1) / (often[:-1] + 1)) + 1e-3, OTHER)
-    vectors = weighted(*told(term, row), idf)
-    examples = Examples(found["doc_id"].to_numpy(), toxic, idf, *vectors)
+    sums = rows.select("text").mapInArrow(counted, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    often[sums["term"].to_numpy()] = sums["n"].to_numpy()
+    weights = (np.log((often[-1] + 1) / (often[:-1] + 1)) + 1e-3) * leaning(row, term, toxic, len(names))
+    vectors = weighted(row, term, n, weights)
+    examples = Examples(toxic, len(names), *vectors)
     near, close = examples.nearest(len(toxic), *vectors, k + 1)
     self_last = np.argsort(near == np.arange(len(toxic))[:, None], 1, kind="stable")[:, :k]
-    weights = _calibrated(examples.evidence(np.take_along_axis(near, self_last, 1), np.take_along_axis(close, self_last, 1)), toxic)
+    fit = _calibrated(examples.evidence(np.take_along_axis(near, self_last, 1), np.take_along_axis(close, self_last, 1)), toxic)
 
     def scored(batches):
         for batch, texts in slices(batches):
-            where, at = told(*_terms(texts))
-            near, close = examples.nearest(len(texts), *weighted(where, at, idf), k)
-            score = 1 / (1 + np.exp(-np.clip(examples.evidence(near, close) @ weights, -30, 30)))
-            ids = [examples.ids[n[n >= 0]] for n in near[:, :3]]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(score), pa.array((score >= threshold).astype(np.int32)), pa.array(ids, pa.list_(pa.int64()))], names=["doc_id", "held_out", "score", "predicted", "evidence"])
-
-    return rows.mapInArrow(scored, "doc_id bigint, held_out boolean, score double, predicted int, evidence array<bigint>")
+            near, close = examples.nearest(len(texts), *weighted(*known_words(names, *counted_words(texts)), weights), k)
+            score = 1 / (1 + np.exp(-np.clip(examples.evidence(near, close) @ fit, -30, 30)))
+            shown = near[:, :3] >= 0
+            edge = pa.array(np.append(0, np.cumsum(shown.sum(1))), pa.int32())
+            evidence, similarity = (pa.ListArray.from_arrays(edge, x) for x in (ids.take(pa.array(near[:, :3][shown])), pa.array(close[:, :3][shown])))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(score), pa.array((score >= threshold).astype(np.int32)), evidence, similarity],
+                                             names=["doc_id", "held_out", "score", "predicted", "evidence", "similarity"])
+
+    return rows.mapInArrow(scored, f"doc_id {id_type}, held_out boolean, score double, predicted int, evidence array<{id_type}>, similarity array<double>")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -155,14 +155,41 @@ def test_labelled_scores(spark, docs, no_docs):
 
 def test_nearest_examples_are_exact():
     r = np.random.default_rng(8)
-    row, term = r.integers(0, 500, 6000), r.integers(0, 40, 6000)
-    idf = r.random(40) + 0.1
-    vectors = toxicity.weighted(row, term, idf)
-    examples = toxicity.Examples(np.arange(500), r.integers(0, 2, 500), idf, *vectors)
-    near, close = examples.nearest(500, *vectors, 7)
+    pair, n = np.unique(r.integers(0, 500, 6000) * 40 + r.integers(0, 40, 6000), return_counts=True)
+    vectors = toxicity.weighted(pair // 40, pair % 40, n, r.random(40) + 0.1)
+    near, close = toxicity.Examples(r.integers(0, 2, 500), 40, *vectors).nearest(500, *vectors, 7)
     full = np.zeros((500, 40))
     full[vectors[0], vectors[1]] = vectors[2]
     assert np.allclose(close, -np.sort(-(full @ full.T), 1)[:, :7])
+    assert np.allclose((full @ full.T)[np.arange(500)[:, None], near], close)
+
+
+def test_similar_examples_are_found_by_all_words(spark):
+    # Made up for the test: texts of rare and common words, an insult in some, and a near copy of a toxic text without one.
+    r = np.random.default_rng(5)
+    pool = [f"{a}{b}" for a in "ba de fi go lu mé".split() for b in "rin sot tav wex quo".split()]
+    texts = [" ".join(r.choice(pool, 30)) + (" Oaf you oaf" if k % 4 == 0 else "") for k in range(160)]
+    texts[8] = "only this one harms by ordinary words put together"
+    texts += [texts[8] + " today", "", None, "unheard"]
+    docs = spark.createDataFrame([(f"d{k:03}", t) for k, t in enumerate(texts)], "doc_id string, text string")
+    labels = spark.createDataFrame([(f"d{k:03}", int(k % 4 == 0)) for k in range(120)], "doc_id string, toxic int")
+    got = toxicity.score_toxicity(docs, labels, F.col("doc_id") >= "d120").toPandas().set_index("doc_id").sort_index()
+
+    counts = [collections.Counter(re.findall(r"[0-9a-z\x80-\U0010ffff]+", lower(t))) for t in texts]
+    names = sorted(set().union(*counts[:120]))
+    share = sum(k % 4 == 0 for k in range(120)) / 120
+    weight = {}
+    for w in names:
+        seen = [k % 4 == 0 for k in range(120) if w in counts[k]]
+        lean = max(1, 2 * (sum(seen) - 1 - len(seen) * share) / math.sqrt(1 + len(seen) * share * (1 - share)))
+        weight[w] = lean * (math.log((len(texts) + 1) / (sum(w in c for c in counts) + 1)) + 1e-3)
+    full = np.array([[(1 + math.log(c[w])) * weight[w] if c[w] else 0 for w in names] for c in counts])
+    full /= np.maximum(np.sqrt((full**2).sum(1, keepdims=True)), 1e-12)
+    want = -np.sort(-(full @ full[:120].T), 1)[:, :3]
+    assert all(np.allclose(own, w[w > 0]) for own, w in zip(got.similarity, want))
+    assert got.evidence["d160"][0] == "d008" and got.similarity["d160"][0] > 0.8
+    assert (got.predicted[120:160] == [int(k % 4 == 0) for k in range(120, 160)]).all()
+    assert got.score[161:].nunique() == 1 and list(map(len, got.evidence[161:])) == [0, 0, 0]
 
 
 def test_copies_are_no_boilerplate(spark):
