@@ -6,7 +6,8 @@ more, so that insults aren't drowned by a long text's other words. The
 examples are kept in blocks, with the largest weight of each word in each
 block. These give a bound for a text's similarity to any example of a block;
 blocks whose bound lies below what has been found already are left out, which
-changes no result.
+changes no result. The few words that many examples have would fill every
+block; their weights lie in a matrix instead.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from souk.llm.text_arrays import ALPHANUMERIC, lowered, slices, spread, words
 
 BLOCK = 64
 #: Texts that are looked up together, and at most how many of their words' block entries, unless one text has more.
-QUERIES = 128
-ENTRIES = 1 << 20
+QUERIES = 64
+ENTRIES = 1 << 18
+#: Words that more than one in so many examples have are common.
+COMMON = 32
 
 
 def counted_words(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,14 +75,21 @@ class Examples:
 
     def __post_init__(self):
         self.blocks = max(1, -(-len(self.toxic) // BLOCK))
-        order = np.lexsort((self.row, self.term))
-        self.row, term, self.weight = self.row[order].astype(np.int32), self.term[order], self.weight[order]
-        # One entry for each term and block that has it: where its postings begin, and the largest weight among them.
-        entry, self.first = np.unique(term * self.blocks + self.row // BLOCK, return_index=True)
-        self.most = np.maximum.reduceat(self.weight, self.first) if len(entry) else self.weight
-        self.first = np.append(self.first, len(self.row))
+        # Words of many examples: a full row of weights each, one for every example.
+        often = np.flatnonzero(np.bincount(self.term, minlength=self.terms) * COMMON > len(self.toxic))
+        self.common = np.full(self.terms, -1, np.int32)
+        self.common[often] = np.arange(len(often))
+        self.full = np.zeros((len(often), self.blocks * BLOCK), np.float32)
+        rare = self.common[self.term] < 0
+        self.full[self.common[self.term[~rare]], self.row[~rare]] = self.weight[~rare]
+        # The others: one entry for each word and block that has it, with where its postings begin and the largest weight among them.
+        order = np.flatnonzero(rare)[np.lexsort((self.row[rare], self.term[rare]))]
+        self.row, term, self.weight = self.row[order].astype(np.int32), self.term[order], self.weight[order].astype(np.float32)
+        entry, first = np.unique(term * self.blocks + self.row // BLOCK, return_index=True)
+        self.most = np.maximum.reduceat(self.weight, first) if len(entry) else self.weight
+        self.first = np.append(first, len(self.row)).astype(np.int32)
         self.block = (entry % self.blocks).astype(np.int32)
-        self.lists = np.searchsorted(entry, np.arange(self.terms + 1) * self.blocks)
+        self.lists = np.searchsorted(entry, np.arange(self.terms + 1) * self.blocks).astype(np.int32)
         self.term = None
 
     def nearest(self, texts: int, row, term, weight, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,25 +106,32 @@ class Examples:
         return near, close
 
     def _nearest(self, texts: int, row, term, weight, k: int) -> tuple[np.ndarray, np.ndarray]:
+        common = self.common[term]
+        own = np.zeros((texts, len(self.full)), np.float32)
+        own[row[common >= 0], common[common >= 0]] = weight[common >= 0]
+        shared = (own @ self.full).reshape(texts, self.blocks, BLOCK)  # similarity by common words alone, the least it can be
         size = self.lists[term + 1] - self.lists[term]
         entry = spread(self.lists[term], self.lists[term + 1])
         place, weight = np.repeat(row, size) * self.blocks + self.block[entry], np.repeat(weight, size)
-        bound = np.bincount(place, weight * self.most[entry], texts * self.blocks).reshape(texts, self.blocks)
+        bound = shared.max(2) + np.bincount(place, weight * self.most[entry], texts * self.blocks).reshape(texts, self.blocks)
 
-        def exact(blocks: np.ndarray) -> np.ndarray:
-            """Similarity of each text to every example of its chosen blocks, 0 elsewhere."""
+        def complete(blocks: np.ndarray) -> None:
+            """Add what rare words contribute in each text's chosen blocks."""
             chosen = blocks.ravel()[place]
             e = entry[chosen]
             size = self.first[e + 1] - self.first[e]
             posting = spread(self.first[e], self.first[e + 1])
-            at = np.repeat(place[chosen] // self.blocks, size) * len(self.toxic) + self.row[posting]
-            return np.bincount(at, np.repeat(weight[chosen], size) * self.weight[posting], texts * len(self.toxic)).reshape(texts, -1)
+            at = np.repeat(place[chosen], size) * BLOCK + self.row[posting] % BLOCK
+            shared.ravel()[:] += np.bincount(at, np.repeat(weight[chosen], size) * self.weight[posting], shared.size)
 
         best = bound >= bound.max(1, keepdims=True)
-        found = exact(best)
+        complete(best)
+        found = shared.reshape(texts, -1)
         enough = np.partition(found, -k, 1)[:, -k]
-        found += exact((bound > 0) & (bound >= enough[:, None] - 1e-9) & ~best)
-        query, example = np.nonzero((found > 0) & (found >= np.partition(found, -k, 1)[:, -k:][:, :1]))
+        rest = bound >= enough[:, None] - 1e-5
+        complete(rest & ~best)
+        shared[~(rest | best)] = 0
+        query, example = np.nonzero((found > 0) & (found >= np.partition(found, -k, 1)[:, -k, None]))
         order = np.lexsort((example, -found[query, example], query))
         query, example = query[order], example[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
@@ -173,6 +190,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, thresho
     row = np.repeat(np.arange(len(lists)), [len(w) for w in lists]).astype(np.int64)
     names, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *lists]), return_inverse=True)
     n = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(c, np.int32) for c in found["counts"].to_pylist())])
+    del found, lists  # the driver has no more use for them
 
     def counted(batches):
         often = np.zeros(len(names) + 1, np.int64)

@@ -155,10 +155,10 @@ def test_labelled_scores(spark, docs, no_docs):
 
 def test_nearest_examples_are_exact():
     r = np.random.default_rng(8)
-    pair, n = np.unique(r.integers(0, 500, 6000) * 40 + r.integers(0, 40, 6000), return_counts=True)
-    vectors = toxicity.weighted(pair // 40, pair % 40, n, r.random(40) + 0.1)
-    near, close = toxicity.Examples(r.integers(0, 2, 500), 40, *vectors).nearest(500, *vectors, 7)
-    full = np.zeros((500, 40))
+    pair, n = np.unique(r.integers(0, 500, 9000) * 900 + np.minimum(r.zipf(1.3, 9000), 900) - 1, return_counts=True)
+    vectors = toxicity.weighted(pair // 900, pair % 900, n, r.random(900) + 0.1)
+    near, close = toxicity.Examples(r.integers(0, 2, 500), 900, *vectors).nearest(500, *vectors, 7)
+    full = np.zeros((500, 900))
     full[vectors[0], vectors[1]] = vectors[2]
     assert np.allclose(close, -np.sort(-(full @ full.T), 1)[:, :7])
     assert np.allclose((full @ full.T)[np.arange(500)[:, None], near], close)
