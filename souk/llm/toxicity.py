@@ -23,8 +23,8 @@ from souk.llm.text_arrays import ALPHANUMERIC, lowered, slices, spread, words
 
 BLOCK = 64
 #: Texts that are looked up together, and at most how many of their words' block entries, unless one text has more.
-QUERIES = 64
-ENTRIES = 1 << 18
+QUERIES = 128
+ENTRIES = 1 << 19
 #: Words that more than one in so many examples have are common.
 COMMON = 32
 
@@ -63,6 +63,18 @@ def weighted(row: np.ndarray, term: np.ndarray, n: np.ndarray, weights: np.ndarr
     return row, term, weight / norm[row]
 
 
+def alike_together(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, terms: int) -> np.ndarray:
+    """An order of the examples that puts those of one language and label side by side, by the most widespread word of each.
+
+    Their blocks then share few words with texts of other languages, so most bounds are low.
+    """
+    place = np.zeros(terms, np.int64)
+    place[np.argsort(-np.bincount(term, minlength=terms), kind="stable")] = np.arange(terms)
+    first = np.full(len(toxic), terms)
+    np.minimum.at(first, row, place[term])
+    return np.lexsort((toxic, first))
+
+
 @dataclass
 class Examples:
     """An inverted index of labelled examples, in blocks."""
@@ -191,6 +203,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, thresho
     names, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *lists]), return_inverse=True)
     n = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(c, np.int32) for c in found["counts"].to_pylist())])
     del found, lists  # the driver has no more use for them
+    order = alike_together(row, term, toxic, len(names))
+    ids, toxic, row = ids.take(pa.array(order)), toxic[order], np.argsort(order)[row]
+    order = np.argsort(row, kind="stable")
+    row, term, n = row[order], term[order], n[order]
 
     def counted(batches):
         often = np.zeros(len(names) + 1, np.int64)
