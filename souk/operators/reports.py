@@ -168,11 +168,11 @@ def monthly_seller_activity(m, excluded_orders: Sequence[str] = ()) -> DataFrame
 # -- states -------------------------------------------------------------------
 
 def state_scorecard(m, min_customers: int = 100, excluded_orders: Sequence[str] = (),
-                    state_names: Mapping[str, str] | None = None) -> DataFrame:
+                    state_lookup: Mapping[str, tuple[str, float, float]] | None = None) -> DataFrame:
     """Per customer state with at least ``min_customers`` persons: demand,
     seller supply, delivery, freight, lateness, reviews, seller health and
-    one-order churn. With ``state_names`` (code to name) each state also gets
-    its name and, as its place on a map, the median of its known points."""
+    one-order churn. ``state_lookup`` gives states, by code, their name and
+    their latitude and longitude on a map; others show their code and zeros."""
     supply = _supply(m, min_customers)
     dc = m.dim_customers.select("customer_id", F.col("state").alias("_state"))
     sold = sold_rows(m.fact_orders, excluded_orders).filter(F.col("delivery_days").isNotNull()).join(
@@ -194,13 +194,9 @@ def state_scorecard(m, min_customers: int = 100, excluded_orders: Sequence[str]
         half_up(F.count_if(F.col("total_orders") == 1) * 100, F.count(F.lit(1)), 1).alias("churn_rate_pct")
     )
     out = supply.join(delivery, "state", "left").join(health, "state", "left").join(churn, "state", "left")
-    if state_names:
-        names = m.fact_orders.sparkSession.createDataFrame(list(state_names.items()), "state string, _name string")
-        centres = m.stg_geolocation.groupBy("state").agg(F.median("latitude").alias("_lat"), F.median("longitude").alias("_lng"))
-        out = out.join(F.broadcast(names), "state", "left").join(centres, "state", "left")
-    else:
-        out = out.select("*", F.lit(None).cast("string").alias("_name"),
-                         F.lit(None).cast("double").alias("_lat"), F.lit(None).cast("double").alias("_lng"))
+    places = m.fact_orders.sparkSession.createDataFrame(
+        [(code, *place) for code, place in (state_lookup or {}).items()], "state string, _name string, _lat double, _lng double")
+    out = out.join(F.broadcast(places), "state", "left")
     return out.select(
         "state",
         F.coalesce("_name", "state").alias("name"),
