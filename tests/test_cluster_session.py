@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 
 DATASETS = [
     "analysis_date",
+    "campaign_customer_list",
 ]
 
 
