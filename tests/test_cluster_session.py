@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 DATASETS = [
     "analysis_date",
     "campaign_customer_list",
+    "approx_kpi_distinct_counts",
 ]
 
 
