@@ -13,6 +13,7 @@ DATASETS = [
     "analysis_date",
     "campaign_customer_list",
     "approx_kpi_distinct_counts",
+    "category_repeat_rate",
 ]
 
 
