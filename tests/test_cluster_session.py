@@ -14,6 +14,7 @@ DATASETS = [
     "campaign_customer_list",
     "approx_kpi_distinct_counts",
     "category_repeat_rate",
+    "category_opportunity",
 ]
 
 
