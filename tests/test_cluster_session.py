@@ -15,6 +15,7 @@ DATASETS = [
     "approx_kpi_distinct_counts",
     "category_repeat_rate",
     "category_opportunity",
+    "category_repeat_benchmark",
 ]
 
 
