@@ -16,6 +16,7 @@ DATASETS = [
     "category_repeat_rate",
     "category_opportunity",
     "category_repeat_benchmark",
+    "campaign_summary",
 ]
 
 
