@@ -17,6 +17,7 @@ DATASETS = [
     "category_opportunity",
     "category_repeat_benchmark",
     "campaign_summary",
+    "churn_driver_trend",
 ]
 
 
