@@ -18,6 +18,7 @@ DATASETS = [
     "category_repeat_benchmark",
     "campaign_summary",
     "churn_driver_trend",
+    "churn_factors",
 ]
 
 
