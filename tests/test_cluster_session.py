@@ -19,6 +19,7 @@ DATASETS = [
     "campaign_summary",
     "churn_driver_trend",
     "churn_factors",
+    "category_revenue",
 ]
 
 
