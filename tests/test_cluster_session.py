@@ -20,6 +20,7 @@ DATASETS = [
     "churn_driver_trend",
     "churn_factors",
     "category_revenue",
+    "cohort_retention",
 ]
 
 
