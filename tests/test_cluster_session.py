@@ -21,6 +21,7 @@ DATASETS = [
     "churn_factors",
     "category_revenue",
     "cohort_retention",
+    "cohort_matrix",
 ]
 
 
