@@ -22,6 +22,7 @@ DATASETS = [
     "category_revenue",
     "cohort_retention",
     "cohort_matrix",
+    "customer_summary",
 ]
 
 
