@@ -23,6 +23,7 @@ DATASETS = [
     "cohort_retention",
     "cohort_matrix",
     "customer_summary",
+    "dim_products",
 ]
 
 
