@@ -24,6 +24,7 @@ DATASETS = [
     "cohort_matrix",
     "customer_summary",
     "dim_products",
+    "dashboard_payload_manifest",
 ]
 
 
