@@ -25,6 +25,7 @@ DATASETS = [
     "customer_summary",
     "dim_products",
     "dashboard_payload_manifest",
+    "dashboard_datasets",
 ]
 
 
