@@ -26,6 +26,7 @@ DATASETS = [
     "dim_products",
     "dashboard_payload_manifest",
     "dashboard_datasets",
+    "dim_customers",
 ]
 
 
