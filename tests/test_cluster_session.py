@@ -27,6 +27,7 @@ DATASETS = [
     "dashboard_payload_manifest",
     "dashboard_datasets",
     "dim_customers",
+    "dim_sellers",
 ]
 
 
