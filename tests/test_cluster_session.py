@@ -28,6 +28,7 @@ DATASETS = [
     "dashboard_datasets",
     "dim_customers",
     "dim_sellers",
+    "export_campaign_json",
 ]
 
 
