@@ -29,6 +29,7 @@ DATASETS = [
     "dim_customers",
     "dim_sellers",
     "export_campaign_json",
+    "dim_sellers_history",
 ]
 
 
