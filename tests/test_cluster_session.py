@@ -30,6 +30,7 @@ DATASETS = [
     "dim_sellers",
     "export_campaign_json",
     "dim_sellers_history",
+    "export_seller_csv",
 ]
 
 
