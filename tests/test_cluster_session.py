@@ -31,6 +31,7 @@ DATASETS = [
     "export_campaign_json",
     "dim_sellers_history",
     "export_seller_csv",
+    "fact_orders",
 ]
 
 
