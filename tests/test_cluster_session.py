@@ -32,6 +32,7 @@ DATASETS = [
     "dim_sellers_history",
     "export_seller_csv",
     "fact_orders",
+    "fact_reviews",
 ]
 
 
