@@ -33,6 +33,7 @@ DATASETS = [
     "export_seller_csv",
     "fact_orders",
     "fact_reviews",
+    "fact_key_checks",
 ]
 
 
