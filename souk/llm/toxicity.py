@@ -2,12 +2,10 @@
 
 Texts are compared by the cosine of their TF-IDF vectors over all words of the
 examples. A word that toxic examples use far more often than others weighs
-more, so that insults aren't drowned by a long text's other words. The
-examples are kept in blocks, with the largest weight of each word in each
-block. These give a bound for a text's similarity to any example of a block;
-blocks whose bound lies below what has been found already are left out, which
-changes no result. The few words that many examples have would fill every
-block; their weights lie in a matrix instead.
+more, so that insults aren't drowned by a long text's other words. Each word
+lists the examples that have it, so a text is compared only where it shares a
+word. The few words that many examples have would make these lists long; their
+weights lie in a matrix instead.
 """
 
 from __future__ import annotations
@@ -21,8 +19,7 @@ from pyspark.sql import functions as F
 
 from souk.llm.text_arrays import ALPHANUMERIC, lowered, slices, spread, words
 
-BLOCK = 64
-#: Texts that are looked up together, and at most how many of their words' block entries, unless one text has more.
+#: Texts that are looked up together, and at most how many entries of their words' lists, unless one text has more.
 QUERIES = 128
 ENTRIES = 1 << 19
 #: Words that more than one in so many examples have are common.
@@ -66,7 +63,7 @@ def weighted(row: np.ndarray, term: np.ndarray, n: np.ndarray, weights: np.ndarr
 def alike_together(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, terms: int) -> np.ndarray:
     """An order of the examples that puts those of one language and label side by side, by the most widespread word of each.
 
-    Their blocks then share few words with texts of other languages, so most bounds are low.
+    What a text has in common with them then lies close together in memory.
     """
     place = np.zeros(terms, np.int64)
     place[np.argsort(-np.bincount(term, minlength=terms), kind="stable")] = np.arange(terms)
@@ -77,7 +74,7 @@ def alike_together(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, terms:
 
 @dataclass
 class Examples:
-    """An inverted index of labelled examples, in blocks."""
+    """An inverted index of labelled examples."""
 
     toxic: np.ndarray
     terms: int
@@ -86,22 +83,17 @@ class Examples:
     weight: np.ndarray
 
     def __post_init__(self):
-        self.blocks = max(1, -(-len(self.toxic) // BLOCK))
         # Words of many examples: a full row of weights each, one for every example.
         often = np.flatnonzero(np.bincount(self.term, minlength=self.terms) * COMMON > len(self.toxic))
         self.common = np.full(self.terms, -1, np.int32)
         self.common[often] = np.arange(len(often))
-        self.full = np.zeros((len(often), self.blocks * BLOCK), np.float32)
+        self.full = np.zeros((len(often), len(self.toxic)), np.float32)
         rare = self.common[self.term] < 0
         self.full[self.common[self.term[~rare]], self.row[~rare]] = self.weight[~rare]
-        # The others: one entry for each word and block that has it, with where its postings begin and the largest weight among them.
+        # The others: a list of the examples that have the word, and its weights there.
         order = np.flatnonzero(rare)[np.lexsort((self.row[rare], self.term[rare]))]
-        self.row, term, self.weight = self.row[order].astype(np.int32), self.term[order], self.weight[order].astype(np.float32)
-        entry, first = np.unique(term * self.blocks + self.row // BLOCK, return_index=True)
-        self.most = np.maximum.reduceat(self.weight, first) if len(entry) else self.weight
-        self.first = np.append(first, len(self.row)).astype(np.int32)
-        self.block = (entry % self.blocks).astype(np.int32)
-        self.lists = np.searchsorted(entry, np.arange(self.terms + 1) * self.blocks).astype(np.int32)
+        self.lists = np.searchsorted(self.term[order], np.arange(self.terms + 1)).astype(np.int32)
+        self.row, self.weight = self.row[order].astype(np.int32), self.weight[order].astype(np.float32)
         self.term = None
 
     def nearest(self, texts: int, row, term, weight, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,29 +113,13 @@ class Examples:
         common = self.common[term]
         own = np.zeros((texts, len(self.full)), np.float32)
         own[row[common >= 0], common[common >= 0]] = weight[common >= 0]
-        shared = (own @ self.full).reshape(texts, self.blocks, BLOCK)  # similarity by common words alone, the least it can be
+        found = own @ self.full  # similarity by common words alone
         size = self.lists[term + 1] - self.lists[term]
         entry = spread(self.lists[term], self.lists[term + 1])
-        place, weight = np.repeat(row, size) * self.blocks + self.block[entry], np.repeat(weight, size)
-        bound = shared.max(2) + np.bincount(place, weight * self.most[entry], texts * self.blocks).reshape(texts, self.blocks)
-
-        def complete(blocks: np.ndarray) -> None:
-            """Add what rare words contribute in each text's chosen blocks."""
-            chosen = blocks.ravel()[place]
-            e = entry[chosen]
-            size = self.first[e + 1] - self.first[e]
-            posting = spread(self.first[e], self.first[e + 1])
-            at = np.repeat(place[chosen], size) * BLOCK + self.row[posting] % BLOCK
-            shared.ravel()[:] += np.bincount(at, np.repeat(weight[chosen], size) * self.weight[posting], shared.size)
-
-        best = bound >= bound.max(1, keepdims=True)
-        complete(best)
-        found = shared.reshape(texts, -1)
-        enough = np.partition(found, -k, 1)[:, -k]
-        rest = bound >= enough[:, None] - 1e-5
-        complete(rest & ~best)
-        shared[~(rest | best)] = 0
-        query, example = np.nonzero((found > 0) & (found >= np.partition(found, -k, 1)[:, -k, None]))
+        place = np.repeat(row * len(self.toxic), size) + self.row[entry]
+        found += np.bincount(place, np.repeat(weight, size) * self.weight[entry], found.size).reshape(found.shape)
+        least = np.partition(found, -k, 1)[:, -k, None]
+        query, example = np.divmod(np.flatnonzero((found > 0) & (found >= least)), len(self.toxic))
         order = np.lexsort((example, -found[query, example], query))
         query, example = query[order], example[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
